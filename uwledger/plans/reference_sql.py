@@ -1,0 +1,17 @@
+"""Independent statements of what some jobs return, as DuckDB SQL.
+
+Each `<job>.sql` file beside the jobs computes the job's result from the
+input tables (registered as views under their own names) without Spark. The
+tests run both and compare; the SQL is not used to compute anything.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).parent
+
+
+def reference_sql() -> dict[str, str]:
+    """Job name -> SQL text, for every job that has a `.sql` file."""
+    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
