@@ -12,6 +12,24 @@ from pathlib import Path
 SQL_DIR = Path(__file__).parent
 
 
+# Shared common table expressions, spliced in where a file says /*name*/.
+SHARED = ("segments", "agent")
+
+
+def _expand(sql: str) -> str:
+    for name in SHARED:
+        marker = f"/*{name}*/"
+        if marker in sql:
+            body = (SQL_DIR / f"_{name}.sql").read_text()
+            body = "\n".join(line for line in body.splitlines() if not line.startswith("--"))
+            sql = sql.replace(marker, body.strip())
+    return sql
+
+
 def reference_sql() -> dict[str, str]:
     """Job name -> SQL text, for every job that has a `.sql` file."""
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    return {
+        p.stem: _expand(p.read_text())
+        for p in sorted(SQL_DIR.glob("*.sql"))
+        if not p.name.startswith("_")
+    }
