@@ -16,7 +16,7 @@ def duck_result(tables_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     for name in INPUTS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
-    return con.execute(sql).to_arrow_table().to_pandas()
+    return con.sql(sql).to_arrow_table().to_pandas()
 
 
 def _cell(v):
