@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from uwledger.config import DEFAULT, Settings
 from uwledger.functions import strict_sum, zero_sum
+from uwledger.workspace import cut_lineage
 
 # ---------------------------------------------------------------- portfolio
 
@@ -179,6 +180,9 @@ def statement_matrix(statement: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     column per class (configured classes first, then extra ones; a class
     with no business is a null column)."""
     metrics = [m for _, m in STATEMENT_LINES]
+    # The statement is tiny; materialise it so that reading its classes does
+    # not compute it twice.
+    statement = cut_lineage(statement)
     long = statement.unpivot(["as_of_date", "uw_year", "cob"], metrics, "metric", "value")
     line_no = F.create_map(*[x for n, m in STATEMENT_LINES for x in (F.lit(m), F.lit(n))])
     present = [r[0] for r in statement.select("cob").distinct().collect()]
@@ -233,11 +237,11 @@ def crosstab(
     of a hash aggregate) and unpivoted back; a snapshot's classes come from a
     one-row-per-snapshot presence table, so no pairs are enumerated by join.
     """
-    present = [r[0] for r in detail.select("cob").distinct().collect()]
+    # Cells are small (rows times classes); materialise them so that reading
+    # the classes present does not compute the detail twice.
+    sums = cut_lineage(detail.groupBy("as_of_date", row_key, "cob").agg(strict_sum(value).alias("v")))
+    present = [r[0] for r in sums.select("cob").distinct().collect()]
     classes = ordered_classes(present, s)
-    if not classes:
-        classes = list(s.statement_cobs)
-    sums = detail.groupBy("as_of_date", row_key, "cob").agg(strict_sum(value).alias("v"))
     wide = sums.groupBy("as_of_date", row_key).pivot("cob", classes).agg(F.first("v"))
     seen = (
         sums.groupBy("as_of_date")

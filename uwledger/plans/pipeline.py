@@ -15,10 +15,7 @@ from uwledger.operators.override import override_ratios, type_prior_study
 from uwledger.operators.segments import build_segments, rollup_segments
 from uwledger.operators.xol import xol_claims, xol_recovery
 from uwledger.sources import read_date_fixes, read_ledger, read_prior_study, read_xol_terms
-from uwledger.workspace import broadcast_if_small
-
-# Lookup files above this many rows are joined by shuffle, not broadcast.
-BROADCAST_ROWS = 1_000_000
+from uwledger.workspace import cut_lineage
 
 
 def ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,8 +33,13 @@ def segments(spark: SparkSession, tables_dir: str, s: Settings = DEFAULT) -> Dat
 
 
 def xol_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Excess-of-loss terms, broadcast when their counted size allows."""
-    return broadcast_if_small(read_xol_terms(spark, tables_dir), BROADCAST_ROWS)
+    """Excess-of-loss terms.
+
+    No broadcast hint: the planner broadcasts the terms when their files are
+    under `spark.sql.autoBroadcastJoinThreshold`, a bound it reads from the
+    file sizes, and joins them by shuffle otherwise.
+    """
+    return read_xol_terms(spark, tables_dir)
 
 
 def ratios(spark: SparkSession, tables_dir: str, s: Settings = DEFAULT) -> DataFrame:
@@ -68,7 +70,9 @@ def facts(
     override ratios (`with_ratios=False`): the ratio lookup never changes the
     rows, only the override and the amounts derived from it.
     """
-    segs = segments(spark, tables_dir, s)
+    # The segments feed both the facts and the recoveries computed from them;
+    # materialising them once saves a second scan and shuffle of the ledger.
+    segs = cut_lineage(segments(spark, tables_dir, s))
     terms = xol_terms(spark, tables_dir)
     r = ratios(spark, tables_dir, s) if with_ratios else no_ratios(spark)
     return build_facts(

@@ -12,7 +12,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 TABLE_ROOT = "spark.uwledger.tableRoot"
@@ -58,14 +57,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast a lookup table only after counting it.
-
-    Meant for raw lookup files whose row count Parquet answers from its
-    footers. Above the bound the table is joined by shuffle instead, and
-    adaptive execution may still switch to a broadcast at run time.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
