@@ -83,3 +83,21 @@ def test_joins_keep_their_counts(spark, odd):
     assert audit.where(F.col("rows_out") < F.col("segments_in")).count() == 0
     assert xol.where(F.col("rows_out") < F.col("segments")).count() == 0
     assert segs.count() <= sum(r["count"] for r in fanout.collect())
+
+
+def test_loss_ratios_match_brute_force(facts):
+    got = reports.loss_ratios(facts).toPandas().set_index(["as_of_date", "uw_year", "cob"])
+    f = facts.select(
+        "as_of_date", "uw_year", "cob", "gwp_earned", "ri_earned", F.col("gross_claim").cast("double"), "net_claim"
+    ).toPandas()
+    for key, g in f.groupby(["as_of_date", "uw_year", "cob"]):
+        row = got.loc[key]
+        assert row.segments == len(g)
+        ge, ne = g.gwp_earned.sum(), (g.gwp_earned - g.ri_earned).sum()
+        want_gross = g.gross_claim.sum() / ge if ge != 0 else None
+        want_net = g.net_claim.sum() / ne if ne != 0 else None
+        for got_v, want_v in ((row.gross_loss_ratio, want_gross), (row.net_loss_ratio, want_net)):
+            if want_v is None:
+                assert got_v != got_v or got_v is None
+            else:
+                assert got_v == pytest.approx(want_v, rel=1e-9, abs=1e-9)

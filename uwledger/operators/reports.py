@@ -308,3 +308,29 @@ def wide_trend(trend: DataFrame, row_key: str, years: list[int], sort_year: int)
     if key in res.columns:
         res = res.orderBy("as_of_date", F.desc_nulls_last(key), F.asc_nulls_last(row_key))
     return res
+
+
+# ---------------------------------------------------------------- loss ratios
+
+
+def loss_ratios(facts: DataFrame) -> DataFrame:
+    """Earned premium, incurred claims and loss ratios per snapshot,
+    underwriting year and class.
+
+    gross_loss_ratio = gross claims / earned gross premium; net_loss_ratio =
+    net claims (after reinsurance and excess of loss) / earned premium net of
+    reinsurance. A ratio over no earned premium is null.
+    """
+    t = facts.groupBy("as_of_date", "uw_year", "cob").agg(
+        F.count(F.lit(1)).alias("segments"),
+        zero_sum("gwp_earned").alias("gross_earned"),
+        zero_sum(F.col("gwp_earned") - F.col("ri_earned")).alias("net_earned"),
+        zero_sum(F.col("gross_claim").cast("double")).alias("gross_claim"),
+        zero_sum("net_claim").alias("net_claim"),
+    )
+    return t.withColumns(
+        {
+            "gross_loss_ratio": F.when(F.col("gross_earned") != 0, F.col("gross_claim") / F.col("gross_earned")),
+            "net_loss_ratio": F.when(F.col("net_earned") != 0, F.col("net_claim") / F.col("net_earned")),
+        }
+    )

@@ -221,3 +221,8 @@ def report_csv_export(spark: SparkSession, tables_dir: str, s: Settings = DEFAUL
     sheets.update({f"agent_{k}": v for k, v in agent_sheets(facts, s).items()})
     paths = export_bundle(sheets, run_folder(spark, "export") + "/sheets")
     return _manifest(spark, sheets, paths)
+
+
+def loss_ratio_by_class(spark: SparkSession, tables_dir: str, s: Settings = DEFAULT) -> DataFrame:
+    """Earned premium, incurred claims and loss ratios per year and class."""
+    return reports.loss_ratios(pipeline.facts(spark, tables_dir, s, with_exposure=False))
