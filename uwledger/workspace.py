@@ -49,11 +49,17 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{table_root(spark)}/runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise a result that several outputs reuse, in the shared folder.
-
-    A reliable checkpoint survives the loss of the executors that computed it,
-    unlike a cached or locally checkpointed copy.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise a result that several outputs reuse, as a Parquet table in
+    the shared folder, and continue from the stored copy.
+
+    The result is computed once, stored columnar and compressed, and survives
+    the loss of the executors that computed it. Later reads get column
+    pruning, and the planner sees the real file sizes when it chooses join
+    strategies. (A reliable RDD checkpoint of an unpersisted result would
+    compute it twice.)
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{table_root(spark)}/stages/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
