@@ -5,6 +5,7 @@ from uwledger.functions.dates import (
     includes_any_day,
     inclusive_days,
     overlap_days,
+    parse_date,
     strict_greatest,
     strict_least,
     year_end,
@@ -27,6 +28,7 @@ __all__ = [
     "inclusive_days",
     "normalize_name",
     "overlap_days",
+    "parse_date",
     "parse_number",
     "parse_whole_number",
     "strict_greatest",

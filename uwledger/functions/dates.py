@@ -50,6 +50,19 @@ def year_end(year: int) -> Column:
     return F.lit(dt.date(year, 12, 31))
 
 
+# Layouts a date cell may be written in, year first, tried in this order.
+DATE_LAYOUTS = ("yyyy-MM-dd", "yyyy/MM/dd", "yyyyMMdd", "yyyy-MM-dd HH:mm:ss", "yyyy/MM/dd HH:mm:ss")
+
+
+def parse_date(c: Column | str, layouts: tuple[str, ...] = DATE_LAYOUTS) -> Column:
+    """Date written in one of the year-first layouts; anything else gives null.
+
+    Edge white space is ignored and a time of day is dropped.
+    """
+    text = F.btrim(F.col(c) if isinstance(c, str) else c, F.lit(" \t\r\n"))
+    return F.to_date(F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt)) for fmt in layouts]))
+
+
 def includes_any_day(eff: Column, exp: Column, days: tuple[dt.date, ...]) -> Column:
     """True when one of the given days lies within [eff, exp]."""
     test = F.lit(False)

@@ -310,6 +310,23 @@ def wide_trend(trend: DataFrame, row_key: str, years: list[int], sort_year: int)
     return res
 
 
+# ---------------------------------------------------------------- sheet order
+
+
+def detail_order(df: DataFrame) -> DataFrame:
+    """Detail sheets: per snapshot, underwriting year ascending, then the
+    largest premium first; the segment keys break ties."""
+    ties = [c for c in ("policy_no", "insured_name", "cob", "branch", "account_name") if c in df.columns]
+    return df.orderBy(
+        "as_of_date", F.asc_nulls_last("uw_year"), F.desc_nulls_last("premium"), *[F.asc_nulls_last(c) for c in ties]
+    )
+
+
+def largest_first(df: DataFrame, measure: str, *keys: str) -> DataFrame:
+    """Report sheets: per snapshot, the largest value of `measure` first."""
+    return df.orderBy("as_of_date", F.desc_nulls_last(measure), *[F.asc_nulls_last(k) for k in keys])
+
+
 # ---------------------------------------------------------------- loss ratios
 
 

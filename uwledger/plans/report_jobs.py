@@ -122,8 +122,8 @@ def statement_sheets(facts: DataFrame, s: Settings = DEFAULT) -> dict[str, DataF
     matrix = reports.statement_matrix(statement, s)
     sheets: dict[str, DataFrame] = {}
     for y in s.statement_years:
-        sheets[f"detail_{y}"] = facts.where(F.col("uw_year") == F.lit(y))
-        sheets[f"statement_{y}"] = matrix.where(F.col("uw_year") == F.lit(y))
+        sheets[f"detail_{y}"] = reports.detail_order(facts.where(F.col("uw_year") == F.lit(y)))
+        sheets[f"statement_{y}"] = matrix.where(F.col("uw_year") == F.lit(y)).orderBy("as_of_date", "line_no")
     return sheets
 
 
@@ -189,11 +189,15 @@ def agent_sheets(facts: DataFrame, s: Settings = DEFAULT) -> dict[str, DataFrame
     history = reports.channel_rows(facts, s.trend_first_year, None, s)
     years = list(range(s.trend_first_year, s.report_year + 2))
     return {
-        "data": reports.channel_detail(facts, s),
-        "by_cob": reports.production_by_class(detail),
-        "by_branch": reports.production_by_branch(detail, s),
-        "by_production": reports.production_by_intermediary(detail, s),
-        "by_uw_result": reports.result_by_intermediary(detail, s),
+        "data": reports.detail_order(reports.channel_detail(facts, s)),
+        "by_cob": reports.largest_first(reports.production_by_class(detail), "gwp", "cob"),
+        "by_branch": reports.largest_first(reports.production_by_branch(detail, s), "total", "branch", "cob"),
+        "by_production": reports.largest_first(
+            reports.production_by_intermediary(detail, s), "total", "account_name_proxy", "cob"
+        ),
+        "by_uw_result": reports.largest_first(
+            reports.result_by_intermediary(detail, s), "total", "account_name_proxy", "cob"
+        ),
         "claim_trend_intermediary": reports.wide_trend(
             reports.claim_trend(history, "account_name_proxy"), "account_name_proxy", years, s.report_year
         ),

@@ -9,15 +9,22 @@ from uwledger.sources.tables import (
     read_xol_terms,
     table_path,
 )
-from uwledger.sources.text_sheets import read_text_sheet, read_typed_sheet
+from uwledger.sources.text_sheets import (
+    read_date_register_sheet,
+    read_prior_study_sheet,
+    read_text_sheet,
+    read_typed_sheet,
+)
 
 __all__ = [
     "export_bundle",
     "export_csv",
     "plain_text_columns",
     "read_date_fixes",
+    "read_date_register_sheet",
     "read_ledger",
     "read_prior_study",
+    "read_prior_study_sheet",
     "read_table",
     "read_text_sheet",
     "read_typed_sheet",
