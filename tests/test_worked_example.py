@@ -13,6 +13,7 @@ from decimal import Decimal
 import pytest
 
 from uwledger import schemas
+from uwledger.config import DEFAULT as DEFAULT_SETTINGS
 from uwledger.operators.earning import build_facts
 from uwledger.operators.exposure import add_exposure
 from uwledger.operators.override import override_ratios, type_prior_study
@@ -183,3 +184,59 @@ def test_exposure(spark, inputs):
     assert days("G5") == {"days_2023": 365, "days_2024": 2}
     assert days("G6") == {"days_2024": 184, "days_2025": 181, "days_valuation_1": 73, "days_valuation_2": 108}
     assert days("G7") == {"days_2022": 365}
+
+
+def _facts_with(inputs, settings, fixes=None):
+    from uwledger.operators.segments import build_corrected_segments
+
+    ledger, study, default_fixes, terms = inputs
+    fixes = default_fixes if fixes is None else fixes
+    if settings.correct_dates_first:
+        segs = build_corrected_segments(ledger, fixes, settings)
+        fx = None
+    else:
+        segs = build_segments(ledger, settings)
+        fx = fixes
+    rec = xol_recovery(xol_claims(segs, terms), terms)
+    return build_facts(segs, override_ratios(type_prior_study(study), settings), fx, rec, settings).toPandas()
+
+
+def test_allocated_recovery(inputs):
+    from uwledger.config import Settings
+
+    f = _facts_with(inputs, Settings(allocate_xol=True))
+    g7 = f[f.policy_no == "G7"].set_index("cob")
+    assert g7.loc["FR", "xol_amount"] == pytest.approx(390)
+    assert g7.loc["MV", "xol_amount"] == pytest.approx(260)
+    assert f[f.policy_no == "G4"].iloc[0].xol_amount == pytest.approx(250)
+    assert len(f) == len(EXPECTED)
+
+
+def test_dates_corrected_first(inputs):
+    from uwledger.config import Settings
+
+    f = _facts_with(inputs, Settings(correct_dates_first=True))
+    # G6's corrected start lies after the snapshot, so it leaves the scope.
+    assert "G6" not in set(f.policy_no)
+    assert len(f) == len(EXPECTED) - 1
+
+
+def test_conflicting_listings_rejected(spark, inputs):
+    from uwledger.config import Settings
+
+    # Invented register: G6 listed twice as exact copies, G1 with two versions.
+    fixes = spark.createDataFrame(
+        [
+            ("G6", dt.datetime(2025, 4, 1), dt.datetime(2026, 3, 31)),
+            ("G6", dt.datetime(2025, 4, 1, 9, 30), dt.datetime(2026, 3, 31)),
+            ("G1", dt.datetime(2025, 1, 2), None),
+            ("G1", dt.datetime(2025, 1, 3), None),
+        ],
+        schemas.POLICY_DATE_FIXES,
+    )
+    kept = _facts_with(inputs, DEFAULT_SETTINGS, fixes)
+    assert (kept.policy_no == "G6").sum() == 2 and (kept.policy_no == "G1").sum() == 2
+    rejected = _facts_with(inputs, Settings(date_fix_listings="reject"), fixes)
+    assert (rejected.policy_no == "G6").sum() == 1 and (rejected.policy_no == "G1").sum() == 1
+    assert rejected[rejected.policy_no == "G6"].iloc[0].eff_date == D(2025, 4, 1)
+    assert rejected[rejected.policy_no == "G1"].iloc[0].eff_date == D(2025, 1, 1)

@@ -70,5 +70,17 @@ class Settings:
     # Years of the result KPIs.
     kpi_years: tuple[int, ...] = (2025, 2026)
 
+    # Corrections that change results, all off by default.
+    # Apply corrected cover dates before year, term, scope and exposure are
+    # set (by default only earning uses them).
+    correct_dates_first: bool = False
+    # 'keep': every register listing of a policy gives a fact row.
+    # 'reject': exact copies count once, and a policy listed with differing
+    # dates keeps its own cover dates.
+    date_fix_listings: str = "keep"
+    # Spread a policy's recovery over its segments in proportion to their net
+    # claims, instead of giving each segment the whole recovery.
+    allocate_xol: bool = False
+
 
 DEFAULT = Settings()

@@ -23,6 +23,26 @@ def typed_fixes(fixes: DataFrame) -> DataFrame:
     )
 
 
+def usable_fixes(fixes: DataFrame, listings: str = "keep") -> DataFrame:
+    """Register rows to apply.
+
+    'keep' uses every row. 'reject' counts exact copies once (after cutting
+    to dates) and drops policies listed with differing dates, so that no
+    policy is multiplied and no conflicting listing is picked at random.
+    """
+    if listings == "keep":
+        return fixes
+    if listings != "reject":
+        raise ValueError(f"unknown register rule: {listings}")
+    t = fixes.select(
+        "policy_no",
+        F.to_date("tanggal_mulai").alias("tanggal_mulai"),
+        F.to_date("tanggal_berakhir").alias("tanggal_berakhir"),
+    ).dropDuplicates()
+    single = t.groupBy("policy_no").agg(F.count(F.lit(1)).alias("versions")).where(F.col("versions") == 1)
+    return t.join(single.select("policy_no"), "policy_no", "left_semi")
+
+
 def apply_date_corrections(segments: DataFrame, fixes: DataFrame) -> DataFrame:
     """Replace start and end, each on its own, where the register has a date.
 

@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from uwledger.config import DEFAULT, Settings
-from uwledger.operators.corrections import apply_date_corrections, earned_periods
+from uwledger.operators.corrections import apply_date_corrections, earned_periods, usable_fixes
 from uwledger.operators.exposure import add_exposure
 from uwledger.operators.override import attach_override_ratio
-from uwledger.operators.xol import attach_recovery
+from uwledger.operators.xol import allocate_recovery, attach_recovery
 
 
 def _d(name: str) -> Column:
@@ -164,20 +164,26 @@ FACT_COLUMNS = (
 def build_facts(
     segments: DataFrame,
     ratios: DataFrame,
-    fixes: DataFrame,
+    fixes: DataFrame | None,
     recovery: DataFrame,
     s: Settings = DEFAULT,
     with_exposure: bool = True,
 ) -> DataFrame:
     """Enrich in-scope classified segments and earn them.
 
-    `segments` come from `build_segments`; `ratios` from `override_ratios`;
-    `fixes` is the raw date register; `recovery` from `xol_recovery`.
+    `segments` come from `build_segments` (or `build_corrected_segments`, in
+    which case `fixes` is None: the dates are corrected already); `ratios`
+    from `override_ratios`; `fixes` is the raw date register; `recovery` from
+    `xol_recovery`.
     """
     base = add_exposure(segments, s) if with_exposure else segments
     enriched = attach_override_ratio(base, ratios)
-    enriched = apply_date_corrections(enriched, fixes)
-    enriched = attach_recovery(enriched, recovery)
+    if fixes is not None:
+        enriched = apply_date_corrections(enriched, usable_fixes(fixes, s.date_fix_listings))
+    if s.allocate_xol:
+        enriched = allocate_recovery(enriched, recovery)
+    else:
+        enriched = attach_recovery(enriched, recovery)
     enriched = restate_ri_commission(enriched, s)
     facts = earn(enriched, s)
     days = [c for c in facts.columns if c.startswith("days_")]

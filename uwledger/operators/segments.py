@@ -279,3 +279,12 @@ def classify_segments(segments: DataFrame, s: Settings = DEFAULT) -> DataFrame:
 def build_segments(ledger: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     """In-scope, classified segments: the base of every underwriting result."""
     return classify_segments(scope_segments(rollup_segments(ledger, s), s), s)
+
+
+def build_corrected_segments(ledger: DataFrame, fixes: DataFrame, s: Settings = DEFAULT) -> DataFrame:
+    """Like `build_segments`, but with the register's dates applied before
+    year, term class and scope are set (the date-correction option)."""
+    from uwledger.operators.corrections import apply_date_corrections, usable_fixes
+
+    rolled = apply_date_corrections(rollup_segments(ledger, s), usable_fixes(fixes, s.date_fix_listings))
+    return classify_segments(scope_segments(rolled, s), s)

@@ -66,6 +66,34 @@ def xol_recovery(claims: DataFrame, terms: DataFrame) -> DataFrame:
     )
 
 
+def allocate_recovery(facts: DataFrame, recovery: DataFrame) -> DataFrame:
+    """Spread each recovery over the rows of its snapshot, policy and insured
+    in proportion to their net claims (equally when those sum to 0).
+
+    The rows of a recovery receive exactly the recovery in total, and no row
+    is repeated. Totals come from an aggregate over the excess-of-loss rows
+    only, joined back on the recovery key.
+    """
+    keys = ("as_of_date", "policy_no", "insured_name")
+    net = F.col("gross_claim").cast("double") - F.col("ri_claim").cast("double")
+    r = recovery.select(*[F.col(k).alias(f"x_{k}") for k in keys], F.col("xol_amount").alias("x_recovery"))
+
+    def on(left: DataFrame, right: DataFrame, prefix: str):
+        cond = left["as_of_date"] == right[f"{prefix}as_of_date"]
+        cond = cond & (left["policy_no"] == right[f"{prefix}policy_no"])
+        return cond & left["insured_name"].eqNullSafe(right[f"{prefix}insured_name"])
+
+    rows = facts.join(r, on(facts, r, "x_"), "left_semi")
+    totals = rows.groupBy(*keys).agg(
+        F.sum(net).alias("t_net"), F.count(F.lit(1)).alias("t_rows")
+    ).select(*[F.col(k).alias(f"t_{k}") for k in keys], "t_net", "t_rows")
+    joined = facts.join(r, on(facts, r, "x_"), "left").join(totals, on(facts, totals, "t_"), "left")
+    share = F.when(F.col("t_net") != 0, net / F.col("t_net")).otherwise(F.lit(1.0) / F.col("t_rows"))
+    return joined.withColumn("xol_amount", F.col("x_recovery") * share).drop(
+        *[f"x_{k}" for k in keys], "x_recovery", *[f"t_{k}" for k in keys], "t_net", "t_rows"
+    )
+
+
 def attach_recovery(facts: DataFrame, recovery: DataFrame) -> DataFrame:
     """Attach recoveries on snapshot and policy (not insured): one row per
     matching recovery row, and 0 where the policy has none."""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from uwledger.config import DEFAULT, Settings
 from uwledger.operators.earning import build_facts
 from uwledger.operators.override import override_ratios, type_prior_study
-from uwledger.operators.segments import build_segments, rollup_segments
+from uwledger.operators.segments import build_corrected_segments, build_segments, rollup_segments
 from uwledger.operators.xol import xol_claims, xol_recovery
 from uwledger.sources import read_date_fixes, read_ledger, read_prior_study, read_xol_terms
 from uwledger.workspace import cut_lineage
@@ -70,16 +70,15 @@ def facts(
     override ratios (`with_ratios=False`): the ratio lookup never changes the
     rows, only the override and the amounts derived from it.
     """
+    fixes = read_date_fixes(spark, tables_dir)
+    if s.correct_dates_first:
+        built = build_corrected_segments(read_ledger(spark, tables_dir), fixes, s)
+        fixes = None
+    else:
+        built = segments(spark, tables_dir, s)
     # The segments feed both the facts and the recoveries computed from them;
     # materialising them once saves a second scan and shuffle of the ledger.
-    segs = cut_lineage(segments(spark, tables_dir, s))
+    segs = cut_lineage(built, "segments")
     terms = xol_terms(spark, tables_dir)
     r = ratios(spark, tables_dir, s) if with_ratios else no_ratios(spark)
-    return build_facts(
-        segs,
-        r,
-        read_date_fixes(spark, tables_dir),
-        recovery(segs, terms),
-        s,
-        with_exposure=with_exposure,
-    )
+    return build_facts(segs, r, fixes, recovery(segs, terms), s, with_exposure=with_exposure)
