@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from uwledger.functions import zero_sum
 from uwledger.schemas import LEDGER, SUM_MONEY
 from uwledger.streaming.upsert import read_table, upsert
+from uwledger.workspace import run_folder
 
 POLICY_KEYS = ("as_of_date", "policy_no")
 DAY_KEYS = ("booked_day", "cob")
@@ -86,8 +87,17 @@ def _start(
     buckets: int,
     available_now: bool,
 ) -> StreamingQuery:
+    # A staging folder of this run only, rewritten by every micro-batch.
+    staging = run_folder(totals.sparkSession, "upsert-staging")
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, table, keys, partition, buckets)
+        # The batch is read several times by the merge; keep it rather than
+        # run the stateful plan again for each read.
+        batch.persist()
+        try:
+            upsert(batch, table, keys, partition, buckets, staging)
+        finally:
+            batch.unpersist()
 
     writer = (
         totals.writeStream.outputMode("update")

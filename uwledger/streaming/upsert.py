@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from uwledger.sources import write_snapshots
-from uwledger.workspace import cut_lineage
 
 BUCKET = "key_bucket"
 
@@ -36,9 +35,19 @@ def _existing(spark: SparkSession, table: str) -> DataFrame | None:
 
 
 def upsert(
-    updates: DataFrame, table: str, keys: Sequence[str], partition: str, buckets: int = 64
+    updates: DataFrame,
+    table: str,
+    keys: Sequence[str],
+    partition: str,
+    buckets: int,
+    staging: str,
 ) -> None:
-    """Merge `updates` (one row per key) into the table at `table`."""
+    """Merge `updates` (one row per key) into the table at `table`.
+
+    `staging` is a folder owned by the running job; every micro-batch
+    replaces its content with the merged partitions before they are written
+    to the table, so it never holds more than one batch.
+    """
     spark = updates.sparkSession
     new = with_bucket(updates, keys, buckets)
     parts = (partition, BUCKET)
@@ -54,8 +63,8 @@ def upsert(
     )
     # Materialise before overwriting: the merged rows are read from the very
     # partitions the write replaces.
-    merged = cut_lineage(kept.unionByName(new))
-    write_snapshots(merged, table, parts)
+    kept.unionByName(new).write.mode("overwrite").parquet(staging)
+    write_snapshots(spark.read.parquet(staging), table, parts)
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
