@@ -91,14 +91,6 @@ def override_ratios(typed: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     return per_spelling.groupBy(*RATIO_KEYS).agg(F.max("override_ratio").alias("override_ratio"))
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, keys: tuple[str, ...]) -> Column:
-    """Join condition matching null to null on every key."""
-    cond = left[keys[0]].eqNullSafe(right[keys[0]])
-    for k in keys[1:]:
-        cond = cond & left[k].eqNullSafe(right[k])
-    return cond
-
-
 def attach_override_ratio(segments: DataFrame, ratios: DataFrame) -> DataFrame:
     """Look up each segment's override ratio on the five keys, null matching null.
 
@@ -113,12 +105,16 @@ def attach_override_ratio(segments: DataFrame, ratios: DataFrame) -> DataFrame:
     return segments.join(r, cond, "left").drop(*[f"r_{k}" for k in RATIO_KEYS])
 
 
-def ratio_match_counts(matched: DataFrame) -> DataFrame:
-    """How many segments found a ratio, and how many of those through a null package."""
+def ratio_match_counts(segments: DataFrame, matched: DataFrame) -> DataFrame:
+    """Per snapshot: segments before the ratio join and rows after it (equal
+    unless the ratios repeat a key), how many found a ratio, how many of
+    those through a null package, and how many found none."""
     has = F.col("override_ratio").isNotNull()
-    return matched.groupBy("as_of_date").agg(
-        F.count(F.lit(1)).alias("segments"),
+    before = segments.groupBy("as_of_date").agg(F.count(F.lit(1)).alias("segments"))
+    after = matched.groupBy("as_of_date").agg(
+        F.count(F.lit(1)).alias("rows_after_join"),
         F.count_if(has).alias("with_ratio"),
         F.count_if(has & F.col("pckg_desc").isNull()).alias("with_ratio_null_package"),
         F.count_if(~has).alias("without_ratio"),
     )
+    return before.join(after, "as_of_date", "full")

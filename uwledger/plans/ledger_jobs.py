@@ -15,7 +15,7 @@ from uwledger.operators import analytics, corrections, exposure, ledger_checks,
 from uwledger.operators.segments import SEGMENT_COLUMNS, line_measures, scope_counts
 from uwledger.plans import pipeline
 from uwledger.sources import read_date_fixes, read_prior_study, write_snapshots
-from uwledger.workspace import run_folder
+from uwledger.workspace import cut_lineage, run_folder
 
 # ------------------------------------------------------------------ loading
 
@@ -180,9 +180,9 @@ def override_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def override_ratio_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Segments matched to override ratios on five null-safe keys."""
-    segs = pipeline.segments(spark, tables_dir)
+    segs = cut_lineage(pipeline.segments(spark, tables_dir), "segments")
     return override.ratio_match_counts(
-        override.attach_override_ratio(segs, pipeline.ratios(spark, tables_dir))
+        segs, override.attach_override_ratio(segs, pipeline.ratios(spark, tables_dir))
     )
 
 
