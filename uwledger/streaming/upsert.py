@@ -55,9 +55,15 @@ def upsert(
     if current is None:
         write_snapshots(new, table, parts)
         return
-    touched = new.select(*parts).distinct()
+    # The partitions a batch touches number at most snapshots x buckets, so
+    # they are listed and turned into a filter on the partition columns: only
+    # those folders are read.
+    touched = [tuple(r) for r in new.select(*parts).distinct().collect()]
+    in_touched = F.lit(False)
+    for value, bucket in touched:
+        in_touched = in_touched | ((F.col(partition) == F.lit(value)) & (F.col(BUCKET) == F.lit(bucket)))
     kept = (
-        current.join(touched, list(parts), "left_semi")
+        current.where(in_touched)
         .join(new.select(*keys), list(keys), "left_anti")
         .select(*new.columns)
     )
