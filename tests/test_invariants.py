@@ -101,3 +101,14 @@ def test_loss_ratios_match_brute_force(facts):
                 assert got_v != got_v or got_v is None
             else:
                 assert got_v == pytest.approx(want_v, rel=1e-9, abs=1e-9)
+
+
+def test_reserve_by_expiry_adds_up(facts):
+    by_expiry = reports.unearned_reserve_by_expiry(facts).groupBy("as_of_date").agg(F.sum("upr").alias("a"))
+    direct = facts.groupBy("as_of_date").agg(F.sum("upr").alias("b"))
+    for r in by_expiry.join(direct, "as_of_date", "full").collect():
+        assert r.a == pytest.approx(r.b, rel=1e-9, abs=1e-6)
+    # Valid covers that ended before last year carry no reserve.
+    valid = facts.where(F.col("policy_period") > 0)
+    late = reports.unearned_reserve_by_expiry(valid).where(F.col("expiry_year") < F.year("as_of_date") - 1)
+    assert all(abs(r.upr) < 1e-6 for r in late.collect())

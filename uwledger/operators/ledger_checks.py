@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 from uwledger.functions import count_where, normalize_name, zero_sum
 from uwledger.schemas import SUM_MONEY
 
-QUARANTINE_REASONS = ("no_start", "end_before_start", "empty")
-
-
 def snapshot_dates(ledger: DataFrame) -> DataFrame:
     """Snapshot dates present, with their row counts and latest arrival."""
     return ledger.groupBy("as_of_date").agg(

@@ -16,19 +16,6 @@ from uwledger.functions import clean_cell, normalize_name, parse_number, parse_w
 
 RATIO_KEYS = ("uw_year", "sob_group", "cob", "is_group", "pckg_desc")
 
-TYPED_COLUMNS = (
-    "sheet_row",
-    "uw_year",
-    "marketing_name",
-    "account_name",
-    "cob",
-    "is_group",
-    "pckg_desc",
-    "ovr_idr",
-    "gross_ep",
-)
-
-
 def type_prior_study(raw: DataFrame) -> DataFrame:
     """Type the all-text study: trimmed text, whole-number year, numeric amounts.
 

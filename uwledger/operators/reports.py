@@ -351,3 +351,18 @@ def loss_ratios(facts: DataFrame) -> DataFrame:
             "net_loss_ratio": F.when(F.col("net_earned") != 0, F.col("net_claim") / F.col("net_earned")),
         }
     )
+
+
+# ---------------------------------------------------------------- reserve
+
+
+def unearned_reserve_by_expiry(facts: DataFrame) -> DataFrame:
+    """Unearned premium reserve per snapshot, class and year in which the
+    (corrected) cover ends: the reserve that runs off in each future year.
+    Covers without an end date form their own row."""
+    return facts.groupBy("as_of_date", "cob", F.year("exp_date").alias("expiry_year")).agg(
+        F.count(F.lit(1)).alias("segments"),
+        zero_sum("nwp").alias("nwp"),
+        zero_sum("upr").alias("upr"),
+        zero_sum(F.col("unearned_period").cast("bigint")).alias("unearned_days"),
+    )

@@ -230,3 +230,8 @@ def report_csv_export(spark: SparkSession, tables_dir: str, s: Settings = DEFAUL
 def loss_ratio_by_class(spark: SparkSession, tables_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """Earned premium, incurred claims and loss ratios per year and class."""
     return reports.loss_ratios(pipeline.facts(spark, tables_dir, s, with_exposure=False))
+
+
+def unearned_reserve_by_class(spark: SparkSession, tables_dir: str, s: Settings = DEFAULT) -> DataFrame:
+    """Unearned premium reserve per class and expiry year."""
+    return reports.unearned_reserve_by_expiry(pipeline.facts(spark, tables_dir, s, with_exposure=False))

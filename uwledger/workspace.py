@@ -32,12 +32,6 @@ def shared_dir(spark: SparkSession) -> str:
     return d
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make `DataFrame.checkpoint()` write to the shared folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/checkpoints")
-
-
 def table_root(spark: SparkSession) -> str:
     """Root of the stored tables: `spark.uwledger.tableRoot`, else the shared folder."""
     root = spark.conf.get(TABLE_ROOT, None)
