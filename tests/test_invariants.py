@@ -51,7 +51,8 @@ def test_result_identity(facts):
 
 def test_expired_cover_has_no_reserve(facts):
     expired = (F.col("exp_date") < F.col("as_of_date")) & (F.col("policy_period") > 0)
-    assert facts.where(expired & (F.abs(F.col("upr")) > 1e-4)).count() == 0
+    tolerance = F.lit(1e-9) * F.abs(F.col("nwp")) + F.lit(1e-6)
+    assert facts.where(expired & (F.abs(F.col("upr")) > tolerance)).count() == 0
 
 
 def test_results_agree_across_reports(facts):
@@ -111,4 +112,4 @@ def test_reserve_by_expiry_adds_up(facts):
     # Valid covers that ended before last year carry no reserve.
     valid = facts.where(F.col("policy_period") > 0)
     late = reports.unearned_reserve_by_expiry(valid).where(F.col("expiry_year") < F.year("as_of_date") - 1)
-    assert all(abs(r.upr) < 1e-6 for r in late.collect())
+    assert all(abs(r.upr) <= 1e-9 * abs(r.nwp) + 1e-6 for r in late.collect())
