@@ -74,3 +74,16 @@ def test_prior_study_sheet_matches_parquet(spark, tiny):
     b = type_prior_study(back)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert back.where(F.col("sheet_row").isNull()).count() == 0
+
+
+def test_wide_trend_keeps_every_year(spark, facts):
+    from uwledger.operators import reports
+
+    history = reports.channel_rows(facts, 2023, None)
+    trend = reports.claim_trend(history, "branch")
+    years = sorted(r[0] for r in trend.select("uw_year").distinct().collect())
+    wide = reports.wide_trend(trend, "branch", 2025)
+    assert [c for c in wide.columns if c.startswith("gwp_")] == [f"gwp_{y}" for y in years]
+    total_long = sum(r.gwp for r in trend.collect())
+    total_wide = sum(sum(r[f"gwp_{y}"] for y in years) for r in wide.collect())
+    assert total_wide == pytest.approx(total_long, rel=1e-12)

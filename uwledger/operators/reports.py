@@ -107,7 +107,11 @@ def claim_control_totals(facts: DataFrame, tolerance: float = 0.01) -> DataFrame
         zero_sum("net_claim").alias("net_claim"),
     )
     diff = F.col("gross_claim") - F.col("ri_claim") - F.col("xol_amount") - F.col("net_claim")
-    return t.withColumns({"difference": diff, "balanced": F.abs(diff) <= F.lit(tolerance)})
+    # Sums of doubles carry rounding that grows with their size.
+    scale = F.greatest(F.abs("gross_claim"), F.abs("ri_claim"), F.abs("xol_amount"), F.abs("net_claim"))
+    return t.withColumns(
+        {"difference": diff, "balanced": F.abs(diff) <= F.lit(tolerance) + F.lit(1e-12) * scale}
+    )
 
 
 # ---------------------------------------------------------------- statements
@@ -293,9 +297,13 @@ def claim_trend(history: DataFrame, row_key: str) -> DataFrame:
     )
 
 
-def wide_trend(trend: DataFrame, row_key: str, years: list[int], sort_year: int) -> DataFrame:
-    """The trend spread as gwp_<year> and gross_claim_<year> columns, absent
-    cells 0, largest claims of the sort year first (for spreadsheets)."""
+def wide_trend(trend: DataFrame, row_key: str, sort_year: int) -> DataFrame:
+    """The trend spread as gwp_<year> and gross_claim_<year> columns for every
+    year present, absent cells 0, largest claims of the sort year first (for
+    spreadsheets). The trend is small (row keys times years); it is stored
+    once so that reading its years does not compute it twice."""
+    trend = cut_lineage(trend, "trend")
+    years = sorted(r[0] for r in trend.select("uw_year").distinct().collect() if r[0] is not None)
     w = trend.groupBy("as_of_date", row_key).pivot("uw_year", years).agg(
         F.first("gwp").alias("gwp"), F.first("gross_claim").alias("gross_claim")
     )

@@ -187,7 +187,6 @@ def agent_sheets(facts: DataFrame, s: Settings = DEFAULT) -> dict[str, DataFrame
     """The seven sheets of the agent-channel pack, in order."""
     detail = reports.channel_rows(facts, s.report_year, s.report_year, s)
     history = reports.channel_rows(facts, s.trend_first_year, None, s)
-    years = list(range(s.trend_first_year, s.report_year + 2))
     return {
         "data": reports.detail_order(reports.channel_detail(facts, s)),
         "by_cob": reports.largest_first(reports.production_by_class(detail), "gwp", "cob"),
@@ -199,10 +198,10 @@ def agent_sheets(facts: DataFrame, s: Settings = DEFAULT) -> dict[str, DataFrame
             reports.result_by_intermediary(detail, s), "total", "account_name_proxy", "cob"
         ),
         "claim_trend_intermediary": reports.wide_trend(
-            reports.claim_trend(history, "account_name_proxy"), "account_name_proxy", years, s.report_year
+            reports.claim_trend(history, "account_name_proxy"), "account_name_proxy", s.report_year
         ),
         "claim_trend_branch": reports.wide_trend(
-            reports.claim_trend(history, "branch"), "branch", years, s.report_year
+            reports.claim_trend(history, "branch"), "branch", s.report_year
         ),
     }
 
