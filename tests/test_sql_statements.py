@@ -7,9 +7,9 @@ import pytest
 
 from tests.compare import assert_same_rows, duck_result
 from uwledger.plans import ledger_jobs, report_jobs
-from uwledger.plans.reference_sql import reference_sql
+from uwledger.plans.sql_statements import sql_statements
 
-SQL = reference_sql()
+SQL = sql_statements()
 
 
 def job(name):

@@ -26,7 +26,7 @@ def _expand(sql: str) -> str:
     return sql
 
 
-def reference_sql() -> dict[str, str]:
+def sql_statements() -> dict[str, str]:
     """Job name -> SQL text, for every job that has a `.sql` file."""
     return {
         p.stem: _expand(p.read_text())
