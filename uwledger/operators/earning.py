@@ -163,7 +163,7 @@ FACT_COLUMNS = (
 
 def build_facts(
     segments: DataFrame,
-    ratios: DataFrame,
+    ratios: DataFrame | None,
     fixes: DataFrame | None,
     recovery: DataFrame,
     s: Settings = DEFAULT,
@@ -173,11 +173,15 @@ def build_facts(
 
     `segments` come from `build_segments` (or `build_corrected_segments`, in
     which case `fixes` is None: the dates are corrected already); `ratios`
-    from `override_ratios`; `fixes` is the raw date register; `recovery` from
-    `xol_recovery`.
+    from `override_ratios`, or None to leave the override out (reports that
+    use written premium and claims only); `fixes` is the raw date register;
+    `recovery` from `xol_recovery`.
     """
     base = add_exposure(segments, s) if with_exposure else segments
-    enriched = attach_override_ratio(base, ratios)
+    if ratios is None:
+        enriched = base.withColumn("override_ratio", F.lit(None).cast("double"))
+    else:
+        enriched = attach_override_ratio(base, ratios)
     if fixes is not None:
         enriched = apply_date_corrections(enriched, usable_fixes(fixes, s.date_fix_listings))
     if s.allocate_xol:

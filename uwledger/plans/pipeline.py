@@ -46,13 +46,6 @@ def ratios(spark: SparkSession, tables_dir: str, s: Settings = DEFAULT) -> DataF
     return override_ratios(type_prior_study(read_prior_study(spark, tables_dir)), s)
 
 
-def no_ratios(spark: SparkSession) -> DataFrame:
-    """An empty ratio table, for reports that do not use the override."""
-    return spark.createDataFrame(
-        [], "uw_year int, sob_group string, cob string, is_group string, pckg_desc string, override_ratio double"
-    )
-
-
 def recovery(segs: DataFrame, terms: DataFrame) -> DataFrame:
     return xol_recovery(xol_claims(segs, terms), terms)
 
@@ -80,5 +73,9 @@ def facts(
     # materialising them once saves a second scan and shuffle of the ledger.
     segs = cut_lineage(built, "segments")
     terms = xol_terms(spark, tables_dir)
-    r = ratios(spark, tables_dir, s) if with_ratios else no_ratios(spark)
-    return build_facts(segs, r, fixes, recovery(segs, terms), s, with_exposure=with_exposure)
+    # The derived lookups are stored before they are joined, so the planner
+    # knows their size from their files: a small one is broadcast without
+    # shuffling the segments, a large one is joined by shuffle.
+    r = cut_lineage(ratios(spark, tables_dir, s), "ratios") if with_ratios else None
+    rec = cut_lineage(recovery(segs, terms), "recovery")
+    return build_facts(segs, r, fixes, rec, s, with_exposure=with_exposure)
