@@ -216,18 +216,18 @@ def earned_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def xol_policy_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Claims of excess-of-loss policies per snapshot, policy and insured."""
-    return xol.xol_claims(pipeline.segments(spark, tables_dir), pipeline.xol_terms(spark, tables_dir))
+    terms = pipeline.xol_terms(spark, tables_dir)
+    return xol.xol_claims(pipeline.xol_policy_segments(spark, tables_dir), terms)
 
 
 def xol_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Excess-of-loss recovery per snapshot, policy and insured."""
     terms = pipeline.xol_terms(spark, tables_dir)
-    return pipeline.recovery(pipeline.segments(spark, tables_dir), terms)
+    return pipeline.recovery(pipeline.xol_policy_segments(spark, tables_dir), terms)
 
 
 def xol_fanout_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How joining recoveries on policy alone repeats segments and amounts."""
     terms = pipeline.xol_terms(spark, tables_dir)
-    segs = pipeline.segments(spark, tables_dir)
+    segs = cut_lineage(pipeline.xol_policy_segments(spark, tables_dir), "xol_segments")
     return xol.xol_fanout(segs, pipeline.recovery(segs, terms), terms)
-

@@ -32,6 +32,18 @@ def segments(spark: SparkSession, tables_dir: str, s: Settings = DEFAULT) -> Dat
     return build_segments(read_ledger(spark, tables_dir), s)
 
 
+def xol_policy_segments(spark: SparkSession, tables_dir: str, s: Settings = DEFAULT) -> DataFrame:
+    """In-scope segments of the policies that have excess-of-loss terms.
+
+    The policy is a segment key, so the ledger is cut down to those policies
+    with a semi join before the roll-up: only their lines are shuffled.
+    """
+    lines = read_ledger(spark, tables_dir).join(
+        xol_terms(spark, tables_dir).select("policy_no"), "policy_no", "left_semi"
+    )
+    return build_segments(lines, s)
+
+
 def xol_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Excess-of-loss terms.
 
