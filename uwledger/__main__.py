@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    spark-submit -m uwledger JOB TABLES_DIR [--output PATH] [--show N]
+    spark-submit --py-files uwledger.zip uwledger/__main__.py JOB TABLES_DIR [--output PATH] [--show N]
     python -m uwledger JOB TABLES_DIR [--output PATH] [--show N]
 
 JOB is the name of a function in `uwledger.plans.ledger_jobs` or
