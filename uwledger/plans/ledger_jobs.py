@@ -117,12 +117,15 @@ def merge_segment_snapshot(segments: DataFrame, table: str) -> None:
 
 
 def segment_snapshot_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keep one current segments table, merging one snapshot at a time."""
+    """Keep one current segments table: every snapshot in the input replaces
+    its own partition, other snapshots stay as they are.
+
+    All snapshots of the input are merged in one pass over the ledger;
+    dynamic partition overwrite still replaces each snapshot on its own, so
+    the table is the same as after merging them one at a time, in any order.
+    """
     table = run_folder(spark, "segments") + "/segments"
-    segs = pipeline.all_segments(spark, tables_dir)
-    dates = sorted(r[0] for r in pipeline.ledger(spark, tables_dir).select("as_of_date").distinct().collect())
-    for d in dates:
-        merge_segment_snapshot(segs.where(F.col("as_of_date") == F.lit(d)), table)
+    merge_segment_snapshot(pipeline.all_segments(spark, tables_dir), table)
     return spark.read.parquet(table).select(*SEGMENT_COLUMNS)
 
 
