@@ -122,7 +122,9 @@ def hot_policies(ledger: DataFrame, min_share: float = 0.01) -> DataFrame:
     per_policy = ledger.groupBy("as_of_date", "policy_no").agg(
         F.count(F.lit(1)).alias("lines"), zero_sum("our_premium").cast(SUM_MONEY).alias("premium")
     )
-    totals = ledger.groupBy("as_of_date").agg(F.count(F.lit(1)).alias("snapshot_rows"))
+    # Snapshot totals are summed from the per-policy counts (partially
+    # aggregated, one row per policy) rather than counted from the lines.
+    totals = per_policy.groupBy("as_of_date").agg(F.sum("lines").alias("snapshot_rows"))
     return (
         per_policy.join(totals, "as_of_date")
         .where(F.col("lines") > F.lit(min_share) * F.col("snapshot_rows"))
