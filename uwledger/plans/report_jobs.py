@@ -3,8 +3,8 @@ totals, yearly statements, the agent-channel pack and spreadsheet exports.
 
 Every function takes a Spark session and the folder holding the input tables
 and returns a DataFrame. Jobs that produce several outputs from the same
-facts materialise the facts once (a reliable checkpoint in the shared
-folder) instead of recomputing the roll-up and joins per output.
+facts store the facts once (as Parquet in the shared folder) instead of
+recomputing the roll-up and joins per output.
 """
 
 from __future__ import annotations
