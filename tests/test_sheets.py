@@ -87,3 +87,25 @@ def test_wide_trend_keeps_every_year(spark, facts):
     total_long = sum(r.gwp for r in trend.collect())
     total_wide = sum(sum(r[f"gwp_{y}"] for y in years) for r in wide.collect())
     assert total_wide == pytest.approx(total_long, rel=1e-12)
+
+
+def test_crosstab_keeps_null_cells_apart_from_absent(spark):
+    from decimal import Decimal
+
+    from uwledger.operators import reports
+
+    # Invented detail: branch B has no MV business, and one of A's FR
+    # premiums is unknown.
+    detail = spark.createDataFrame(
+        [
+            (dt.date(2025, 1, 31), "A", "FR", Decimal("10"), Decimal("0")),
+            (dt.date(2025, 1, 31), "A", "FR", None, Decimal("0")),
+            (dt.date(2025, 1, 31), "A", "MV", Decimal("5"), Decimal("1")),
+            (dt.date(2025, 1, 31), "B", "FR", Decimal("7"), Decimal("2")),
+        ],
+        "as_of_date date, branch string, cob string, premium decimal(30,4), discount decimal(30,4)",
+    )
+    rows = {(r.branch, r.cob): r for r in reports.production_by_branch(detail).collect()}
+    assert set(rows) == {("A", "FR"), ("A", "MV"), ("B", "FR"), ("B", "MV")}
+    assert rows[("A", "FR")].gwp is None and rows[("A", "FR")].total is None
+    assert rows[("B", "MV")].gwp == 0 and rows[("B", "FR")].total == 5

@@ -236,29 +236,38 @@ def crosstab(
     """Long-form crosstab of `value` by row key and class, per snapshot.
 
     One row for every (row key, class) pair present in the snapshot, 0 where
-    the row has no business in the class, plus the row's total. Built with a
-    pivot on the known classes (the cells of one row land in one output row
-    of a hash aggregate) and unpivoted back; a snapshot's classes come from a
-    one-row-per-snapshot presence table, so no pairs are enumerated by join.
+    the row has no business in the class, plus the row's total. A cell whose
+    sum is null (a summed value was null) stays null, and so does its row's
+    total. Built with a pivot on the known classes (the cells of one row land
+    in one output row of a hash aggregate) and unpivoted back; a snapshot's
+    classes come from a one-row-per-snapshot presence table, so no pairs are
+    enumerated by join.
     """
     # Cells are small (rows times classes); materialise them so that reading
     # the classes present does not compute the detail twice.
     sums = cut_lineage(detail.groupBy("as_of_date", row_key, "cob").agg(strict_sum(value).alias("v")))
     present = [r[0] for r in sums.select("cob").distinct().collect()]
     classes = ordered_classes(present, s)
-    wide = sums.groupBy("as_of_date", row_key).pivot("cob", classes).agg(F.first("v"))
+    # A row count per cell tells an absent cell (filled with 0) from a null sum.
+    wide = sums.groupBy("as_of_date", row_key).pivot("cob", classes).agg(
+        F.first("v").alias("v"), F.count(F.lit(1)).alias("n")
+    )
+    cell = {c: F.when(F.col(f"`{c}_n`").isNull(), F.lit(0)).otherwise(F.col(f"`{c}_v`")) for c in classes}
     seen = (
         sums.groupBy("as_of_date")
         .pivot("cob", classes)
         .agg(F.count(F.lit(1)))
         .select("as_of_date", *[F.col(f"`{c}`").alias(f"seen_{i}") for i, c in enumerate(classes)])
     )
-    total = sum((F.coalesce(F.col(f"`{c}`"), F.lit(0)) for c in classes), F.lit(0))
-    cells = ", ".join(
-        f"'{c}', `{c}`, seen_{i}" for i, c in enumerate(classes)
-    )
+    total = sum(cell.values(), F.lit(0))
+    cells = ", ".join(f"'{c}', cell_{i}, seen_{i}" for i, c in enumerate(classes))
     return (
-        wide.withColumn("total", total)
+        wide.select(
+            "as_of_date",
+            row_key,
+            total.alias("total"),
+            *[cell[c].alias(f"cell_{i}") for i, c in enumerate(classes)],
+        )
         .join(seen, "as_of_date", "left")
         .select(
             "as_of_date",
@@ -271,7 +280,7 @@ def crosstab(
             "as_of_date",
             row_key,
             "cob",
-            F.coalesce("v", F.lit(0)).cast("double").alias(value_name),
+            F.col("v").cast("double").alias(value_name),
             F.col("total").cast("double").alias("total"),
         )
     )
@@ -305,12 +314,14 @@ def wide_trend(trend: DataFrame, row_key: str, sort_year: int) -> DataFrame:
     trend = cut_lineage(trend, "trend")
     years = sorted(r[0] for r in trend.select("uw_year").distinct().collect() if r[0] is not None)
     w = trend.groupBy("as_of_date", row_key).pivot("uw_year", years).agg(
-        F.first("gwp").alias("gwp"), F.first("gross_claim").alias("gross_claim")
+        F.first("gwp").alias("gwp"), F.first("gross_claim").alias("gross_claim"), F.count(F.lit(1)).alias("n")
     )
     out = ["as_of_date", row_key]
     for m in ("gwp", "gross_claim"):
         for y in years:
-            out.append(F.coalesce(F.col(f"{y}_{m}"), F.lit(0.0)).alias(f"{m}_{y}"))
+            # Absent cells are 0; a null sum stays null.
+            absent = F.col(f"{y}_n").isNull()
+            out.append(F.when(absent, F.lit(0.0)).otherwise(F.col(f"{y}_{m}")).alias(f"{m}_{y}"))
     res = w.select(*out)
     key = f"gross_claim_{sort_year}"
     if key in res.columns:
