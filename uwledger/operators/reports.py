@@ -313,6 +313,8 @@ def wide_trend(trend: DataFrame, row_key: str, sort_year: int) -> DataFrame:
     once so that reading its years does not compute it twice."""
     trend = cut_lineage(trend, "trend")
     years = sorted(r[0] for r in trend.select("uw_year").distinct().collect() if r[0] is not None)
+    if not years:
+        return trend.select("as_of_date", row_key)
     w = trend.groupBy("as_of_date", row_key).pivot("uw_year", years).agg(
         F.first("gwp").alias("gwp"), F.first("gross_claim").alias("gross_claim"), F.count(F.lit(1)).alias("n")
     )
