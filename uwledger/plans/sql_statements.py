@@ -13,7 +13,7 @@ SQL_DIR = Path(__file__).parent
 
 
 # Shared common table expressions, spliced in where a file says /*name*/.
-SHARED = ("segments", "agent")
+SHARED = ("segments", "agent", "ratios")
 
 
 def _expand(sql: str) -> str:
