@@ -27,6 +27,11 @@ def test_no_python_or_cartesian(spark, tiny, build):
         assert bad not in p
 
 
+def test_rollup_aggregates_by_hash(spark, tiny):
+    p = plan(ledger_jobs.segment_rollup(spark, tiny))
+    assert "HashAggregate" in p and "SortAggregate" not in p
+
+
 def test_scan_prunes_columns(spark, tiny):
     p = plan(ledger_jobs.snapshot_dates(spark, tiny))
     scan = [line for line in p.splitlines() if "FileScan parquet" in line][0]

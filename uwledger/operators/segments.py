@@ -196,6 +196,32 @@ def classify_lines(ledger: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     )
 
 
+# Marketing groups are a short list of names. Up to this many distinct names
+# are carried through the roll-up as 64-bit codes and decoded afterwards
+# through a broadcast dictionary; a ledger with more names rolls up the text.
+GROUP_DICTIONARY_LIMIT = 10_000
+
+
+def group_code(name: Column) -> Column:
+    """64-bit code of a marketing group name; a null name has no code."""
+    return F.when(name.isNotNull(), F.xxhash64(name))
+
+
+def group_dictionary(ledger: DataFrame) -> DataFrame | None:
+    """The distinct (code, marketing group) pairs of the ledger.
+
+    None when there are more than `GROUP_DICTIONARY_LIMIT` names or two names
+    share a code; the roll-up then keeps the names themselves. Checking costs
+    one pass over the marketing-group column alone.
+    """
+    mg = F.col("marketing_group")
+    pairs = ledger.where(mg.isNotNull()).select(group_code(mg).alias("mg_code"), mg).distinct()
+    names, codes = pairs.agg(F.count(F.lit(1)), F.count_distinct("mg_code")).first()
+    if names > GROUP_DICTIONARY_LIMIT or codes != names:
+        return None
+    return pairs
+
+
 def rollup_segments(ledger: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     """Roll ledger lines up to segments.
 
@@ -203,14 +229,22 @@ def rollup_segments(ledger: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     count, as they do in the ledger). The marketing group is the one on the
     line with the highest `row_seq`, null included; the cover envelope is the
     earliest start and the latest end, nulls skipped. Null keys group together.
+
+    Every aggregation buffer is fixed-width (the marketing group travels as
+    its code), so both phases run as hash aggregates; a text buffer would make
+    Spark sort every ledger line on the 15 keys before combining them.
     """
     lines = classify_lines(ledger.select(*ROLLUP_INPUTS), s)
-    return lines.groupBy(*SEGMENT_KEYS).agg(
-        *[zero_sum(a).cast(SUM_MONEY).alias(a) for a in SEGMENT_AMOUNTS],
-        F.max_by("marketing_group", "row_seq").alias("marketing_group"),
-        F.min("eff_date").alias("eff_date"),
-        F.max("exp_date").alias("exp_date"),
-    )
+    sums = [zero_sum(a).cast(SUM_MONEY).alias(a) for a in SEGMENT_AMOUNTS]
+    envelope = [F.min("eff_date").alias("eff_date"), F.max("exp_date").alias("exp_date")]
+    groups = group_dictionary(ledger)
+    if groups is None:
+        last_group = F.max_by("marketing_group", "row_seq").alias("marketing_group")
+        return lines.groupBy(*SEGMENT_KEYS).agg(*sums, last_group, *envelope)
+    last_code = F.max_by(group_code(F.col("marketing_group")), "row_seq").alias("mg_code")
+    rolled = lines.groupBy(*SEGMENT_KEYS).agg(*sums, last_code, *envelope)
+    # The dictionary holds one row per distinct name, at most the limit above.
+    return rolled.join(F.broadcast(groups), "mg_code", "left").select(*SEGMENT_COLUMNS)
 
 
 def in_scope(s: Settings = DEFAULT) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uwledger.operators import analytics, corrections, exposure, ledger_checks, override, xol
-from uwledger.operators.segments import SEGMENT_COLUMNS, line_measures, scope_counts
+from uwledger.operators.segments import SEGMENT_COLUMNS, build_segments, line_measures, scope_counts
 from uwledger.plans import pipeline
 from uwledger.sources import read_date_fixes, read_prior_study, write_snapshots
 from uwledger.workspace import cut_lineage, run_folder
@@ -147,10 +147,10 @@ def snapshot_movement_by_class(spark: SparkSession, tables_dir: str) -> DataFram
     ]
     new = latest[0] if latest else None
     old = latest[1] if len(latest) > 1 else None
-    segs = pipeline.segments(spark, tables_dir).where(
-        F.col("as_of_date").isin(*[d for d in (new, old) if d is not None])
-    )
-    return analytics.snapshot_movement(segs, new, old)
+    # Filtering the lines (not the segments) lets every scan of the ledger
+    # skip the other snapshots.
+    lines = led.where(F.col("as_of_date").isin(*[d for d in (new, old) if d is not None]))
+    return analytics.snapshot_movement(build_segments(lines), new, old)
 
 
 def top_claim_policies(spark: SparkSession, tables_dir: str) -> DataFrame:
