@@ -109,3 +109,22 @@ def test_crosstab_keeps_null_cells_apart_from_absent(spark):
     assert set(rows) == {("A", "FR"), ("A", "MV"), ("B", "FR"), ("B", "MV")}
     assert rows[("A", "FR")].gwp is None and rows[("A", "FR")].total is None
     assert rows[("B", "MV")].gwp == 0 and rows[("B", "FR")].total == 5
+
+
+@pytest.mark.parametrize(
+    "sheet, job",
+    [
+        ("by_branch", "production_by_branch"),
+        ("by_production", "production_by_intermediary"),
+        ("by_uw_result", "result_by_intermediary"),
+    ],
+)
+def test_pack_crosstabs_match_their_jobs(spark, odd, facts, sheet, job):
+    def rounded(df):
+        # Double sums may differ in the last bits with the order of addition.
+        return df.select(*[F.round(c, 4).alias(c) if t == "double" else F.col(c) for c, t in df.dtypes])
+
+    packed = rounded(report_jobs.agent_sheets(facts)[sheet])
+    alone = rounded(getattr(report_jobs, job)(spark, odd))
+    assert packed.columns == alone.columns
+    assert packed.exceptAll(alone).count() == 0 and alone.exceptAll(packed).count() == 0

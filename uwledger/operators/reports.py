@@ -231,7 +231,12 @@ def production_by_class(detail: DataFrame) -> DataFrame:
 
 
 def crosstab(
-    detail: DataFrame, row_key: str, value: Column, value_name: str, s: Settings = DEFAULT
+    detail: DataFrame,
+    row_key: str,
+    value: Column,
+    value_name: str,
+    s: Settings = DEFAULT,
+    classes: list[str] | None = None,
 ) -> DataFrame:
     """Long-form crosstab of `value` by row key and class, per snapshot.
 
@@ -242,12 +247,18 @@ def crosstab(
     in one output row of a hash aggregate) and unpivoted back; a snapshot's
     classes come from a one-row-per-snapshot presence table, so no pairs are
     enumerated by join.
+
+    `classes` may name the classes up front (any list holding every class of
+    the detail; a class absent from a snapshot gives no rows), for a detail
+    that is cheap to read twice.
     """
-    # Cells are small (rows times classes); materialise them so that reading
-    # the classes present does not compute the detail twice.
-    sums = cut_lineage(detail.groupBy("as_of_date", row_key, "cob").agg(strict_sum(value).alias("v")))
-    present = [r[0] for r in sums.select("cob").distinct().collect()]
-    classes = ordered_classes(present, s)
+    sums = detail.groupBy("as_of_date", row_key, "cob").agg(strict_sum(value).alias("v"))
+    if classes is None:
+        # Cells are small (rows times classes); materialise them so that
+        # reading the classes present does not compute the detail twice.
+        sums = cut_lineage(sums)
+        classes = [r[0] for r in sums.select("cob").distinct().collect()]
+    classes = ordered_classes(classes, s)
     # A row count per cell tells an absent cell (filled with 0) from a null sum.
     wide = sums.groupBy("as_of_date", row_key).pivot("cob", classes).agg(
         F.first("v").alias("v"), F.count(F.lit(1)).alias("n")
@@ -286,16 +297,18 @@ def crosstab(
     )
 
 
-def production_by_branch(detail: DataFrame, s: Settings = DEFAULT) -> DataFrame:
-    return crosstab(detail, "branch", gwp_expr(), "gwp", s)
+def production_by_branch(detail: DataFrame, s: Settings = DEFAULT, classes: list[str] | None = None) -> DataFrame:
+    return crosstab(detail, "branch", gwp_expr(), "gwp", s, classes)
 
 
-def production_by_intermediary(detail: DataFrame, s: Settings = DEFAULT) -> DataFrame:
-    return crosstab(detail, "account_name_proxy", gwp_expr(), "gwp", s)
+def production_by_intermediary(
+    detail: DataFrame, s: Settings = DEFAULT, classes: list[str] | None = None
+) -> DataFrame:
+    return crosstab(detail, "account_name_proxy", gwp_expr(), "gwp", s, classes)
 
 
-def result_by_intermediary(detail: DataFrame, s: Settings = DEFAULT) -> DataFrame:
-    return crosstab(detail, "account_name_proxy", F.col("uw_result"), "uw_result", s)
+def result_by_intermediary(detail: DataFrame, s: Settings = DEFAULT, classes: list[str] | None = None) -> DataFrame:
+    return crosstab(detail, "account_name_proxy", F.col("uw_result"), "uw_result", s, classes)
 
 
 def claim_trend(history: DataFrame, row_key: str) -> DataFrame:

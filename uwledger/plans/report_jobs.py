@@ -184,18 +184,25 @@ def claim_trend_by_branch(spark: SparkSession, tables_dir: str, s: Settings = DE
 
 
 def agent_sheets(facts: DataFrame, s: Settings = DEFAULT) -> dict[str, DataFrame]:
-    """The seven sheets of the agent-channel pack, in order."""
+    """The seven sheets of the agent-channel pack, in order.
+
+    `facts` is a stored table, so the report year's classes are read from it
+    once and shared by the three crosstabs.
+    """
     detail = reports.channel_rows(facts, s.report_year, s.report_year, s)
     history = reports.channel_rows(facts, s.trend_first_year, None, s)
+    classes = [r[0] for r in detail.select("cob").distinct().collect()]
     return {
         "data": reports.detail_order(reports.channel_detail(facts, s)),
         "by_cob": reports.largest_first(reports.production_by_class(detail), "gwp", "cob"),
-        "by_branch": reports.largest_first(reports.production_by_branch(detail, s), "total", "branch", "cob"),
+        "by_branch": reports.largest_first(
+            reports.production_by_branch(detail, s, classes), "total", "branch", "cob"
+        ),
         "by_production": reports.largest_first(
-            reports.production_by_intermediary(detail, s), "total", "account_name_proxy", "cob"
+            reports.production_by_intermediary(detail, s, classes), "total", "account_name_proxy", "cob"
         ),
         "by_uw_result": reports.largest_first(
-            reports.result_by_intermediary(detail, s), "total", "account_name_proxy", "cob"
+            reports.result_by_intermediary(detail, s, classes), "total", "account_name_proxy", "cob"
         ),
         "claim_trend_intermediary": reports.wide_trend(
             reports.claim_trend(history, "account_name_proxy"), "account_name_proxy", s.report_year
