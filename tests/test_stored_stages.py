@@ -1,0 +1,67 @@
+"""Stored facts stages: reused while the inputs are unchanged, rebuilt when they change."""
+
+from __future__ import annotations
+
+import pytest
+from pyspark.sql import functions as F
+
+from uwledger.plans import pipeline
+from uwledger.plans.pipeline import FACT_INPUTS
+from uwledger.sources.tables import table_path
+from uwledger.workspace import TABLE_ROOT, input_key
+
+
+@pytest.fixture
+def own_root(spark, tmp_path):
+    """A table root of this test alone, so its index starts empty."""
+    before = spark.conf.get(TABLE_ROOT, None)
+    spark.conf.set(TABLE_ROOT, str(tmp_path / "tables"))
+    yield str(tmp_path / "tables")
+    if before is None:
+        spark.conf.unset(TABLE_ROOT)
+    else:
+        spark.conf.set(TABLE_ROOT, before)
+
+
+def copy_inputs(spark, src: str, dst: str) -> None:
+    for t in FACT_INPUTS:
+        spark.read.parquet(table_path(src, t)).write.parquet(table_path(dst, t))
+
+
+def test_input_key_follows_the_files(spark, tiny, tmp_path):
+    path = str(tmp_path / "l.parquet")
+    lines = spark.read.parquet(table_path(tiny, "ledger_entries"))
+    lines.write.parquet(path)
+    first = input_key(spark, [path])
+    assert input_key(spark, [path]) == first
+    assert input_key(spark, [path], "other settings") != first
+    lines.limit(5).write.mode("append").parquet(path)
+    appended = input_key(spark, [path])
+    assert appended != first
+    lines.where(F.col("policy_no") != F.lit("")).write.mode("overwrite").parquet(path)
+    assert input_key(spark, [path]) not in (first, appended)
+
+
+def test_facts_stages_are_stored_once_per_input(spark, tiny, own_root):
+    first = pipeline.facts(spark, tiny, with_exposure=False)
+    again = pipeline.facts(spark, tiny, with_exposure=False)
+    index = spark.read.parquet(own_root + "/stages/index")
+    assert index.count() == 3
+    assert sorted(r[0] for r in index.select("stage").collect()) == ["ratios", "recovery", "segments"]
+    assert first.exceptAll(again).count() == 0
+    assert again.exceptAll(first).count() == 0
+
+
+def test_changed_inputs_build_new_stages(spark, tiny, own_root, tmp_path):
+    tables = str(tmp_path / "inputs")
+    copy_inputs(spark, tiny, tables)
+    before = pipeline.facts(spark, tables, with_exposure=False).count()
+    ledger = spark.read.parquet(table_path(tiny, "ledger_entries"))
+    newest = ledger.agg(F.max("as_of_date")).first()[0]
+    ledger.where(F.col("as_of_date") == F.lit(newest)).write.mode("overwrite").parquet(
+        table_path(tables, "ledger_entries")
+    )
+    after = pipeline.facts(spark, tables, with_exposure=False)
+    assert after.select("as_of_date").distinct().collect() == [(newest,)]
+    assert spark.read.parquet(own_root + "/stages/index").count() == 6
+    assert after.count() <= before

@@ -15,7 +15,8 @@ from uwledger.operators.override import override_ratios, type_prior_study
 from uwledger.operators.segments import build_corrected_segments, build_segments, rollup_segments
 from uwledger.operators.xol import xol_claims, xol_recovery
 from uwledger.sources import read_date_fixes, read_ledger, read_prior_study, read_xol_terms
-from uwledger.workspace import cut_lineage
+from uwledger.sources.tables import table_path
+from uwledger.workspace import find_stages, input_key, record_stages, store
 
 
 def ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,19 +76,42 @@ def facts(
     override ratios (`with_ratios=False`): the ratio lookup never changes the
     rows, only the override and the amounts derived from it.
     """
-    fixes = read_date_fixes(spark, tables_dir)
+    fixes = read_date_fixes(spark, tables_dir) if not s.correct_dates_first else None
+    st = facts_stages(spark, tables_dir, s)
+    r = st["ratios"] if with_ratios else None
+    return build_facts(st["segments"], r, fixes, st["recovery"], s, with_exposure=with_exposure)
+
+
+FACT_INPUTS = ("ledger_entries", "prior_study", "policy_date_fixes", "xol_terms")
+FACT_STAGES = ("segments", "ratios", "recovery")
+
+
+def facts_stages(spark: SparkSession, tables_dir: str, s: Settings = DEFAULT) -> dict[str, DataFrame]:
+    """The stored segments, override ratios and recoveries of the inputs.
+
+    They are the costly part of every facts-based report (the segments are
+    the roll-up of the whole ledger), so they are stored once in the shared
+    folder under a key of the input files and the settings, and every later
+    job over unchanged inputs reads them instead of rolling the ledger up
+    again. A changed, added or removed input file gives a new key.
+
+    The segments feed both the facts and the recoveries computed from them;
+    the lookups are stored before they are joined, so the planner knows their
+    size from their files: a small one is broadcast without shuffling the
+    segments, a large one is joined by shuffle.
+    """
+    paths = [table_path(tables_dir, t) for t in FACT_INPUTS]
+    key = input_key(spark, paths, repr(s))
+    found = find_stages(spark, key, FACT_STAGES)
+    if found is not None:
+        return found
     if s.correct_dates_first:
-        built = build_corrected_segments(read_ledger(spark, tables_dir), fixes, s)
-        fixes = None
+        built = build_corrected_segments(read_ledger(spark, tables_dir), read_date_fixes(spark, tables_dir), s)
     else:
         built = segments(spark, tables_dir, s)
-    # The segments feed both the facts and the recoveries computed from them;
-    # materialising them once saves a second scan and shuffle of the ledger.
-    segs = cut_lineage(built, "segments")
-    terms = xol_terms(spark, tables_dir)
-    # The derived lookups are stored before they are joined, so the planner
-    # knows their size from their files: a small one is broadcast without
-    # shuffling the segments, a large one is joined by shuffle.
-    r = cut_lineage(ratios(spark, tables_dir, s), "ratios") if with_ratios else None
-    rec = cut_lineage(recovery(segs, terms), "recovery")
-    return build_facts(segs, r, fixes, rec, s, with_exposure=with_exposure)
+    stored = {"segments": store(built, "segments")}
+    segs = spark.read.parquet(stored["segments"])
+    stored["ratios"] = store(ratios(spark, tables_dir, s), "ratios")
+    stored["recovery"] = store(recovery(segs, xol_terms(spark, tables_dir)), "recovery")
+    record_stages(spark, key, stored)
+    return {n: spark.read.parquet(p) for n, p in stored.items()}

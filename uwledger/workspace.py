@@ -8,10 +8,14 @@ machine-local folder would be lost with the executor that wrote it.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
+from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 TABLE_ROOT = "spark.uwledger.tableRoot"
@@ -54,6 +58,72 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     compute it twice.)
     """
     spark = df.sparkSession
-    path = f"{table_root(spark)}/stages/{name}-{uuid.uuid4().hex[:12]}"
+    return spark.read.parquet(store(df, name))
+
+
+def store(df: DataFrame, name: str) -> str:
+    """Write a result as Parquet to a new folder in the shared folder; return the folder."""
+    path = f"{table_root(df.sparkSession)}/stages/{name}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return path
+
+
+def input_key(spark: SparkSession, paths: Sequence[str], *parts: str) -> str:
+    """Key of the current contents of some input files or folders.
+
+    Spark lists the files (path, size, modification time) without opening
+    them and folds the listing into one hash on the executors, so only one row
+    reaches the driver however many files there are. Adding, removing,
+    rewriting or resizing a file changes the key; `parts` (settings and the
+    like) are mixed in.
+    """
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    h = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    files, total = listing.agg(F.count(F.lit(1)), F.sum(h)).first()
+    text = "\n".join([str(files), str(total), *sorted(paths), *parts])
+    return hashlib.sha256(text.encode()).hexdigest()[:24]
+
+
+INDEX_SCHEMA = "key string, stage string, path string"
+
+
+def _index(spark: SparkSession) -> str:
+    return f"{table_root(spark)}/stages/index"
+
+
+def find_stages(spark: SparkSession, key: str, names: Sequence[str]) -> dict[str, DataFrame] | None:
+    """The stored stages `names` recorded under `key`, or None if any is missing.
+
+    Only complete sets are recorded (see `record_stages`). When two jobs built
+    the same key at once, each copy is correct and the first listed is taken.
+    """
+    try:
+        rows = (
+            spark.read.schema(INDEX_SCHEMA)
+            .parquet(_index(spark))
+            .where(F.col("key") == key)
+            .select("stage", "path")
+            .collect()
+        )
+    except AnalysisException:
+        return None
+    paths: dict[str, str] = {}
+    for stage, path in rows:
+        paths.setdefault(stage, path)
+    if any(n not in paths for n in names):
+        return None
+    try:
+        return {n: spark.read.parquet(paths[n]) for n in names}
+    except AnalysisException:
+        # A listed copy was removed from the shared folder: build again.
+        return None
+
+
+def record_stages(spark: SparkSession, key: str, paths: Mapping[str, str]) -> None:
+    """List a complete set of stored stages under `key`.
+
+    One append of one small file, after every stage is written: a reader sees
+    either the whole set or none of it.
+    """
+    rows = [(key, stage, path) for stage, path in paths.items()]
+    spark.createDataFrame(rows, INDEX_SCHEMA).coalesce(1).write.mode("append").parquet(_index(spark))
