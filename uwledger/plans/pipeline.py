@@ -29,7 +29,15 @@ def all_segments(spark: SparkSession, tables_dir: str, s: Settings = DEFAULT) ->
 
 
 def segments(spark: SparkSession, tables_dir: str, s: Settings = DEFAULT) -> DataFrame:
-    """In-scope, classified segments."""
+    """In-scope, classified segments, read from the stored stage of the inputs
+    when the dates are not corrected before the roll-up (see `facts_stages`)."""
+    if s.correct_dates_first:
+        return rolled_up_segments(spark, tables_dir, s)
+    return facts_stages(spark, tables_dir, s)["segments"]
+
+
+def rolled_up_segments(spark: SparkSession, tables_dir: str, s: Settings = DEFAULT) -> DataFrame:
+    """In-scope, classified segments, rolled up from the ledger."""
     return build_segments(read_ledger(spark, tables_dir), s)
 
 
@@ -108,7 +116,7 @@ def facts_stages(spark: SparkSession, tables_dir: str, s: Settings = DEFAULT) ->
     if s.correct_dates_first:
         built = build_corrected_segments(read_ledger(spark, tables_dir), read_date_fixes(spark, tables_dir), s)
     else:
-        built = segments(spark, tables_dir, s)
+        built = rolled_up_segments(spark, tables_dir, s)
     stored = {"segments": store(built, "segments")}
     segs = spark.read.parquet(stored["segments"])
     stored["ratios"] = store(ratios(spark, tables_dir, s), "ratios")
