@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import pytest
 
+from uwledger.operators.segments import rollup_segments
 from uwledger.plans import ledger_jobs, pipeline, report_jobs
+from uwledger.sources import read_ledger
 
 
 def plan(df) -> str:
@@ -28,7 +30,7 @@ def test_no_python_or_cartesian(spark, tiny, build):
 
 
 def test_rollup_aggregates_by_hash(spark, tiny):
-    p = plan(ledger_jobs.segment_rollup(spark, tiny))
+    p = plan(rollup_segments(read_ledger(spark, tiny)))
     assert "HashAggregate" in p and "SortAggregate" not in p
 
 

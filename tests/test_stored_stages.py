@@ -46,8 +46,8 @@ def test_facts_stages_are_stored_once_per_input(spark, tiny, own_root):
     first = pipeline.facts(spark, tiny, with_exposure=False)
     again = pipeline.facts(spark, tiny, with_exposure=False)
     index = spark.read.parquet(own_root + "/stages/index")
-    assert index.count() == 3
-    assert sorted(r[0] for r in index.select("stage").collect()) == ["ratios", "recovery", "segments"]
+    assert index.count() == 4
+    assert sorted(r[0] for r in index.select("stage").collect()) == ["ratios", "recovery", "rollup", "segments"]
     assert first.exceptAll(again).count() == 0
     assert again.exceptAll(first).count() == 0
 
@@ -63,5 +63,5 @@ def test_changed_inputs_build_new_stages(spark, tiny, own_root, tmp_path):
     )
     after = pipeline.facts(spark, tables, with_exposure=False)
     assert after.select("as_of_date").distinct().collect() == [(newest,)]
-    assert spark.read.parquet(own_root + "/stages/index").count() == 6
+    assert spark.read.parquet(own_root + "/stages/index").count() == 8
     assert after.count() <= before

@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from uwledger.config import DEFAULT, Settings
 from uwledger.operators.earning import build_facts
 from uwledger.operators.override import override_ratios, type_prior_study
-from uwledger.operators.segments import build_corrected_segments, build_segments, rollup_segments
+from uwledger.operators.segments import (
+    build_corrected_segments,
+    build_segments,
+    classify_segments,
+    rollup_segments,
+    scope_segments,
+)
 from uwledger.operators.xol import xol_claims, xol_recovery
 from uwledger.sources import read_date_fixes, read_ledger, read_prior_study, read_xol_terms
 from uwledger.sources.tables import table_path
@@ -24,15 +30,16 @@ def ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def all_segments(spark: SparkSession, tables_dir: str, s: Settings = DEFAULT) -> DataFrame:
-    """Every segment, before the scope rule."""
-    return rollup_segments(read_ledger(spark, tables_dir), s)
+    """Every segment, before the scope rule, read from the stored roll-up of
+    the inputs (see `facts_stages`)."""
+    return facts_stages(spark, tables_dir, s)["rollup"]
 
 
 def segments(spark: SparkSession, tables_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """In-scope, classified segments, read from the stored stage of the inputs
     when the dates are not corrected before the roll-up (see `facts_stages`)."""
     if s.correct_dates_first:
-        return rolled_up_segments(spark, tables_dir, s)
+        return corrected_segments(spark, tables_dir, s)
     return facts_stages(spark, tables_dir, s)["segments"]
 
 
@@ -41,6 +48,12 @@ def rolled_up_segments(spark: SparkSession, tables_dir: str, s: Settings = DEFAU
     return build_segments(read_ledger(spark, tables_dir), s)
 
 
+def corrected_segments(spark: SparkSession, tables_dir: str, s: Settings = DEFAULT) -> DataFrame:
+    """In-scope, classified segments on the register's dates, set before the
+    scope rule (the date-correction option)."""
+    return build_corrected_segments(read_ledger(spark, tables_dir), read_date_fixes(spark, tables_dir), s)
+
+
 def xol_policy_segments(spark: SparkSession, tables_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """In-scope segments of the policies that have excess-of-loss terms.
 
@@ -91,14 +104,15 @@ def facts(
 
 
 FACT_INPUTS = ("ledger_entries", "prior_study", "policy_date_fixes", "xol_terms")
-FACT_STAGES = ("segments", "ratios", "recovery")
+FACT_STAGES = ("rollup", "segments", "ratios", "recovery")
 
 
 def facts_stages(spark: SparkSession, tables_dir: str, s: Settings = DEFAULT) -> dict[str, DataFrame]:
-    """The stored segments, override ratios and recoveries of the inputs.
+    """The stored roll-up, in-scope segments, override ratios and recoveries
+    of the inputs.
 
-    They are the costly part of every facts-based report (the segments are
-    the roll-up of the whole ledger), so they are stored once in the shared
+    They are the costly part of every segment- and facts-based job (the
+    roll-up aggregates the whole ledger), so they are stored once in the shared
     folder under a key of the input files and the settings, and every later
     job over unchanged inputs reads them instead of rolling the ledger up
     again. A changed, added or removed input file gives a new key.
@@ -113,11 +127,13 @@ def facts_stages(spark: SparkSession, tables_dir: str, s: Settings = DEFAULT) ->
     found = find_stages(spark, key, FACT_STAGES)
     if found is not None:
         return found
+    stored = {"rollup": store(rollup_segments(read_ledger(spark, tables_dir), s), "rollup")}
     if s.correct_dates_first:
-        built = build_corrected_segments(read_ledger(spark, tables_dir), read_date_fixes(spark, tables_dir), s)
+        built = corrected_segments(spark, tables_dir, s)
     else:
-        built = rolled_up_segments(spark, tables_dir, s)
-    stored = {"segments": store(built, "segments")}
+        # Scope and classification are row-wise: no second ledger shuffle.
+        built = classify_segments(scope_segments(spark.read.parquet(stored["rollup"]), s), s)
+    stored["segments"] = store(built, "segments")
     segs = spark.read.parquet(stored["segments"])
     stored["ratios"] = store(ratios(spark, tables_dir, s), "ratios")
     stored["recovery"] = store(recovery(segs, xol_terms(spark, tables_dir)), "recovery")
