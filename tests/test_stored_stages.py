@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,3 +67,16 @@ def test_changed_inputs_build_new_stages(spark, tiny, own_root, tmp_path):
     assert after.select("as_of_date").distinct().collect() == [(newest,)]
     assert spark.read.parquet(own_root + "/stages/index").count() == 8
     assert after.count() <= before
+
+
+def test_removed_stage_copy_is_built_again(spark, tiny, own_root):
+    first = pipeline.facts_stages(spark, tiny)
+    # The test removes a stage folder it made itself, as clearing `stages/` would.
+    shutil.rmtree(first["recovery"].inputFiles()[0].removeprefix("file:").rsplit("/", 1)[0])
+    again = pipeline.facts_stages(spark, tiny)
+    assert again["recovery"].count() == pipeline.recovery(
+        pipeline.rolled_up_segments(spark, tiny), pipeline.xol_terms(spark, tiny)
+    ).count()
+    assert spark.read.parquet(own_root + "/stages/index").count() == 8
+    pipeline.facts_stages(spark, tiny)
+    assert spark.read.parquet(own_root + "/stages/index").count() == 8

@@ -84,7 +84,7 @@ def input_key(spark: SparkSession, paths: Sequence[str], *parts: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()[:24]
 
 
-INDEX_SCHEMA = "key string, stage string, path string"
+INDEX_SCHEMA = "key string, stage string, path string, stage_set string, stored_at timestamp"
 
 
 def _index(spark: SparkSession) -> str:
@@ -92,31 +92,36 @@ def _index(spark: SparkSession) -> str:
 
 
 def find_stages(spark: SparkSession, key: str, names: Sequence[str]) -> dict[str, DataFrame] | None:
-    """The stored stages `names` recorded under `key`, or None if any is missing.
+    """The stored stages `names` recorded under `key`, or None if no complete
+    set is left.
 
-    Only complete sets are recorded (see `record_stages`). When two jobs built
-    the same key at once, each copy is correct and the first listed is taken.
+    Only complete sets are recorded (see `record_stages`). The newest set that
+    still reads is taken: when two jobs built the same key at once, each copy
+    is correct, and a set whose files were removed from the shared folder is
+    passed over.
     """
     try:
         rows = (
             spark.read.schema(INDEX_SCHEMA)
             .parquet(_index(spark))
             .where(F.col("key") == key)
-            .select("stage", "path")
+            .orderBy(F.desc_nulls_last("stored_at"))
+            .select("stage_set", "stage", "path")
             .collect()
         )
     except AnalysisException:
         return None
-    paths: dict[str, str] = {}
-    for stage, path in rows:
-        paths.setdefault(stage, path)
-    if any(n not in paths for n in names):
-        return None
-    try:
-        return {n: spark.read.parquet(paths[n]) for n in names}
-    except AnalysisException:
-        # A listed copy was removed from the shared folder: build again.
-        return None
+    sets: dict[str, dict[str, str]] = {}
+    for stage_set, stage, path in rows:
+        sets.setdefault(stage_set, {})[stage] = path
+    for paths in sets.values():
+        if any(n not in paths for n in names):
+            continue
+        try:
+            return {n: spark.read.parquet(paths[n]) for n in names}
+        except AnalysisException:
+            continue
+    return None
 
 
 def record_stages(spark: SparkSession, key: str, paths: Mapping[str, str]) -> None:
@@ -125,5 +130,12 @@ def record_stages(spark: SparkSession, key: str, paths: Mapping[str, str]) -> No
     One append of one small file, after every stage is written: a reader sees
     either the whole set or none of it.
     """
-    rows = [(key, stage, path) for stage, path in paths.items()]
-    spark.createDataFrame(rows, INDEX_SCHEMA).coalesce(1).write.mode("append").parquet(_index(spark))
+    stage_set = uuid.uuid4().hex
+    rows = [(key, stage, path, stage_set) for stage, path in paths.items()]
+    (
+        spark.createDataFrame(rows, "key string, stage string, path string, stage_set string")
+        .withColumn("stored_at", F.current_timestamp())
+        .coalesce(1)
+        .write.mode("append")
+        .parquet(_index(spark))
+    )
