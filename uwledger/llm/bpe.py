@@ -124,7 +124,7 @@ def encode_texts(
     """Each document's id, its token ids (little-endian unsigned 32-bit integers
     in one binary value) and the text decoded from them. Null text counts as
     empty and has no tokens. Every row is encoded by itself, repeated or not."""
-    return _encoded(docs, tokenizer_path, id_col, text_col, chunk_words, "ids binary, decoded string", lambda i, d: (i, d))
+    return _encoded(docs, tokenizer_path, id_col, text_col, chunk_words, "ids binary, decoded string", lambda i, d: (i, d.decode()))
 
 
 def encoding_digests(
