@@ -81,5 +81,6 @@ def _rank(places: DataFrame, name: str) -> DataFrame:
 
 
 def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the runs of lines that occurred before."""
-    return dedupe_lines(read_documents(spark, tables_dir))
+    """Lines removed from every document, and a digest of the text that is left."""
+    left = dedupe_lines(read_documents(spark, tables_dir))
+    return left.select("doc_id", "n_lines", "n_removed", "n_runs", F.sha2("text", 256).alias("kept_sha256"))

@@ -60,7 +60,8 @@ def close_points(points: DataFrame, max_bits: int) -> DataFrame:
     cells = cells.select("point", "copies", F.xxhash64("mask", _counts(F.col("point")).bitwiseAND(F.col("mask"))).alias("cell"))
     shared = cells.groupBy("cell").agg(F.count("*").alias("n"), F.max(F.struct("copies", "point")).alias("hub"))
     shared = shared.where("n > 1").select("cell", F.col("hub.point").alias("hub"))
-    members = stored(cells.join(shared, "cell").select("cell", "point", "hub"), "cells")
+    # Spark takes a table for as small as before explode(), so it is told not to broadcast this one.
+    members = stored(cells.hint("merge").join(shared, "cell").select("cell", "point", "hub"), "cells")
 
     stars = members.where(F.col("point") != F.col("hub")).select(F.col("point").alias("a"), F.col("hub").alias("b")).distinct()
     stars = stored(stars.where(_close(F.col("a"), F.col("b"), max_bits)), "stars")

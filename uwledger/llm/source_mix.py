@@ -63,7 +63,8 @@ def mix_sources(
     passes = passes.withColumn("end", F.least(F.col("start") + F.col("size"), F.floor("target")))
     passes = passes.where("start < end")
     blocks = F.sequence(F.floor(F.col("start") / block_words), F.floor((F.col("end") - 1) / block_words))
-    pieces = passes.withColumn("block", F.explode(blocks)).join(slots, ["source_no", "block"])
+    # Spark takes a table for as small as before explode(), so it is told not to broadcast this one.
+    pieces = passes.withColumn("block", F.explode(blocks)).hint("merge").join(slots, ["source_no", "block"])
     first = F.greatest("start", F.col("block") * block_words)
     last = F.least("end", (F.col("block") + 1) * block_words)
     mix = pieces.select(
