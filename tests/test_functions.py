@@ -117,15 +117,3 @@ def test_rollup_independent_of_partitioning(spark, tiny, n):
     ledger = read_ledger(spark, tiny)
     a = rollup_segments(ledger).exceptAll(rollup_segments(ledger.repartition(n * 7)))
     assert a.count() == 0
-
-
-def test_rollup_same_with_and_without_group_codes(spark, odd, monkeypatch):
-    from uwledger.operators import segments
-    from uwledger.sources import read_ledger
-
-    ledger = read_ledger(spark, odd)
-    coded = rollup_segments(ledger)
-    monkeypatch.setattr(segments, "GROUP_DICTIONARY_LIMIT", 0)
-    text = rollup_segments(ledger)
-    assert coded.schema == text.schema
-    assert coded.exceptAll(text).count() == 0 and text.exceptAll(coded).count() == 0

@@ -29,9 +29,8 @@ def test_no_python_or_cartesian(spark, tiny, build):
         assert bad not in p
 
 
-def test_rollup_aggregates_by_hash(spark, tiny):
-    p = plan(rollup_segments(read_ledger(spark, tiny)))
-    assert "HashAggregate" in p and "SortAggregate" not in p
+def test_rollup_reads_the_ledger_once(spark, tiny):
+    assert plan(rollup_segments(read_ledger(spark, tiny))).count("FileScan") == 1
 
 
 def test_scan_prunes_columns(spark, tiny):

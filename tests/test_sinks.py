@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from uwledger.plans import ledger_jobs
 from uwledger.sources import export_csv, read_ledger, read_text_sheet, write_snapshots
+from uwledger.sources.sinks import plain_number
 
 
 def fresh_dir() -> str:
@@ -56,12 +57,14 @@ def test_segment_merge_is_idempotent(spark, odd):
 
 def test_csv_export_plain_numbers(spark):
     root = fresh_dir()
+    ratio = spark.createDataFrame([(0.005480972606119549,), (1.25e-5,), (0.0,), (-2.5e25,)], "x double").select(plain_number(F.col("x")))
+    assert [r[0] for r in ratio.collect()] == ["0.005480972606119549", "0.0000125", "0", "-25000000000000000000000000"]
     df = spark.createDataFrame(
         [(dt.date(2025, 1, 31), 3e9, 1.5e-3, None)], "as_of_date date, big double, small double, gone double"
     )
     export_csv(df, root + "/sheet")
     files = glob.glob(os.path.join(root, "sheet", "as_of_date=2025-01-31", "*.csv"))
     text = "".join(open(f).read() for f in files)
-    assert "3000000000.0000" in text and "0.0015" in text and "E" not in text
+    assert "3000000000" in text and "0.0015" in text and "E" not in text
     back = read_text_sheet(spark, root + "/sheet/as_of_date=2025-01-31", ("big", "small", "gone")).collect()
-    assert back[0].big == "3000000000.0000" and back[0].gone is None
+    assert back[0].big == "3000000000" and back[0].gone is None

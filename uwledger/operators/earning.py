@@ -50,6 +50,15 @@ def restate_ri_commission(df: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     return df.withColumn("ri_comm", F.coalesce(restated_ri_comm(s), _d("ri_comm")))
 
 
+def write_premium(df: DataFrame) -> DataFrame:
+    """Add the override amount and net written premium: premium less discount,
+    commission, override and reinsurance. Takes `restate_ri_commission` rows."""
+    gwp = _d("premium") - _d("discount")
+    df = df.withColumn("override_amount", _z(F.col("override_ratio") * gwp))
+    outgo = _d("commission") + F.col("override_amount") + _d("ri_premium")
+    return df.withColumn("nwp", gwp - outgo + F.col("ri_comm"))
+
+
 def earn(df: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     """Derive override, net written premium, earned amounts, reserve, claims,
     expenses and the underwriting result from enriched segments.
@@ -61,21 +70,15 @@ def earn(df: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     gwp = _d("premium") - _d("discount")
     credit = is_credit(s)
     frac = F.try_divide(F.col("earned_period").cast("double"), F.col("policy_period").cast("double"))
-    df = earned_periods(df)
+    df = write_premium(earned_periods(df))
     df = df.withColumns(
         {
-            "override_amount": _z(F.col("override_ratio") * gwp),
             "is_credit": credit,
             "earned_fraction": frac,
         }
     )
     df = df.withColumns(
         {
-            "nwp": gwp
-            - _d("commission")
-            - F.col("override_amount")
-            - _d("ri_premium")
-            + F.col("ri_comm"),
             "gwp_earned": F.when(F.col("is_credit"), gwp).otherwise(
                 _z(F.col("earned_fraction") * gwp)
             ),
@@ -165,7 +168,7 @@ def build_facts(
     segments: DataFrame,
     ratios: DataFrame | None,
     fixes: DataFrame | None,
-    recovery: DataFrame,
+    recovery: DataFrame | None,
     s: Settings = DEFAULT,
     with_exposure: bool = True,
 ) -> DataFrame:
@@ -175,7 +178,7 @@ def build_facts(
     which case `fixes` is None: the dates are corrected already); `ratios`
     from `override_ratios`, or None to leave the override out (reports that
     use written premium and claims only); `fixes` is the raw date register;
-    `recovery` from `xol_recovery`.
+    `recovery` from `xol_recovery`, or None for reports on premium only.
     """
     base = add_exposure(segments, s) if with_exposure else segments
     if ratios is None:
@@ -184,7 +187,9 @@ def build_facts(
         enriched = attach_override_ratio(base, ratios)
     if fixes is not None:
         enriched = apply_date_corrections(enriched, usable_fixes(fixes, s.date_fix_listings))
-    if s.allocate_xol:
+    if recovery is None:
+        enriched = enriched.withColumn("xol_amount", F.lit(0.0))
+    elif s.allocate_xol:
         enriched = allocate_recovery(enriched, recovery)
     else:
         enriched = attach_recovery(enriched, recovery)

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uwledger.operators import analytics, corrections, exposure, ledger_checks, override, xol
-from uwledger.operators.segments import SEGMENT_COLUMNS, build_segments, line_measures, scope_counts
+from uwledger.operators.segments import SEGMENT_COLUMNS, build_segments, line_measures, rollup_segments, scope_counts
 from uwledger.plans import pipeline
 from uwledger.sources import read_date_fixes, read_prior_study, write_snapshots
-from uwledger.workspace import cut_lineage, run_folder
+from uwledger.workspace import cut_lineage, table_folder
 
 # ------------------------------------------------------------------ loading
 
@@ -32,7 +32,7 @@ def load_ledger_snapshots(ledger: DataFrame, table: str) -> DataFrame:
 
 def ledger_snapshot_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the ledger with its declared schema into a snapshot-partitioned table."""
-    table = run_folder(spark, "ledger") + "/ledger"
+    table = table_folder(spark, "ledger", tables_dir)
     return load_ledger_snapshots(pipeline.ledger(spark, tables_dir), table)
 
 
@@ -47,14 +47,12 @@ def ledger_line_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ledger_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Set aside lines that cannot be placed; store them in a quarantine table."""
-    _, bad = ledger_checks.split_quarantine(pipeline.ledger(spark, tables_dir))
-    table = run_folder(spark, "quarantine") + "/ledger_quarantine"
-    write_snapshots(bad, table)
-    return (
-        spark.read.parquet(table)
-        .select("row_seq", "as_of_date", "policy_no", "reason")
-    )
+    """Set aside lines that cannot be placed in a quarantine table, and store the
+    others unchanged in a table of valid lines. Returns the former."""
+    good, bad = ledger_checks.split_quarantine(pipeline.ledger(spark, tables_dir))
+    write_snapshots(good, table_folder(spark, "valid_ledger", tables_dir))
+    table = write_snapshots(bad, table_folder(spark, "ledger_quarantine", tables_dir))
+    return spark.read.schema(bad.schema).parquet(table).select("row_seq", "as_of_date", "policy_no", "reason")
 
 
 def resent_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,12 +118,13 @@ def segment_snapshot_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep one current segments table: every snapshot in the input replaces
     its own partition, other snapshots stay as they are.
 
-    All snapshots of the input are merged in one pass over the ledger;
-    dynamic partition overwrite still replaces each snapshot on its own, so
-    the table is the same as after merging them one at a time, in any order.
+    Snapshots are merged one at a time, each from its own ledger lines, so a
+    stop leaves whole snapshots and a rerun replaces them.
     """
-    table = run_folder(spark, "segments") + "/segments"
-    merge_segment_snapshot(pipeline.all_segments(spark, tables_dir), table)
+    table = table_folder(spark, "segments", tables_dir)
+    ledger = pipeline.ledger(spark, tables_dir)
+    for (date,) in ledger.select("as_of_date").distinct().orderBy("as_of_date").collect():
+        merge_segment_snapshot(rollup_segments(ledger.where(F.col("as_of_date") == F.lit(date))), table)
     return spark.read.parquet(table).select(*SEGMENT_COLUMNS)
 
 
@@ -133,7 +132,7 @@ def policy_segments_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """In-scope segments with classifications and calendar exposure, stored
     per snapshot."""
     segs = exposure.add_exposure(pipeline.segments(spark, tables_dir))
-    table = run_folder(spark, "policy_segments") + "/policy_segments"
+    table = table_folder(spark, "policy_segments", tables_dir)
     write_snapshots(segs, table)
     return spark.read.parquet(table)
 

@@ -10,19 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from uwledger.config import DEFAULT, Settings
-from uwledger.operators.earning import build_facts
-from uwledger.operators.override import override_ratios, type_prior_study
-from uwledger.operators.segments import (
-    build_corrected_segments,
-    build_segments,
-    classify_segments,
-    rollup_segments,
-    scope_segments,
-)
+from uwledger.operators.earning import build_facts, restate_ri_commission, write_premium
+from uwledger.operators.override import attach_override_ratio, override_ratios, type_prior_study
+from uwledger.operators.segments import build_corrected_segments, build_segments, rollup_segments
 from uwledger.operators.xol import xol_claims, xol_recovery
 from uwledger.sources import read_date_fixes, read_ledger, read_prior_study, read_xol_terms
-from uwledger.sources.tables import table_path
-from uwledger.workspace import find_stages, input_key, record_stages, store
+from uwledger.workspace import cut_lineage
 
 
 def ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,21 +23,14 @@ def ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def all_segments(spark: SparkSession, tables_dir: str, s: Settings = DEFAULT) -> DataFrame:
-    """Every segment, before the scope rule, read from the stored roll-up of
-    the inputs (see `facts_stages`)."""
-    return facts_stages(spark, tables_dir, s)["rollup"]
+    """Every segment, before the scope rule."""
+    return rollup_segments(read_ledger(spark, tables_dir), s)
 
 
 def segments(spark: SparkSession, tables_dir: str, s: Settings = DEFAULT) -> DataFrame:
-    """In-scope, classified segments, read from the stored stage of the inputs
-    when the dates are not corrected before the roll-up (see `facts_stages`)."""
+    """In-scope, classified segments."""
     if s.correct_dates_first:
         return corrected_segments(spark, tables_dir, s)
-    return facts_stages(spark, tables_dir, s)["segments"]
-
-
-def rolled_up_segments(spark: SparkSession, tables_dir: str, s: Settings = DEFAULT) -> DataFrame:
-    """In-scope, classified segments, rolled up from the ledger."""
     return build_segments(read_ledger(spark, tables_dir), s)
 
 
@@ -90,52 +76,32 @@ def facts(
     s: Settings = DEFAULT,
     with_exposure: bool = True,
     with_ratios: bool = True,
+    with_recovery: bool = True,
+    segs: DataFrame | None = None,
 ) -> DataFrame:
     """Policy facts: enriched, earned segments with their underwriting result.
 
     Reports that need only written premium and claims can leave out the
-    override ratios (`with_ratios=False`): the ratio lookup never changes the
-    rows, only the override and the amounts derived from it.
+    override ratios, and those about premium only the recoveries; their tables
+    are then not read. `segs` are in-scope segments to start from, such as the
+    table that `policy_segments_build` stores; else the ledger is rolled up.
+
+    The roll-up feeds both the facts and the recoveries, so it is stored once.
     """
+    segs = base_segments(spark, tables_dir, s, with_recovery) if segs is None else segs
     fixes = read_date_fixes(spark, tables_dir) if not s.correct_dates_first else None
-    st = facts_stages(spark, tables_dir, s)
-    r = st["ratios"] if with_ratios else None
-    return build_facts(st["segments"], r, fixes, st["recovery"], s, with_exposure=with_exposure)
-
+    r = ratios(spark, tables_dir, s) if with_ratios else None
+    back = recovery(segs, xol_terms(spark, tables_dir)) if with_recovery else None
+    return build_facts(segs, r, fixes, back, s, with_exposure=with_exposure)
 
-FACT_INPUTS = ("ledger_entries", "prior_study", "policy_date_fixes", "xol_terms")
-FACT_STAGES = ("rollup", "segments", "ratios", "recovery")
 
+def base_segments(spark: SparkSession, tables_dir: str, s: Settings, reused: bool) -> DataFrame:
+    """In-scope segments, stored if they are read more than once."""
+    segs = segments(spark, tables_dir, s)
+    return cut_lineage(segs, "segments") if reused else segs
 
-def facts_stages(spark: SparkSession, tables_dir: str, s: Settings = DEFAULT) -> dict[str, DataFrame]:
-    """The stored roll-up, in-scope segments, override ratios and recoveries
-    of the inputs.
 
-    They are the costly part of every segment- and facts-based job (the
-    roll-up aggregates the whole ledger), so they are stored once in the shared
-    folder under a key of the input files and the settings, and every later
-    job over unchanged inputs reads them instead of rolling the ledger up
-    again. A changed, added or removed input file gives a new key.
-
-    The segments feed both the facts and the recoveries computed from them;
-    the lookups are stored before they are joined, so the planner knows their
-    size from their files: a small one is broadcast without shuffling the
-    segments, a large one is joined by shuffle.
-    """
-    paths = [table_path(tables_dir, t) for t in FACT_INPUTS]
-    key = input_key(spark, paths, repr(s))
-    found = find_stages(spark, key, FACT_STAGES)
-    if found is not None:
-        return found
-    stored = {"rollup": store(rollup_segments(read_ledger(spark, tables_dir), s), "rollup")}
-    if s.correct_dates_first:
-        built = corrected_segments(spark, tables_dir, s)
-    else:
-        # Scope and classification are row-wise: no second ledger shuffle.
-        built = classify_segments(scope_segments(spark.read.parquet(stored["rollup"]), s), s)
-    stored["segments"] = store(built, "segments")
-    segs = spark.read.parquet(stored["segments"])
-    stored["ratios"] = store(ratios(spark, tables_dir, s), "ratios")
-    stored["recovery"] = store(recovery(segs, xol_terms(spark, tables_dir)), "recovery")
-    record_stages(spark, key, stored)
-    return {n: spark.read.parquet(p) for n, p in stored.items()}
+def written_premium(spark: SparkSession, tables_dir: str, s: Settings = DEFAULT) -> DataFrame:
+    """In-scope segments, one row each, with override and net written premium."""
+    priced = attach_override_ratio(segments(spark, tables_dir, s), ratios(spark, tables_dir, s))
+    return write_premium(restate_ri_commission(priced, s))

@@ -19,7 +19,7 @@ from uwledger.config import DEFAULT, Settings
 from uwledger.operators import reports
 from uwledger.plans import pipeline
 from uwledger.sources import export_bundle, export_csv, write_snapshots
-from uwledger.workspace import cut_lineage, run_folder
+from uwledger.workspace import cut_lineage, run_folder, table_folder
 
 # ------------------------------------------------------------------ facts
 
@@ -30,14 +30,14 @@ def policy_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def policy_facts_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the policy facts and store them per snapshot."""
-    table = run_folder(spark, "policy_facts") + "/policy_facts"
+    table = table_folder(spark, "policy_facts", tables_dir)
     write_snapshots(policy_facts(spark, tables_dir), table)
     return spark.read.parquet(table)
 
 
 def net_written_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per segment: override amount and net written premium."""
-    f = pipeline.facts(spark, tables_dir, with_exposure=False)
+    f = pipeline.written_premium(spark, tables_dir)
     return f.select(
         "as_of_date", "uw_year", "policy_no", "insured_name", "cob", "sob_group", "pckg_desc",
         "premium", "discount", "commission", "override_ratio", "override_amount",
@@ -47,7 +47,7 @@ def net_written_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def earned_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per segment: earned gross premium, commission and reinsurance."""
-    f = pipeline.facts(spark, tables_dir, with_exposure=False)
+    f = pipeline.facts(spark, tables_dir, with_exposure=False, with_recovery=False)
     return f.select(
         "as_of_date", "uw_year", "policy_no", "insured_name", "cob", "lob", "is_credit",
         "eff_date", "exp_date", "policy_period", "earned_period", "unearned_period",
@@ -79,7 +79,7 @@ def portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def portfolio_summary_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Portfolio summary, stored per snapshot and exported for spreadsheets."""
-    root = run_folder(spark, "portfolio")
+    root = table_folder(spark, "portfolio", tables_dir)
     table = write_snapshots(portfolio(spark, tables_dir), root + "/portfolio_summary")
     stored = spark.read.parquet(table)
     export_csv(stored, root + "/export/portfolio_summary")
@@ -88,7 +88,7 @@ def portfolio_summary_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def uw_result_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Result for the KPI years: overall, non-fronting and partnership."""
-    return reports.result_kpis(portfolio(spark, tables_dir))
+    return reports.result_kpis(pipeline.facts(spark, tables_dir, with_exposure=False))
 
 
 # ------------------------------------------------------------------ statements

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,17 +31,27 @@ def write_snapshots(
     return path
 
 
-def plain_text_columns(df: DataFrame, money_scale: int = 4) -> DataFrame:
+def plain_number(c: Column) -> Column:
+    """A double in plain notation with all its digits (3e9 becomes '3000000000').
+
+    Digits after the twentieth decimal are lost; a number too large for that
+    many is written with fewer."""
+    text = c.cast("string")
+    decimal = F.coalesce(*[text.try_cast(T.DecimalType(38, scale)).cast("string") for scale in (20, 4, 0)])
+    return F.regexp_replace(F.regexp_replace(decimal, r"(\.\d*?)0+$", "$1"), r"\.$", "")
+
+
+def plain_text_columns(df: DataFrame) -> DataFrame:
     """Turn numbers into plain text, so spreadsheets never see an exponent.
 
-    Doubles and decimals are written as fixed-point decimals (3e9 becomes
-    '3000000000.0000'); other columns are left as they are.
+    Doubles keep all their digits, decimals their scale; other columns are left
+    as they are.
     """
     out = []
     for f in df.schema.fields:
         c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            c = c.cast(T.DecimalType(38, money_scale)).cast("string")
+            c = plain_number(c)
         elif isinstance(f.dataType, T.DecimalType):
             c = c.cast("string")
         out.append(c.alias(f.name))

@@ -27,7 +27,6 @@ from pyspark.sql.streaming import StreamingQuery
 from uwledger.functions import zero_sum
 from uwledger.schemas import LEDGER, SUM_MONEY
 from uwledger.streaming.upsert import read_table, upsert
-from uwledger.workspace import run_folder
 
 POLICY_KEYS = ("as_of_date", "policy_no")
 DAY_KEYS = ("booked_day", "cob")
@@ -87,15 +86,12 @@ def _start(
     buckets: int,
     available_now: bool,
 ) -> StreamingQuery:
-    # A staging folder of this run only, rewritten by every micro-batch.
-    staging = run_folder(totals.sparkSession, "upsert-staging")
-
     def merge(batch: DataFrame, batch_id: int) -> None:
         # The batch is read several times by the merge; keep it rather than
         # run the stateful plan again for each read.
         batch.persist()
         try:
-            upsert(batch, table, keys, partition, buckets, staging)
+            upsert(batch, table, keys, partition, buckets, f"{checkpoint}-merges/{batch_id}")
         finally:
             batch.unpersist()
 
@@ -114,7 +110,7 @@ def start_policy_totals(
     table: str,
     checkpoint: str,
     available_now: bool = True,
-    files_per_batch: int = 1,
+    files_per_batch: int = 8,
     buckets: int = 16,
 ) -> StreamingQuery:
     """Start the per-policy totals stream; returns the running query.
@@ -133,7 +129,7 @@ def start_daily_premium(
     table: str,
     checkpoint: str,
     available_now: bool = True,
-    files_per_batch: int = 1,
+    files_per_batch: int = 8,
 ) -> StreamingQuery:
     """Start the daily booked premium stream; returns the running query.
 

@@ -34,6 +34,12 @@ def _existing(spark: SparkSession, table: str) -> DataFrame | None:
         return None
 
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to `folder` has ended, by the mark that Spark leaves there."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(path)
+
+
 def upsert(
     updates: DataFrame,
     table: str,
@@ -44,11 +50,15 @@ def upsert(
 ) -> None:
     """Merge `updates` (one row per key) into the table at `table`.
 
-    `staging` is a folder owned by the running job; every micro-batch
-    replaces its content with the merged partitions before they are written
-    to the table, so it never holds more than one batch.
+    The merged partitions are first written to `staging`, a folder for this
+    batch alone, and then replace those of the table. A job that stops between
+    the two may leave the table without some partitions; when the batch comes
+    again, its complete staged merge is found and written to the table.
     """
     spark = updates.sparkSession
+    if is_complete(spark, staging):
+        write_snapshots(spark.read.parquet(staging), table, (partition, BUCKET))
+        return
     new = with_bucket(updates, keys, buckets)
     parts = (partition, BUCKET)
     current = _existing(spark, table)

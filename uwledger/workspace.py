@@ -11,11 +11,8 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
-from collections.abc import Mapping, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 TABLE_ROOT = "spark.uwledger.tableRoot"
@@ -42,6 +39,13 @@ def table_root(spark: SparkSession) -> str:
     return (root or shared_dir(spark) + "/uwledger").rstrip("/")
 
 
+def table_folder(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """The lasting folder of a stored table, one for each folder of inputs, so
+    that a rerun replaces what it wrote before."""
+    key = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{table_root(spark)}/tables/{key}/{name}"
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job, so runs never overwrite each other."""
     return f"{table_root(spark)}/runs/{job}-{uuid.uuid4().hex[:12]}"
@@ -66,76 +70,3 @@ def store(df: DataFrame, name: str) -> str:
     path = f"{table_root(df.sparkSession)}/stages/{name}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
     return path
-
-
-def input_key(spark: SparkSession, paths: Sequence[str], *parts: str) -> str:
-    """Key of the current contents of some input files or folders.
-
-    Spark lists the files (path, size, modification time) without opening
-    them and folds the listing into one hash on the executors, so only one row
-    reaches the driver however many files there are. Adding, removing,
-    rewriting or resizing a file changes the key; `parts` (settings and the
-    like) are mixed in.
-    """
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
-    h = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
-    files, total = listing.agg(F.count(F.lit(1)), F.sum(h)).first()
-    text = "\n".join([str(files), str(total), *sorted(paths), *parts])
-    return hashlib.sha256(text.encode()).hexdigest()[:24]
-
-
-INDEX_SCHEMA = "key string, stage string, path string, stage_set string, stored_at timestamp"
-
-
-def _index(spark: SparkSession) -> str:
-    return f"{table_root(spark)}/stages/index"
-
-
-def find_stages(spark: SparkSession, key: str, names: Sequence[str]) -> dict[str, DataFrame] | None:
-    """The stored stages `names` recorded under `key`, or None if no complete
-    set is left.
-
-    Only complete sets are recorded (see `record_stages`). The newest set that
-    still reads is taken: when two jobs built the same key at once, each copy
-    is correct, and a set whose files were removed from the shared folder is
-    passed over.
-    """
-    try:
-        rows = (
-            spark.read.schema(INDEX_SCHEMA)
-            .parquet(_index(spark))
-            .where(F.col("key") == key)
-            .orderBy(F.desc_nulls_last("stored_at"))
-            .select("stage_set", "stage", "path")
-            .collect()
-        )
-    except AnalysisException:
-        return None
-    sets: dict[str, dict[str, str]] = {}
-    for stage_set, stage, path in rows:
-        sets.setdefault(stage_set, {})[stage] = path
-    for paths in sets.values():
-        if any(n not in paths for n in names):
-            continue
-        try:
-            return {n: spark.read.parquet(paths[n]) for n in names}
-        except AnalysisException:
-            continue
-    return None
-
-
-def record_stages(spark: SparkSession, key: str, paths: Mapping[str, str]) -> None:
-    """List a complete set of stored stages under `key`.
-
-    One append of one small file, after every stage is written: a reader sees
-    either the whole set or none of it.
-    """
-    stage_set = uuid.uuid4().hex
-    rows = [(key, stage, path, stage_set) for stage, path in paths.items()]
-    (
-        spark.createDataFrame(rows, "key string, stage string, path string, stage_set string")
-        .withColumn("stored_at", F.current_timestamp())
-        .coalesce(1)
-        .write.mode("append")
-        .parquet(_index(spark))
-    )
