@@ -15,8 +15,9 @@ from .shared import arrow_batches, read_documents, schema_with, stored, texts_as
 MIN_BYTES = 50
 GRAM = 16
 MOST_WINDOWS = 64  # in one piece
-BUCKET_BYTES = 8 << 20  # of text for each bucket of pieces
+BUCKET_BYTES = 4 << 20  # of text for each bucket of pieces
 NO_ID = -(1 << 63)
+PLACE = np.dtype([("key", "<u8"), ("start", "<i4"), ("n", "<i4")])
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -46,35 +47,38 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             yield from packed(key, buckets, {"key": key, "doc": doc, "start": start, "n": n})
 
     places = docs.select("doc", text_col).mapInArrow(file_pieces, "bucket int, key binary, doc binary, start binary, n binary")
-    shared = places.groupBy("bucket").applyInArrow(_in_several_documents, "doc long, key long, start int, n int")
-    shared = shared.groupBy("doc").agg(F.collect_list(F.struct("key", "start", "n")).alias("pieces"))
+    shared = places.groupBy("bucket").applyInArrow(_in_several_documents, "doc long, found binary")
+    shared = shared.groupBy("doc").agg(F.collect_list("found").alias("found"))
 
     def cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrow_batches(batches):
-            lists = batch.column(2)
-            flat, counts = lists.flatten(), np.diff(lists.offsets.to_numpy())
-            key, start, n = (flat.field(i).to_numpy() for i in range(3))
-            row = np.repeat(np.arange(batch.num_rows), counts)
-            texts = texts_as_bytes(batch.column(1))
-            text = np.array([texts[r][s : s + k + min_bytes - 1] for r, s, k in zip(row, start.tolist(), n.tolist())], object)
-            doc = batch.column(0).to_numpy()[row]
-            for bucket, chosen in by_bucket(key.view(np.uint64), buckets):
-                columns = [pa.array([[*c[chosen]]]) for c in (key, doc, start)]
-                texts_in = pa.array([text[chosen].tolist()], pa.list_(pa.binary()))
-                yield pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32()), *columns, texts_in], ["bucket", "key", "doc", "start", "text"])
+        for batch in arrow_batches(batches, 4 << 20):
+            found = [np.frombuffer(b"".join(f), PLACE) for f in batch.column(2).to_pylist()]
+            doc = np.repeat(batch.column(0).to_numpy(), list(map(len, found)))
+            texts = [
+                t[s : s + n + min_bytes - 1]
+                for t, f in zip(texts_as_bytes(batch.column(1)), found)
+                for s, n in zip(f["start"].tolist(), f["n"].tolist())
+            ]
+            place = np.concatenate(found)
+            columns = {"key": place["key"].copy(), "doc": doc, "start": place["start"].copy(), "n": place["n"].copy()}
+            for part, chosen in zip(packed(columns["key"], buckets, columns, 1), by_bucket(columns["key"], buckets)):
+                text = b"".join([texts[i] for i in chosen[1].tolist()])
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array([text], pa.binary())], [*part.schema.names, "text"])
 
     found = docs.select("doc", text_col).join(shared, "doc").mapInArrow(
-        cut_pieces, "bucket int, key array<long>, doc array<long>, start array<int>, text array<binary>"
+        cut_pieces, "bucket int, key binary, doc binary, start binary, n binary, text binary"
     )
 
     def repeated(group: pa.Table) -> pa.Table:
-        columns = [group.column(c).combine_chunks().flatten() for c in ("key", "doc", "start", "text")]
-        key, doc, start = (c.to_numpy() for c in columns[:3])
-        spans = later_copies(key.tolist(), doc.tolist(), start.tolist(), columns[3].to_pylist(), min_bytes)
-        return pa.table([pa.array(c, t) for c, t in zip(spans, (pa.int64(), pa.int32(), pa.int32()))], ["doc", "start", "end"])
+        key, doc, start, n = columns_of(group)
+        ends = np.cumsum(n + np.int64(min_bytes - 1))
+        text = b"".join(group.column("text").to_pylist())
+        texts = [text[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
+        doc, start, end = later_copies(key.tolist(), doc.tolist(), start.tolist(), texts, min_bytes)
+        return per_document(np.array(doc, np.int64), np.array([start, end], "<i4").T)
 
-    spans = found.groupBy("bucket").applyInArrow(repeated, "doc long, start int, end int")
-    spans = stored(spans.groupBy("doc").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans")), "spans")
+    spans = found.groupBy("bucket").applyInArrow(repeated, "doc long, found binary")
+    spans = stored(spans.groupBy("doc").agg(F.collect_list("found").alias("spans")), "spans")
 
     schema = schema_with(docs, [id_col], "n_bytes long, n_removed long, n_spans long, left binary")
 
@@ -83,11 +87,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             rows = []
             for text, found in zip(texts_as_bytes(batch.column(1)), batch.column(2).to_pylist()):
                 left, at, runs = [], 0, 0
-                for span in found or ():
-                    if span["start"] > at or not runs:
-                        left.append(text[at : span["start"]])
+                for start, end in sorted(np.frombuffer(b"".join(found or ()), "<i4").reshape(-1, 2).tolist()):
+                    if start > at or not runs:
+                        left.append(text[at:start])
                         runs += 1
-                    at = max(at, span["end"])
+                    at = max(at, end)
                 left = b"".join([*left, text[at:]])
                 rows.append((len(text), len(text) - len(left), runs, left))
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, zip(*rows))], schema.names)
@@ -127,33 +131,47 @@ def by_bucket(key: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]
     return ((int(bucket[part[0]]), part) for part in np.split(order, edges) if len(part))
 
 
-def packed(key: np.ndarray, buckets: int, columns: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """One row per bucket with each column's values as bytes, first bytes together, which compresses better."""
-    rows = [
-        (b, *(np.ascontiguousarray(c[part].view(np.uint8).reshape(len(part), -1).T).tobytes() for c in columns.values()))
-        for b, part in by_bucket(key, buckets)
-    ]
-    if rows:
-        numbers, *values = zip(*rows)
-        arrays = [pa.array(numbers, pa.int32()), *(pa.array(v, pa.binary()) for v in values)]
+def packed(key: np.ndarray, buckets: int, columns: dict[str, np.ndarray], rows: int = 1 << 10) -> Iterator[pa.RecordBatch]:
+    """One row per bucket, `rows` to a batch, with each column's values as bytes.
+
+    First bytes come together, then second ones, which compresses better."""
+    parts = list(by_bucket(key, buckets))
+    for i in range(0, len(parts), rows):
+        chosen = parts[i : i + rows]
+        values = (
+            [np.ascontiguousarray(c[part].view(np.uint8).reshape(len(part), -1).T).tobytes() for _, part in chosen]
+            for c in columns.values()
+        )
+        arrays = [pa.array([b for b, _ in chosen], pa.int32()), *(pa.array(v, pa.binary()) for v in values)]
         yield pa.RecordBatch.from_arrays(arrays, ["bucket", *columns])
 
 
-def unpacked(column: pa.ChunkedArray, kind: str) -> np.ndarray:
-    width = np.dtype(kind).itemsize
-    parts = (np.frombuffer(v, np.uint8).reshape(width, -1).T for v in column.to_pylist())
-    return np.ascontiguousarray(np.concatenate([*parts])).view(kind).ravel()
+def columns_of(group: pa.Table) -> Iterator[np.ndarray]:
+    """The columns key, doc, start and n of packed rows."""
+    for name, kind in (("key", "<u8"), ("doc", "<i8"), ("start", "<i4"), ("n", "<i4")):
+        width = np.dtype(kind).itemsize
+        parts = [np.frombuffer(v, np.uint8).reshape(width, -1).T for v in group.column(name).to_pylist()]
+        yield np.ascontiguousarray(np.concatenate(parts)).view(kind).ravel()
+
+
+def per_document(doc: np.ndarray, values: np.ndarray) -> pa.Table:
+    """One row per document with its values as bytes."""
+    order = np.argsort(doc, kind="stable")
+    edges = np.flatnonzero(np.diff(doc[order], prepend=doc[order][:1] - 1)) if len(doc) else np.zeros(0, int)
+    found = [part.tobytes() for part in np.split(values[order], edges[1:])] if len(doc) else []
+    return pa.table([pa.array(doc[order][edges]), pa.array(found, pa.binary())], ["doc", "found"])
 
 
 def _in_several_documents(group: pa.Table) -> pa.Table:
-    key, doc, start, n = (unpacked(group.column(c), t) for c, t in (("key", "<i8"), ("doc", "<i8"), ("start", "<i4"), ("n", "<i4")))
+    key, doc, start, n = columns_of(group)
     order = np.argsort(key, kind="stable")
     key, doc = key[order], doc[order]
     edges = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
     several = np.minimum.reduceat(doc, edges) != np.maximum.reduceat(doc, edges)
     chosen = np.repeat(several, np.diff(np.append(edges, len(key))))
-    columns = [doc[chosen], key[chosen], start[order][chosen], n[order][chosen]]
-    return pa.table(list(map(pa.array, columns)), ["doc", "key", "start", "n"])
+    places = np.zeros(int(chosen.sum()), PLACE)
+    places["key"], places["start"], places["n"] = key[chosen], start[order][chosen], n[order][chosen]
+    return per_document(doc[chosen], places)
 
 
 def later_copies(
