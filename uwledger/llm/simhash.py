@@ -49,15 +49,19 @@ def close_points(points: DataFrame, max_bits: int) -> DataFrame:
     Manhattan distance of two such vectors is never above their distance in
     bits. The segments form 2 * max_bits groups. A Manhattan distance of
     max_bits changes max_bits groups at most, so close points agree in max_bits
-    groups and meet in a grid cell of those coordinates. In each cell, points
+    groups and meet in a grid cell of those coordinates. The cell also has the
+    counts of the segments shifted by one bit, which hold still as well and keep
+    apart what agrees by chance. In each cell, points
     are first compared with its most frequent one. Only points that this
     leaves in different components are compared with each other, so a dense
     group of near copies costs a star and not all its pairs. Links are not
     complete, but they connect whatever a complete list would connect.
     """
-    masks = F.array(*[F.lit(m) for m in _cells(max_bits)])
+    masks = F.array(*[F.struct(F.lit(m).alias("all"), F.lit(i).alias("inner")) for m, i in _cells(max_bits)])
     cells = points.select("point", "copies", F.explode(masks).alias("mask"))
-    cells = cells.select("point", "copies", F.xxhash64("mask", _counts(F.col("point")).bitwiseAND(F.col("mask"))).alias("cell"))
+    counts = _counts(F.col("point")).bitwiseAND(F.col("mask.all"))
+    shifted = _counts(F.shiftrightunsigned("point", 1)).bitwiseAND(F.col("mask.inner"))
+    cells = cells.select("point", "copies", F.xxhash64("mask.all", counts, shifted).alias("cell"))
     shared = cells.groupBy("cell").agg(F.count("*").alias("n"), F.max(F.struct("copies", "point")).alias("hub"))
     shared = shared.where("n > 1").select("cell", F.col("hub.point").alias("hub"))
     # Spark takes a table for as small as before explode(), so it is told not to broadcast this one.
@@ -78,12 +82,13 @@ def close_points(points: DataFrame, max_bits: int) -> DataFrame:
     return stars.unionByName(across.select(F.col("a.point").alias("a"), F.col("b.point").alias("b")).distinct())
 
 
-def _cells(max_bits: int) -> list[int]:
-    """Masks that keep max_bits of 2 * max_bits groups of two-bit segments."""
+def _cells(max_bits: int) -> list[tuple[int, int]]:
+    """Masks that keep max_bits of 2 * max_bits groups of two-bit segments: all of
+    their segments, and those that stay inside a group when shifted by one bit."""
     edges = [2 * round(32 * i / (2 * max_bits)) for i in range(2 * max_bits + 1)] if max_bits else [0, 64]
-    groups = [(1 << end) - (1 << start) for start, end in zip(edges, edges[1:])]
-    masks = (sum(chosen) for chosen in combinations(groups, max(1, max_bits)))
-    return [m - (1 << 64) if m >> 63 else m for m in masks]
+    groups = [((1 << end) - (1 << start), (1 << end - 2) - (1 << start)) for start, end in zip(edges, edges[1:])]
+    masks = (map(sum, zip(*chosen)) for chosen in combinations(groups, max(1, max_bits)))
+    return [(m - (1 << 64) if m >> 63 else m, inner) for m, inner in masks]
 
 
 def _counts(point: Column) -> Column:
