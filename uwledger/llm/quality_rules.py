@@ -125,7 +125,7 @@ def probabilities(counts: dict[str, int]) -> dict[str, float]:
     bounds of the rules are wide, so a good text gets a bad vote from a rule with
     probability FALSE_ALARMS at most; else a common fault would pass for normal.
     """
-    votes = np.array([list(v) for v in counts]).reshape(len(counts), -1)
+    votes = np.array([list(v) for v in counts]).reshape(len(counts), len(RULES))
     n, bad, cast = np.array(list(counts.values()), float), votes == "b", votes != "-"
     good = np.where(bad.any(1), 0.1, 0.95)
     for _ in range(ROUNDS):
