@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from uwledger.operators import reports
+from uwledger.operators.earning import MEASURES
 from uwledger.operators.exposure import add_exposure, exposure_years
 from uwledger.plans import pipeline, report_jobs
 
@@ -104,6 +105,23 @@ def test_loss_ratios_match_brute_force(facts):
                 assert got_v == pytest.approx(want_v, rel=1e-9, abs=1e-9)
 
 
+def test_rows_for_sums_carry_every_recovery(spark, odd, facts):
+    segments = pipeline.segments(spark, odd)
+    terms = pipeline.xol_terms(spark, odd)
+    names = pipeline.recovery(segments, terms).groupBy("as_of_date", "policy_no").count()
+    assert names.where("count > 1").count() > 0
+    summed = pipeline.facts(spark, odd, with_exposure=False, for_sums=True).cache()
+    assert summed.count() < facts.count()
+    keys = ["as_of_date", "policy_no"]
+    total = lambda df: df.groupBy(*keys).agg(*[F.sum(F.col(m).cast("double")).alias(m) for m in MEASURES])
+    want = {(r[0], r[1]): r for r in total(facts).collect()}
+    got = {(r[0], r[1]): r for r in total(summed).collect()}
+    assert want.keys() == got.keys()
+    for key, row in want.items():
+        for m in MEASURES:
+            assert got[key][m] == pytest.approx(row[m], rel=1e-9, abs=0.01), (key, m)
+
+
 def test_reserve_by_expiry_adds_up(facts):
     by_expiry = reports.unearned_reserve_by_expiry(facts).groupBy("as_of_date").agg(F.sum("upr").alias("a"))
     direct = facts.groupBy("as_of_date").agg(F.sum("upr").alias("b"))

@@ -10,8 +10,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from uwledger.operators import reports
 from uwledger.plans import pipeline, report_jobs
-from uwledger.sources import read_date_register_sheet, read_prior_study_sheet
+from uwledger.sources import read_date_register_sheet, read_export, read_prior_study_sheet
 
 
 @pytest.fixture(scope="module")
@@ -77,8 +78,6 @@ def test_prior_study_sheet_matches_parquet(spark, tiny):
 
 
 def test_wide_trend_keeps_every_year(spark, facts):
-    from uwledger.operators import reports
-
     history = reports.channel_rows(facts, 2023, None)
     trend = reports.claim_trend(history, "branch")
     years = sorted(r[0] for r in trend.select("uw_year").distinct().collect())
@@ -92,8 +91,6 @@ def test_wide_trend_keeps_every_year(spark, facts):
 def test_crosstab_keeps_null_cells_apart_from_absent(spark):
     from decimal import Decimal
 
-    from uwledger.operators import reports
-
     # Invented detail: branch B has no MV business, and one of A's FR
     # premiums is unknown.
     detail = spark.createDataFrame(
@@ -120,11 +117,39 @@ def test_crosstab_keeps_null_cells_apart_from_absent(spark):
     ],
 )
 def test_pack_crosstabs_match_their_jobs(spark, odd, facts, sheet, job):
-    def rounded(df):
-        # Double sums may differ in the last bits with the order of addition.
-        return df.select(*[F.round(c, 4).alias(c) if t == "double" else F.col(c) for c, t in df.dtypes])
-
-    packed = rounded(report_jobs.agent_sheets(facts)[sheet])
-    alone = rounded(getattr(report_jobs, job)(spark, odd))
-    assert packed.columns == alone.columns
-    assert packed.exceptAll(alone).count() == 0 and alone.exceptAll(packed).count() == 0
+    alone = getattr(report_jobs, job)(spark, odd).collect()
+    wide = report_jobs.agent_sheets(facts)[sheet].collect()
+    packed = {(r[0], r[1], c): r[c] for r in wide for c in r.asDict() if c not in r.__fields__[:2]}
+    long = {(r[0], r[1], r.cob): r[3] for r in alone} | {(r[0], r[1], "total"): r.total for r in alone}
+    assert long and long.keys() <= packed.keys()
+    assert all(packed[k] == pytest.approx(v, abs=1e-4) for k, v in long.items())
+    # A class that another snapshot has and this one lacks is 0 throughout.
+    assert all(packed[k] == 0 for k in packed.keys() - long.keys())
+
+
+def test_crosstabs_take_any_class_name(spark):
+    day, other = dt.date(2025, 1, 31), dt.date(2025, 2, 28)
+    rows = [(day, "A", "O'X", 3.0), (day, "B", "FR", 4.0), (day, "B", "FR", 1.0), (other, None, "FR", 2.0)]
+    detail = spark.createDataFrame(rows, "as_of_date date, branch string, cob string, v double")
+    long = {tuple(r) for r in reports.crosstab(detail, "branch", F.col("v"), "v").collect()}
+    assert long == {
+        (day, "A", "O'X", 3.0, 3.0), (day, "A", "FR", 0.0, 3.0),
+        (day, "B", "O'X", 0.0, 5.0), (day, "B", "FR", 5.0, 5.0), (other, None, "FR", 2.0, 2.0),
+    }
+    wide = reports.wide_crosstab(detail, "branch", F.col("v"), ["FR", "O'X"])
+    assert wide.columns == ["as_of_date", "branch", "total", "FR", "O'X"]
+    assert {tuple(r) for r in wide.collect()} == {(day, "A", 3.0, 0.0, 3.0), (day, "B", 5.0, 5.0, 0.0), (other, None, 2.0, 2.0, 0.0)}
+
+
+def test_bundle_counts_written_rows_and_totals_each_year(spark, odd, facts):
+    written = report_jobs.uw_statement_bundle(spark, odd).collect()
+    details = {(r.sheet, r.as_of_date): r.rows for r in written if r.sheet.startswith("detail_")}
+    want = facts.where("uw_year between 2022 and 2025").groupBy("uw_year", "as_of_date").count().collect()
+    assert details == {(f"detail_{r.uw_year}", r.as_of_date): r["count"] for r in want}
+    path = next(r.path for r in written if r.sheet == "total_results")
+    totals = read_export(spark, path, ["uw_year", "uw_result"]).collect()
+    results = facts.groupBy("as_of_date", "uw_year").agg(F.sum("uw_result")).collect()
+    results = {(r[0], r[1]): r[2] for r in results}
+    assert len(totals) == len(want)
+    for r in totals:
+        assert float(r.uw_result) == pytest.approx(results[r.as_of_date, int(r.uw_year)], rel=1e-6, abs=1e-2)

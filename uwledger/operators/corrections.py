@@ -81,8 +81,9 @@ def fix_conflicts(fixes: DataFrame, ledger: DataFrame) -> DataFrame:
 
     listings counts rows (exact copies too); distinct_versions counts the
     distinct (start, end) date pairs, null being a value; in_ledger tells
-    whether the ledger has the policy. The ledger is first cut down to the
-    conflicting policies with a semi join against the (small) conflict list.
+    whether the ledger has the policy. The ledger's lines are reduced to distinct
+    policy numbers before they meet the conflicts, so a policy with very many
+    lines is one row by then.
     """
     t = typed_fixes(fixes)
     conflicts = (
@@ -93,12 +94,7 @@ def fix_conflicts(fixes: DataFrame, ledger: DataFrame) -> DataFrame:
         )
         .where(F.col("listings") >= 2)
     )
-    seen = (
-        ledger.select("policy_no")
-        .join(conflicts.select("policy_no"), "policy_no", "left_semi")
-        .distinct()
-        .withColumn("in_ledger", F.lit(True))
-    )
+    seen = ledger.select("policy_no").distinct().withColumn("in_ledger", F.lit(True))
     return conflicts.join(seen, "policy_no", "left").select(
         "policy_no",
         "listings",

@@ -18,7 +18,7 @@ from uwledger.config import DEFAULT, Settings
 from uwledger.operators.corrections import apply_date_corrections, earned_periods, usable_fixes
 from uwledger.operators.exposure import add_exposure
 from uwledger.operators.override import attach_override_ratio
-from uwledger.operators.xol import allocate_recovery, attach_recovery
+from uwledger.operators.xol import allocate_recovery, attach_mean_recovery, attach_recovery
 
 
 def _d(name: str) -> Column:
@@ -164,6 +164,28 @@ FACT_COLUMNS = (
 )
 
 
+# Columns that reports add up.
+MEASURES = (
+    "premium",
+    "discount",
+    "commission",
+    "override_amount",
+    "ri_premium",
+    "ri_comm",
+    "nwp",
+    "upr",
+    "gwp_earned",
+    "comm_earned",
+    "ri_earned",
+    "gross_claim",
+    "ri_claim",
+    "xol_amount",
+    "net_claim",
+    "opex",
+    "uw_result",
+)
+
+
 def build_facts(
     segments: DataFrame,
     ratios: DataFrame | None,
@@ -171,6 +193,7 @@ def build_facts(
     recovery: DataFrame | None,
     s: Settings = DEFAULT,
     with_exposure: bool = True,
+    for_sums: bool = False,
 ) -> DataFrame:
     """Enrich in-scope classified segments and earn them.
 
@@ -179,6 +202,10 @@ def build_facts(
     from `override_ratios`, or None to leave the override out (reports that
     use written premium and claims only); `fixes` is the raw date register;
     `recovery` from `xol_recovery`, or None for reports on premium only.
+
+    A policy with several recoveries has each of its segments once for every
+    recovery. `for_sums` gives such a segment one row that carries the sum of
+    every measure over those rows: the same totals, for reports that only add up.
     """
     base = add_exposure(segments, s) if with_exposure else segments
     if ratios is None:
@@ -191,9 +218,14 @@ def build_facts(
         enriched = enriched.withColumn("xol_amount", F.lit(0.0))
     elif s.allocate_xol:
         enriched = allocate_recovery(enriched, recovery)
+    elif for_sums:
+        enriched = attach_mean_recovery(enriched, recovery)
     else:
         enriched = attach_recovery(enriched, recovery)
     enriched = restate_ri_commission(enriched, s)
     facts = earn(enriched, s)
+    if "recoveries" in facts.columns:
+        times = F.col("recoveries")
+        facts = facts.withColumns({m: (F.col(m) * times).cast(facts.schema[m].dataType) for m in MEASURES})
     days = [c for c in facts.columns if c.startswith("days_")]
     return facts.select(*FACT_COLUMNS, *days)

@@ -68,15 +68,16 @@ def resent_lines(ledger: DataFrame) -> DataFrame:
 
 def insured_name_variants(ledger: DataFrame) -> DataFrame:
     """Normalised insured names reached from two or more raw spellings."""
+    # Lines are counted per spelling and policy first, so the two distinct counts
+    # shuffle those counts and not every line twice over.
+    counts = ledger.groupBy("insured_name", "policy_no").agg(F.count(F.lit(1)).alias("lines"))
     return (
-        ledger.select(
-            normalize_name("insured_name").alias("name"), "insured_name", "policy_no"
-        )
+        counts.withColumn("name", normalize_name("insured_name"))
         .where(F.col("name").isNotNull())
         .groupBy("name")
         .agg(
             F.count_distinct("insured_name").alias("spellings"),
-            F.count(F.lit(1)).alias("lines"),
+            F.sum("lines").alias("lines"),
             F.count_distinct("policy_no").alias("policies"),
         )
         .where(F.col("spellings") >= 2)
@@ -116,8 +117,8 @@ def late_arrival_profile(ledger: DataFrame, late_hours: int = 72) -> DataFrame:
 def hot_policies(ledger: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Policies holding more than `min_share` of a snapshot's lines.
 
-    Per-policy counts meet per-snapshot totals (one row per snapshot) in a
-    join, not in a window over the whole snapshot.
+    The totals have one row per snapshot date, so they are broadcast: a window
+    or a shuffle on the date would bring a whole snapshot to one task.
     """
     per_policy = ledger.groupBy("as_of_date", "policy_no").agg(
         F.count(F.lit(1)).alias("lines"), zero_sum("our_premium").cast(SUM_MONEY).alias("premium")
@@ -126,7 +127,7 @@ def hot_policies(ledger: DataFrame, min_share: float = 0.01) -> DataFrame:
     # aggregated, one row per policy) rather than counted from the lines.
     totals = per_policy.groupBy("as_of_date").agg(F.sum("lines").alias("snapshot_rows"))
     return (
-        per_policy.join(totals, "as_of_date")
+        per_policy.join(F.broadcast(totals), "as_of_date")
         .where(F.col("lines") > F.lit(min_share) * F.col("snapshot_rows"))
         .select(
             "as_of_date",

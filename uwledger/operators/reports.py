@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from uwledger.config import DEFAULT, Settings
-from uwledger.functions import strict_sum, zero_sum
+from uwledger.functions import count_where, strict_sum, zero_sum
 from uwledger.workspace import cut_lineage
 
 # ---------------------------------------------------------------- portfolio
@@ -76,14 +76,14 @@ def portfolio_summary(facts: DataFrame) -> DataFrame:
     )
 
 
-def result_kpis(portfolio: DataFrame, s: Settings = DEFAULT) -> DataFrame:
+def result_kpis(facts: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     """Result per snapshot for the KPI years: overall, non-fronting, partnership.
 
     A null fronting flag counts as not non-fronting.
     """
     r = F.col("uw_result")
     return (
-        portfolio.where(F.col("uw_year").isin(*s.kpi_years))
+        facts.where(F.col("uw_year").isin(*s.kpi_years))
         .groupBy("as_of_date", "uw_year")
         .agg(
             zero_sum(r).alias("uw_result"),
@@ -173,6 +173,11 @@ def uw_statement(facts: DataFrame, years: tuple[int, ...] | None = None) -> Data
     return s.select("as_of_date", "uw_year", "cob", *[m for _, m in STATEMENT_LINES])
 
 
+def statement_results(statement: DataFrame) -> DataFrame:
+    """Total result of each yearly statement: all classes added up."""
+    return statement.groupBy("as_of_date", "uw_year").agg(zero_sum("uw_result").alias("uw_result"))
+
+
 def ordered_classes(present: list[str], s: Settings = DEFAULT) -> list[str]:
     """The configured classes in their order, then any other class found."""
     extra = sorted(c for c in present if c is not None and c not in s.statement_cobs)
@@ -230,85 +235,58 @@ def production_by_class(detail: DataFrame) -> DataFrame:
     return detail.groupBy("as_of_date", "cob").agg(strict_sum(gwp_expr()).cast("double").alias("gwp"))
 
 
-def crosstab(
-    detail: DataFrame,
-    row_key: str,
-    value: Column,
-    value_name: str,
-    s: Settings = DEFAULT,
-    classes: list[str] | None = None,
-) -> DataFrame:
+def crosstab(detail: DataFrame, row_key: str, value: Column, value_name: str) -> DataFrame:
     """Long-form crosstab of `value` by row key and class, per snapshot.
 
-    One row for every (row key, class) pair present in the snapshot, 0 where
-    the row has no business in the class, plus the row's total. A cell whose
-    sum is null (a summed value was null) stays null, and so does its row's
-    total. Built with a pivot on the known classes (the cells of one row land
-    in one output row of a hash aggregate) and unpivoted back; a snapshot's
-    classes come from a one-row-per-snapshot presence table, so no pairs are
-    enumerated by join.
-
-    `classes` may name the classes up front (any list holding every class of
-    the detail; a class absent from a snapshot gives no rows), for a detail
-    that is cheap to read twice.
+    One row for every row key and every class of its snapshot, 0 where the row
+    has no business in the class, plus the row's total. A cell whose sum is null
+    (a summed value was null) stays null, and so does its row's total.
+
+    The cells of a row are gathered in an array and spread over the classes of
+    the snapshot. Those are one row per snapshot date with its few class codes,
+    so they are broadcast.
     """
     sums = detail.groupBy("as_of_date", row_key, "cob").agg(strict_sum(value).alias("v"))
-    if classes is None:
-        # Cells are small (rows times classes); materialise them so that
-        # reading the classes present does not compute the detail twice.
-        sums = cut_lineage(sums)
-        classes = [r[0] for r in sums.select("cob").distinct().collect()]
-    classes = ordered_classes(classes, s)
-    # A row count per cell tells an absent cell (filled with 0) from a null sum.
-    wide = sums.groupBy("as_of_date", row_key).pivot("cob", classes).agg(
-        F.first("v").alias("v"), F.count(F.lit(1)).alias("n")
+    rows = sums.groupBy("as_of_date", row_key).agg(
+        F.collect_list(F.struct("cob", "v")).alias("cells"), strict_sum("v").cast("double").alias("total")
     )
-    cell = {c: F.when(F.col(f"`{c}_n`").isNull(), F.lit(0)).otherwise(F.col(f"`{c}_v`")) for c in classes}
-    seen = (
-        sums.groupBy("as_of_date")
-        .pivot("cob", classes)
-        .agg(F.count(F.lit(1)))
-        .select("as_of_date", *[F.col(f"`{c}`").alias(f"seen_{i}") for i, c in enumerate(classes)])
+    classes = detail.select("as_of_date", "cob").distinct()
+    classes = classes.groupBy("as_of_date").agg(F.collect_list(F.struct("cob")).alias("classes"))
+    spread = rows.join(F.broadcast(classes), "as_of_date").withColumn("class", F.explode("classes"))
+    cell = F.get(F.filter("cells", lambda c: c["cob"].eqNullSafe(F.col("class.cob"))), F.lit(0))
+    return spread.withColumn("cell", cell).select(
+        "as_of_date",
+        row_key,
+        F.col("class.cob").alias("cob"),
+        F.when(F.col("cell").isNull(), F.lit(0.0)).otherwise(F.col("cell.v").cast("double")).alias(value_name),
+        "total",
     )
-    total = sum(cell.values(), F.lit(0))
-    cells = ", ".join(f"'{c}', cell_{i}, seen_{i}" for i, c in enumerate(classes))
-    return (
-        wide.select(
-            "as_of_date",
-            row_key,
-            total.alias("total"),
-            *[cell[c].alias(f"cell_{i}") for i, c in enumerate(classes)],
-        )
-        .join(seen, "as_of_date", "left")
-        .select(
-            "as_of_date",
-            row_key,
-            "total",
-            F.expr(f"stack({len(classes)}, {cells}) as (cob, v, seen)"),
-        )
-        .where(F.col("seen").isNotNull())
-        .select(
-            "as_of_date",
-            row_key,
-            "cob",
-            F.col("v").cast("double").alias(value_name),
-            F.col("total").cast("double").alias("total"),
-        )
+
+
+def wide_crosstab(detail: DataFrame, row_key: str, value: Column, classes: list[str]) -> DataFrame:
+    """The crosstab as a sheet: per snapshot and row key the total, then one
+    column for each of `classes`, 0 where the row has no business in it."""
+
+    def cell(name: str) -> Column:
+        inside = F.when(F.col("cob") == F.lit(name), value)
+        known = count_where(F.col("cob") == F.lit(name)) == F.count(inside)
+        return F.when(known, zero_sum(inside)).cast("double").alias(name)
+
+    return detail.groupBy("as_of_date", row_key).agg(
+        strict_sum(value).cast("double").alias("total"), *[cell(c) for c in classes]
     )
 
 
-def production_by_branch(detail: DataFrame, s: Settings = DEFAULT, classes: list[str] | None = None) -> DataFrame:
-    return crosstab(detail, "branch", gwp_expr(), "gwp", s, classes)
+def production_by_branch(detail: DataFrame) -> DataFrame:
+    return crosstab(detail, "branch", gwp_expr(), "gwp")
 
 
-def production_by_intermediary(
-    detail: DataFrame, s: Settings = DEFAULT, classes: list[str] | None = None
-) -> DataFrame:
-    return crosstab(detail, "account_name_proxy", gwp_expr(), "gwp", s, classes)
+def production_by_intermediary(detail: DataFrame) -> DataFrame:
+    return crosstab(detail, "account_name_proxy", gwp_expr(), "gwp")
 
 
-def result_by_intermediary(detail: DataFrame, s: Settings = DEFAULT, classes: list[str] | None = None) -> DataFrame:
-    return crosstab(detail, "account_name_proxy", F.col("uw_result"), "uw_result", s, classes)
+def result_by_intermediary(detail: DataFrame) -> DataFrame:
+    return crosstab(detail, "account_name_proxy", F.col("uw_result"), "uw_result")
 
 
 def claim_trend(history: DataFrame, row_key: str) -> DataFrame:

@@ -106,6 +106,20 @@ def attach_recovery(facts: DataFrame, recovery: DataFrame) -> DataFrame:
     return facts.join(r, cond, "left").drop("x_as_of_date", "x_policy_no")
 
 
+def attach_mean_recovery(facts: DataFrame, recovery: DataFrame) -> DataFrame:
+    """Attach one row per snapshot and policy: the number of its recoveries as
+    `recoveries` (1 where there is none) and their mean as `xol_amount`.
+
+    A row then stands for the rows that `attach_recovery` would make of it;
+    measures times `recoveries` have the same sums.
+    """
+    r = recovery.groupBy(*RECOVERY_KEYS).agg(
+        F.avg(F.coalesce("xol_amount", F.lit(0.0))).alias("xol_amount"), F.count(F.lit(1)).cast("int").alias("recoveries")
+    )
+    joined = facts.join(r, list(RECOVERY_KEYS), "left")
+    return joined.withColumn("recoveries", F.coalesce("recoveries", F.lit(1)))
+
+
 def xol_fanout(segments: DataFrame, recovery: DataFrame, terms: DataFrame) -> DataFrame:
     """Per snapshot and policy: segments, rows after the recovery join, and the
     recovery those rows carry in total. Computed from counts, not by joining."""

@@ -78,6 +78,7 @@ def facts(
     with_ratios: bool = True,
     with_recovery: bool = True,
     segs: DataFrame | None = None,
+    for_sums: bool = False,
 ) -> DataFrame:
     """Policy facts: enriched, earned segments with their underwriting result.
 
@@ -85,6 +86,8 @@ def facts(
     override ratios, and those about premium only the recoveries; their tables
     are then not read. `segs` are in-scope segments to start from, such as the
     table that `policy_segments_build` stores; else the ledger is rolled up.
+    `for_sums` keeps one row where several recoveries would repeat a segment,
+    with the sums of those rows.
 
     The roll-up feeds both the facts and the recoveries, so it is stored once.
     """
@@ -92,7 +95,7 @@ def facts(
     fixes = read_date_fixes(spark, tables_dir) if not s.correct_dates_first else None
     r = ratios(spark, tables_dir, s) if with_ratios else None
     back = recovery(segs, xol_terms(spark, tables_dir)) if with_recovery else None
-    return build_facts(segs, r, fixes, back, s, with_exposure=with_exposure)
+    return build_facts(segs, r, fixes, back, s, with_exposure=with_exposure, for_sums=for_sums)
 
 
 def base_segments(spark: SparkSession, tables_dir: str, s: Settings, reused: bool) -> DataFrame:

@@ -12,13 +12,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uwledger.config import DEFAULT, Settings
 from uwledger.operators import reports
 from uwledger.plans import pipeline
-from uwledger.sources import export_bundle, export_csv, write_snapshots
+from uwledger.sources import export_bundle, export_csv, read_export, write_snapshots
 from uwledger.workspace import cut_lineage, run_folder, table_folder
 
 # ------------------------------------------------------------------ facts
@@ -66,7 +66,7 @@ def unearned_reserve_and_result(spark: SparkSession, tables_dir: str) -> DataFra
 
 def claim_control_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Claim totals per snapshot and the check gross - ceded - XOL = net."""
-    f = pipeline.facts(spark, tables_dir, with_exposure=False, with_ratios=False)
+    f = pipeline.facts(spark, tables_dir, with_exposure=False, with_ratios=False, for_sums=True)
     return reports.claim_control_totals(f)
 
 
@@ -74,7 +74,7 @@ def claim_control_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.portfolio_summary(pipeline.facts(spark, tables_dir, with_exposure=False))
+    return reports.portfolio_summary(pipeline.facts(spark, tables_dir, with_exposure=False, for_sums=True))
 
 
 def portfolio_summary_build(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ def portfolio_summary_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def uw_result_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Result for the KPI years: overall, non-fronting and partnership."""
-    return reports.result_kpis(pipeline.facts(spark, tables_dir, with_exposure=False))
+    return reports.result_kpis(pipeline.facts(spark, tables_dir, with_exposure=False, for_sums=True))
 
 
 # ------------------------------------------------------------------ statements
@@ -96,7 +96,7 @@ def uw_result_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def uw_statement_by_class(spark: SparkSession, tables_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """Signed 13-line statement per snapshot, year and class."""
-    f = pipeline.facts(spark, tables_dir, s, with_exposure=False)
+    f = pipeline.facts(spark, tables_dir, s, with_exposure=False, for_sums=True)
     return reports.uw_statement(f, s.statement_years)
 
 
@@ -106,9 +106,10 @@ def uw_statement_matrix(spark: SparkSession, tables_dir: str, s: Settings = DEFA
 
 
 def _manifest(spark: SparkSession, sheets: Mapping[str, DataFrame], paths: Mapping[str, str]) -> DataFrame:
-    """Rows written per sheet and snapshot, with the sheet's folder."""
+    """Rows per sheet and snapshot, counted in the written files, with the sheet's folder."""
     parts = [
-        df.groupBy("as_of_date")
+        read_export(spark, paths[name], df.columns)
+        .groupBy("as_of_date")
         .agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit(name).alias("sheet"), "as_of_date", "rows", F.lit(paths[name]).alias("path"))
         for name, df in sheets.items()
@@ -117,13 +118,15 @@ def _manifest(spark: SparkSession, sheets: Mapping[str, DataFrame], paths: Mappi
 
 
 def statement_sheets(facts: DataFrame, s: Settings = DEFAULT) -> dict[str, DataFrame]:
-    """For each statement year: the year's detail and its statement matrix."""
+    """For each statement year the year's detail and its statement matrix, then
+    the total result of every year."""
     statement = reports.uw_statement(facts, s.statement_years)
     matrix = reports.statement_matrix(statement, s)
     sheets: dict[str, DataFrame] = {}
     for y in s.statement_years:
         sheets[f"detail_{y}"] = reports.detail_order(facts.where(F.col("uw_year") == F.lit(y)))
         sheets[f"statement_{y}"] = matrix.where(F.col("uw_year") == F.lit(y)).orderBy("as_of_date", "line_no")
+    sheets["total_results"] = reports.statement_results(statement).orderBy("as_of_date", "uw_year")
     return sheets
 
 
@@ -144,12 +147,12 @@ def channel_detail(spark: SparkSession, tables_dir: str, s: Settings = DEFAULT)
 
 
 def _agent_detail(spark: SparkSession, tables_dir: str, s: Settings, with_ratios: bool) -> DataFrame:
-    f = pipeline.facts(spark, tables_dir, s, with_exposure=False, with_ratios=with_ratios)
+    f = pipeline.facts(spark, tables_dir, s, with_exposure=False, with_ratios=with_ratios, for_sums=True)
     return reports.channel_rows(f, s.report_year, s.report_year, s)
 
 
 def _agent_history(spark: SparkSession, tables_dir: str, s: Settings) -> DataFrame:
-    f = pipeline.facts(spark, tables_dir, s, with_exposure=False, with_ratios=False)
+    f = pipeline.facts(spark, tables_dir, s, with_exposure=False, with_ratios=False, for_sums=True)
     return reports.channel_rows(f, s.trend_first_year, None, s)
 
 
@@ -160,17 +163,17 @@ def production_by_class(spark: SparkSession, tables_dir: str, s: Settings = DEFA
 
 def production_by_branch(spark: SparkSession, tables_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """Agent-channel GWP by branch and class, with the branch total."""
-    return reports.production_by_branch(_agent_detail(spark, tables_dir, s, False), s)
+    return reports.production_by_branch(_agent_detail(spark, tables_dir, s, False))
 
 
 def production_by_intermediary(spark: SparkSession, tables_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """Agent-channel GWP by reporting intermediary and class, with its total."""
-    return reports.production_by_intermediary(_agent_detail(spark, tables_dir, s, False), s)
+    return reports.production_by_intermediary(_agent_detail(spark, tables_dir, s, False))
 
 
 def result_by_intermediary(spark: SparkSession, tables_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """Agent-channel underwriting result by reporting intermediary and class."""
-    return reports.result_by_intermediary(_agent_detail(spark, tables_dir, s, True), s)
+    return reports.result_by_intermediary(_agent_detail(spark, tables_dir, s, True))
 
 
 def claim_trend_by_intermediary(spark: SparkSession, tables_dir: str, s: Settings = DEFAULT) -> DataFrame:
@@ -186,24 +189,23 @@ def claim_trend_by_branch(spark: SparkSession, tables_dir: str, s: Settings = DE
 def agent_sheets(facts: DataFrame, s: Settings = DEFAULT) -> dict[str, DataFrame]:
     """The seven sheets of the agent-channel pack, in order.
 
-    `facts` is a stored table, so the report year's classes are read from it
-    once and shared by the three crosstabs.
+    `facts` is a stored table, so the report year's classes, which name the
+    columns of the crosstabs, are read from it first.
     """
     detail = reports.channel_rows(facts, s.report_year, s.report_year, s)
     history = reports.channel_rows(facts, s.trend_first_year, None, s)
-    classes = [r[0] for r in detail.select("cob").distinct().collect()]
+    present = [r[0] for r in detail.select("cob").distinct().collect()]
+    classes = [c for c in reports.ordered_classes(present, s) if c in present]
+
+    def sheet(row_key: str, value: Column) -> DataFrame:
+        return reports.largest_first(reports.wide_crosstab(detail, row_key, value, classes), "total", row_key)
+
     return {
         "data": reports.detail_order(reports.channel_detail(facts, s)),
         "by_cob": reports.largest_first(reports.production_by_class(detail), "gwp", "cob"),
-        "by_branch": reports.largest_first(
-            reports.production_by_branch(detail, s, classes), "total", "branch", "cob"
-        ),
-        "by_production": reports.largest_first(
-            reports.production_by_intermediary(detail, s, classes), "total", "account_name_proxy", "cob"
-        ),
-        "by_uw_result": reports.largest_first(
-            reports.result_by_intermediary(detail, s, classes), "total", "account_name_proxy", "cob"
-        ),
+        "by_branch": sheet("branch", reports.gwp_expr()),
+        "by_production": sheet("account_name_proxy", reports.gwp_expr()),
+        "by_uw_result": sheet("account_name_proxy", F.col("uw_result")),
         "claim_trend_intermediary": reports.wide_trend(
             reports.claim_trend(history, "account_name_proxy"), "account_name_proxy", s.report_year
         ),

@@ -1,6 +1,6 @@
 """Input tables, spreadsheet exports and stored-table writers."""
 
-from uwledger.sources.sinks import export_bundle, export_csv, plain_text_columns, write_snapshots
+from uwledger.sources.sinks import export_bundle, export_csv, plain_text_columns, read_export, write_snapshots
 from uwledger.sources.tables import (
     read_date_fixes,
     read_ledger,
@@ -23,6 +23,7 @@ __all__ = [
     "read_date_fixes",
     "read_date_register_sheet",
     "read_ledger",
+    "read_export",
     "read_prior_study",
     "read_prior_study_sheet",
     "read_table",

@@ -8,9 +8,9 @@ run again.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,6 +72,13 @@ def export_csv(df: DataFrame, path: str, partition_by: tuple[str, ...] = (SNAPSH
     return path
 
 
+def read_export(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """An exported report table with the given columns, every value as text but the snapshot date."""
+    fields = [T.StructField(c, T.StringType()) for c in columns if c != SNAPSHOT]
+    schema = T.StructType([*fields, T.StructField(SNAPSHOT, T.DateType())])
+    return spark.read.schema(schema).option("header", True).option("multiLine", True).csv(path)
+
+
 def export_bundle(sheets: Mapping[str, DataFrame], root: str) -> dict[str, str]:
     """Export named tables together, one folder per sheet under `root`."""
     return {name: export_csv(df, f"{root.rstrip('/')}/{name}") for name, df in sheets.items()}
