@@ -15,6 +15,7 @@ from .shared import arrow_batches, read_documents, schema_with
 FEATURES = 1 << 13  # n-grams are hashed to so many columns
 ORDERS = 3  # one to three characters
 SAMPLE_PER_LANGUAGE = 600  # texts that the classifier is fitted on
+SAMPLE_PARTS = 64
 UNKNOWN = "und"
 ALPHA, BETA, L1, L2 = 0.5, 1.0, 0.02, 0.01  # learning rate, its smoothing, elastic net
 PASSES = 5
@@ -96,9 +97,12 @@ def fit_languages(
         return None
     idf = np.log((1 + n_texts) / (1 + np.array(found))).astype(np.float32) + 1
 
-    rank = F.row_number().over(Window.partitionBy("_lang").orderBy(F.xxhash64("_id"), "_id"))
-    chosen = labelled.select(F.col(id_col).alias("_id"), F.col(lang_col).alias("_lang")).withColumn("_rank", rank)
-    chosen = chosen.where(F.col("_rank") <= sample_per_language)
+    # Ranked in parts first, so that one language's ids never meet in one task.
+    chosen = labelled.select(F.col(id_col).alias("_id"), F.col(lang_col).alias("_lang"))
+    chosen = chosen.withColumn("_part", F.pmod(F.xxhash64("_id"), F.lit(SAMPLE_PARTS)))
+    for keys in (["_lang", "_part"], ["_lang"]):
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.xxhash64("_id"), "_id"))
+        chosen = chosen.withColumn("_rank", rank).where(F.col("_rank") <= sample_per_language)
     sample = labelled.join(chosen.select(F.col("_id").alias(id_col), "_rank").distinct(), id_col).select("_rank", lang_col, text_col)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
