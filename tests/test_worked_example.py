@@ -14,10 +14,11 @@ import pytest
 
 from uwledger import schemas
 from uwledger.config import DEFAULT as DEFAULT_SETTINGS
+from uwledger.operators.corrections import differing_fixes
 from uwledger.operators.earning import build_facts
-from uwledger.operators.exposure import add_exposure
+from uwledger.operators.exposure import add_exposure, premium_by_period
 from uwledger.operators.override import override_ratios, type_prior_study
-from uwledger.operators.reports import uw_statement
+from uwledger.operators.reports import result_comparison, uw_statement
 from uwledger.operators.segments import build_segments
 from uwledger.operators.xol import xol_claims, xol_recovery
 
@@ -240,3 +241,40 @@ def test_conflicting_listings_rejected(spark, inputs):
     assert (rejected.policy_no == "G6").sum() == 1 and (rejected.policy_no == "G1").sum() == 1
     assert rejected[rejected.policy_no == "G6"].iloc[0].eff_date == D(2025, 4, 1)
     assert rejected[rejected.policy_no == "G1"].iloc[0].eff_date == D(2025, 1, 1)
+
+
+def test_premium_by_period(spark, inputs):
+    ledger, study, fixes, terms = inputs
+    segs = build_segments(ledger)
+    facts = build_facts(segs, override_ratios(type_prior_study(study)), fixes, None)
+    got = {(r.cob, r.period): r for r in premium_by_period(facts).collect()}
+    # MS is G2 alone: a credit line, so its premium and commission fall on 1 January.
+    assert got["MS", "2025_1"].premium == pytest.approx(1000)
+    assert got["MS", "2025_1"].commission == pytest.approx(100)
+    assert got["MS", "2025_1"].reinsurance == pytest.approx(500 * 73 / 365)
+    assert got["MS", "2025_2"].premium == 0
+    assert got["MS", "2025_2"].reinsurance == pytest.approx(500 * 292 / 365)
+    # LB is G3's yearly cover: a fifth of it lies before the snapshot date.
+    assert got["LB", "2025_1"].premium == pytest.approx(2000)
+    assert got["LB", "2025_2"].premium == pytest.approx(8000)
+
+
+def test_result_comparison(spark, inputs):
+    ledger, study, _, terms = inputs
+    # Invented register: G6 twice with differing dates, so it keeps its own.
+    fixes = spark.createDataFrame(
+        [("G6", dt.datetime(2025, 1, 2), None), ("G6", dt.datetime(2025, 1, 3), None)], schemas.POLICY_DATE_FIXES
+    )
+    once = DEFAULT_SETTINGS.__class__(date_fix_listings="reject", allocate_xol=True)
+    segs = build_segments(ledger)
+    rec = xol_recovery(xol_claims(segs, terms), terms)
+    ratios = override_ratios(type_prior_study(study))
+    both = result_comparison(build_facts(segs, ratios, fixes, rec), build_facts(segs, ratios, fixes, rec, once))
+    got = {(r.uw_year, r.cob): r for r in both.collect()}
+    assert sum(r.segments for r in got.values()) == segs.count()
+    # G7 has a recovery of 650 on two segments: both carried it whole, now they share it.
+    assert got[2022, "FR"].difference + got[2022, "MV"].difference == pytest.approx(-650)
+    assert [(r.policy_no, r.fix_eff_date) for r in differing_fixes(fixes).orderBy("fix_eff_date").collect()] == [
+        ("G6", D(2025, 1, 2)),
+        ("G6", D(2025, 1, 3)),
+    ]

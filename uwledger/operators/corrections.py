@@ -76,6 +76,14 @@ def earned_periods(df: DataFrame) -> DataFrame:
     ).withColumn("unearned_period", F.col("policy_period") - F.col("earned_period"))
 
 
+def differing_fixes(fixes: DataFrame) -> DataFrame:
+    """Policies listed with differing dates, each with the versions of its cover."""
+    versions = typed_fixes(fixes).groupBy("policy_no").agg(
+        F.sort_array(F.collect_set(F.struct("fix_eff_date", "fix_exp_date"))).alias("versions")
+    )
+    return versions.where(F.size("versions") > 1).select("policy_no", F.inline("versions"))
+
+
 def fix_conflicts(fixes: DataFrame, ledger: DataFrame) -> DataFrame:
     """Policies listed more than once in the register.
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from uwledger.config import DEFAULT, Settings
-from uwledger.functions import count_where, overlap_days, year_end, year_start
+from uwledger.functions import count_where, overlap_days, year_end, year_start, zero_sum
 
 VALUATION_PART_1 = "days_valuation_1"
 VALUATION_PART_2 = "days_valuation_2"
@@ -91,3 +91,44 @@ def exposure_by_class(segments: DataFrame, s: Settings = DEFAULT) -> DataFrame:
         .where(F.col("days").isNotNull())
         .select("as_of_date", "cob", "period", "days", F.col("segments").cast("bigint"))
     )
+
+
+def premium_by_period(facts: DataFrame, s: Settings = DEFAULT) -> DataFrame:
+    """Written premium, commission (with override) and reinsurance (less its
+    commission) of policy facts, spread over the calendar periods of cover.
+
+    Every day of the (corrected) cover carries the same share, but for credit
+    lines, whose premium and commission fall on the first day. Periods are the
+    horizon years, the valuation year in two parts, and what lies before and after
+    the horizon. Facts without a period of cover are 'undated'.
+    """
+    eff, exp, val = F.col("eff_date"), F.col("exp_date"), F.col("as_of_date")
+
+    def period(name: str, first: Column, last: Column) -> Column:
+        return F.struct(F.lit(name).alias("period"), first.alias("first"), last.alias("last"))
+
+    periods = [
+        period(f"before_{s.exposure_first_year}", F.least(eff, year_start(s.exposure_first_year)), year_end(s.exposure_first_year - 1)),
+        period(f"after_{s.exposure_last_year}", year_start(s.exposure_last_year + 1), F.greatest(exp, year_end(s.exposure_last_year))),
+    ]
+    for y in exposure_years(s):
+        split = F.year(val) == F.lit(y)
+        periods.append(F.when(~split, period(str(y), year_start(y), year_end(y))))
+        periods.append(F.when(split, period(f"{y}_1", year_start(y), val)))
+        periods.append(F.when(split, period(f"{y}_2", F.date_add(val, 1), year_end(y))))
+
+    dated = F.coalesce(F.col("policy_period") >= 1, F.lit(False))
+    covered = F.filter(F.array(*periods), lambda p: overlap_days(eff, exp, p["first"], p["last"]) > 0)
+    undated = F.array(period("undated", eff, exp))
+    # A fact becomes one row for each period that it covers, rarely more than three.
+    rows = facts.withColumn("p", F.explode(F.when(dated, covered).otherwise(undated)))
+
+    first, last = F.col("p.first"), F.col("p.last")
+    by_day = F.when(dated, overlap_days(eff, exp, first, last) / F.col("policy_period")).otherwise(F.lit(1.0))
+    at_once = F.when(~dated | eff.between(first, last), F.lit(1.0)).otherwise(F.lit(0.0))
+    share = F.when(F.col("is_credit"), at_once).otherwise(by_day)
+    return rows.groupBy("as_of_date", "cob", F.col("p.period").alias("period")).agg(
+        zero_sum((F.col("premium") - F.col("discount")).cast("double") * share).alias("premium"),
+        zero_sum((F.col("commission").cast("double") + F.col("override_amount")) * share).alias("commission"),
+        zero_sum((F.col("ri_premium").cast("double") - F.col("ri_comm")) * by_day).alias("reinsurance"),
+    )

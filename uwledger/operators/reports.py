@@ -378,3 +378,21 @@ def unearned_reserve_by_expiry(facts: DataFrame) -> DataFrame:
         zero_sum("upr").alias("upr"),
         zero_sum(F.col("unearned_period").cast("bigint")).alias("unearned_days"),
     )
+
+
+# ---------------------------------------------------------------- restatement
+
+
+def result_comparison(reported: DataFrame, restated: DataFrame) -> DataFrame:
+    """Underwriting result of two sets of facts side by side, per snapshot,
+    underwriting year and class. `restated` has every segment once."""
+    nothing = F.lit(0.0)
+    keys = ("as_of_date", "uw_year", "cob")
+    old = reported.select(*keys, F.col("uw_result").alias("reported"), nothing.alias("restated"), F.lit(0).alias("segment"))
+    new = restated.select(*keys, nothing.alias("reported"), F.col("uw_result").alias("restated"), F.lit(1).alias("segment"))
+    sums = old.unionByName(new).groupBy(*keys).agg(
+        F.sum("segment").alias("segments"),
+        F.sum("reported").alias("reported_result"),
+        F.sum("restated").alias("restated_result"),
+    )
+    return sums.withColumn("difference", F.col("restated_result") - F.col("reported_result"))

@@ -163,8 +163,8 @@ def equipment_class(cob: Column, lob: Column, s: Settings = DEFAULT) -> Column:
     )
 
 
-def classify_lines(ledger: DataFrame, s: Settings = DEFAULT) -> DataFrame:
-    """Add the segment keys and the per-line amounts to ledger lines."""
+def classify_lines(ledger: DataFrame, s: Settings = DEFAULT, *others: str) -> DataFrame:
+    """Segment keys and per-line amounts of ledger lines, and any `others` of their columns."""
     mn = F.col("marketing_name")
     return ledger.select(
         "row_seq",
@@ -193,6 +193,7 @@ def classify_lines(ledger: DataFrame, s: Settings = DEFAULT) -> DataFrame:
         ri_comm_expr().alias("ri_comm"),
         gross_claim_expr().alias("gross_claim"),
         ri_claim_expr().alias("ri_claim"),
+        *others,
     )
 
 

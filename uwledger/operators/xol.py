@@ -75,7 +75,7 @@ def allocate_recovery(facts: DataFrame, recovery: DataFrame) -> DataFrame:
     only, joined back on the recovery key.
     """
     keys = ("as_of_date", "policy_no", "insured_name")
-    net = F.col("gross_claim").cast("double") - F.col("ri_claim").cast("double")
+    net = F.col("gross_claim") - F.col("ri_claim")
     r = recovery.select(*[F.col(k).alias(f"x_{k}") for k in keys], F.col("xol_amount").alias("x_recovery"))
 
     def on(left: DataFrame, right: DataFrame, prefix: str):
@@ -88,7 +88,7 @@ def allocate_recovery(facts: DataFrame, recovery: DataFrame) -> DataFrame:
         F.sum(net).alias("t_net"), F.count(F.lit(1)).alias("t_rows")
     ).select(*[F.col(k).alias(f"t_{k}") for k in keys], "t_net", "t_rows")
     joined = facts.join(r, on(facts, r, "x_"), "left").join(totals, on(facts, totals, "t_"), "left")
-    share = F.when(F.col("t_net") != 0, net / F.col("t_net")).otherwise(F.lit(1.0) / F.col("t_rows"))
+    share = F.when(F.col("t_net") != 0, net.cast("double") / F.col("t_net").cast("double")).otherwise(F.lit(1.0) / F.col("t_rows"))
     return joined.withColumn("xol_amount", F.col("x_recovery") * share).drop(
         *[f"x_{k}" for k in keys], "x_recovery", *[f"t_{k}" for k in keys], "t_net", "t_rows"
     )

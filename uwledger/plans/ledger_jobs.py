@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uwledger.operators import analytics, corrections, exposure, ledger_checks, override, xol
+from uwledger.operators import analytics, corrections, development, exposure, ledger_checks, override, xol
 from uwledger.operators.segments import SEGMENT_COLUMNS, build_segments, line_measures, rollup_segments, scope_counts
 from uwledger.plans import pipeline
 from uwledger.sources import read_date_fixes, read_prior_study, write_snapshots
@@ -157,6 +157,11 @@ def top_claim_policies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.top_claim_policies(pipeline.ledger(spark, tables_dir), 20)
 
 
+def claim_development(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims of each class and underwriting year by age, projected to their ultimate amount."""
+    return development.claim_triangle(development.claim_movements(pipeline.ledger(spark, tables_dir)))
+
+
 def approx_insured_count_by_branch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct insured parties per snapshot and branch."""
     return analytics.approx_insured_count(pipeline.ledger(spark, tables_dir))

@@ -10,15 +10,16 @@ recomputing the roll-up and joins per output.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uwledger.config import DEFAULT, Settings
-from uwledger.operators import reports
+from uwledger.operators import corrections, exposure, reports
 from uwledger.plans import pipeline
-from uwledger.sources import export_bundle, export_csv, read_export, write_snapshots
+from uwledger.sources import export_bundle, export_csv, read_date_fixes, read_export, write_snapshots
 from uwledger.workspace import cut_lineage, run_folder, table_folder
 
 # ------------------------------------------------------------------ facts
@@ -243,3 +244,24 @@ def loss_ratio_by_class(spark: SparkSession, tables_dir: str, s: Settings = DEFA
 def unearned_reserve_by_class(spark: SparkSession, tables_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """Unearned premium reserve per class and expiry year."""
     return reports.unearned_reserve_by_expiry(pipeline.facts(spark, tables_dir, s, with_exposure=False))
+
+
+def premium_by_calendar_year(spark: SparkSession, tables_dir: str, s: Settings = DEFAULT) -> DataFrame:
+    """Written premium, commission and reinsurance by the calendar period they are for."""
+    return exposure.premium_by_period(pipeline.facts(spark, tables_dir, s, with_exposure=False, for_sums=True), s)
+
+
+def uw_result_without_repeats(spark: SparkSession, tables_dir: str, s: Settings = DEFAULT) -> DataFrame:
+    """The underwriting result with every segment counted once and every recovery
+    shared out, beside the result as reported.
+
+    Policies that the register lists with differing dates keep their own dates; a
+    CSV sheet in the run's folder lists them, for the register to be put right.
+    """
+    once = replace(s, date_fix_listings="reject", allocate_xol=True)
+    differing = corrections.differing_fixes(read_date_fixes(spark, tables_dir))
+    export_csv(differing, run_folder(spark, "uw_result_without_repeats") + "/differing_date_fixes")
+    segs = pipeline.base_segments(spark, tables_dir, s, reused=True)
+    reported = pipeline.facts(spark, tables_dir, s, with_exposure=False, segs=segs, for_sums=True)
+    restated = pipeline.facts(spark, tables_dir, once, with_exposure=False, segs=segs)
+    return reports.result_comparison(reported, restated)
