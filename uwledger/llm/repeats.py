@@ -7,6 +7,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +35,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     whose key is in one document only are out after the first exchange, which
     moves hashes and places but no text. For each other key, `maximal_repeats`
     looks for what its different pieces share; equal pieces count once.
+
+    What a task can tell from its own documents is settled before each exchange
+    and travels by document, not by key. So of a passage that very many documents
+    have, each batch of documents sends two places, then one text, to its key.
     """
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     buckets = size // BUCKET_BYTES + 1
@@ -44,9 +49,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             found = [pieces(t, min_bytes) for t in texts_as_bytes(batch.column(1))]
             key, start, n = (np.concatenate(c) for c in zip(*found))
             doc = np.repeat(batch.column(0).to_numpy(), [len(f[0]) for f in found])
-            yield from packed(key, buckets, {"key": key, "doc": doc, "start": start, "n": n})
+            yield from sent({"key": key, "doc": doc, "start": start, "n": n}, in_third_document(key, doc), buckets)
 
-    places = docs.select("doc", text_col).mapInArrow(file_pieces, "bucket int, key binary, doc binary, start binary, n binary")
+    packed_places = "bucket int, key binary, doc binary, start binary, n binary, settled boolean"
+    places = docs.select("doc", text_col).mapInArrow(file_pieces, packed_places)
     shared = places.groupBy("bucket").applyInArrow(_in_several_documents, "doc long, found binary")
     shared = shared.groupBy("doc").agg(F.collect_list("found").alias("found"))
 
@@ -61,21 +67,19 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             ]
             place = np.concatenate(found)
             columns = {"key": place["key"].copy(), "doc": doc, "start": place["start"].copy(), "n": place["n"].copy()}
-            for part, chosen in zip(packed(columns["key"], buckets, columns, 1), by_bucket(columns["key"], buckets)):
-                text = b"".join([texts[i] for i in chosen[1].tolist()])
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array([text], pa.binary())], [*part.schema.names, "text"])
+            yield from sent(columns, after_first(texts, doc.tolist()), buckets, texts)
 
-    found = docs.select("doc", text_col).join(shared, "doc").mapInArrow(
-        cut_pieces, "bucket int, key binary, doc binary, start binary, n binary, text binary"
-    )
+    found = docs.select("doc", text_col).join(shared, "doc").mapInArrow(cut_pieces, packed_places + ", text binary")
 
     def repeated(group: pa.Table) -> pa.Table:
-        key, doc, start, n = columns_of(group)
+        _, copies, at, windows = columns_of(group.filter(group["settled"]))
+        key, doc, start, n = columns_of(group.filter(pc.invert(group["settled"])))
         ends = np.cumsum(n + np.int64(min_bytes - 1))
-        text = b"".join(group.column("text").to_pylist())
+        text = b"".join(t for t in group.column("text").to_pylist() if t)
         texts = [text[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
         doc, start, end = later_copies(key.tolist(), doc.tolist(), start.tolist(), texts, min_bytes)
-        return per_document(np.array(doc, np.int64), np.array([start, end], "<i4").T)
+        spans = np.concatenate([np.array([start, end], "<i4").T, np.array([at, at + windows + min_bytes - 1], "<i4").T])
+        return per_document(np.concatenate([np.array(doc, np.int64), copies]), spans)
 
     spans = found.groupBy("bucket").applyInArrow(repeated, "doc long, found binary")
     spans = stored(spans.groupBy("doc").agg(F.collect_list("found").alias("spans")), "spans")
@@ -123,6 +127,44 @@ def pieces(text: bytes, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return key[starts], starts.astype(np.int32), n.astype(np.int32)
 
 
+def in_third_document(key: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Whether two other documents come before a place's document with its key."""
+    order = np.argsort(key, kind="stable")
+    key, doc = key[order], doc[order]
+    new_key = np.concatenate([[True], key[1:] != key[:-1]])[: len(key)]
+    documents = np.cumsum(new_key | (np.diff(doc, prepend=doc[:1]) != 0))
+    first = np.maximum.accumulate(np.where(new_key, documents, 0))
+    third = np.zeros(len(key), bool)
+    third[order] = documents - first >= 2
+    return third
+
+
+def after_first(texts: list[bytes], docs: list[int]) -> np.ndarray:
+    """Whether a document with a smaller id has the same piece."""
+    first: dict[bytes, int] = {}
+    for text, doc in zip(texts, docs):
+        if first.setdefault(text, doc) > doc:
+            first[text] = doc
+    return np.array([first[text] < doc for text, doc in zip(texts, docs)], bool)
+
+
+def sent(columns: dict[str, np.ndarray], settled: np.ndarray, buckets: int, texts: list[bytes] | None = None) -> Iterator[pa.RecordBatch]:
+    """Packed places: open ones to the bucket of their key, with their texts if
+    there are any, and settled ones to a bucket of their document."""
+    for done in (False, True):
+        chosen = np.flatnonzero(settled == done)
+        part = {name: c[chosen] for name, c in columns.items()}
+        target = part["doc"].view(np.uint64) if done else part["key"]
+        # Rows with texts are large, so each is a batch of its own.
+        groups = by_bucket(target, buckets)
+        for batch in packed(target, buckets, part, 1 if texts is not None and not done else 1 << 10):
+            batch = batch.append_column("settled", pa.array([done] * batch.num_rows))
+            if texts is not None:
+                text = [None] * batch.num_rows if done else [b"".join([texts[i] for i in chosen[next(groups)[1]].tolist()])]
+                batch = batch.append_column("text", pa.array(text, pa.binary()))
+            yield batch
+
+
 def by_bucket(key: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
     """Positions of the keys of each bucket."""
     bucket = (key % np.uint64(buckets)).astype(np.int64)
@@ -151,7 +193,7 @@ def columns_of(group: pa.Table) -> Iterator[np.ndarray]:
     for name, kind in (("key", "<u8"), ("doc", "<i8"), ("start", "<i4"), ("n", "<i4")):
         width = np.dtype(kind).itemsize
         parts = [np.frombuffer(v, np.uint8).reshape(width, -1).T for v in group.column(name).to_pylist()]
-        yield np.ascontiguousarray(np.concatenate(parts)).view(kind).ravel()
+        yield np.ascontiguousarray(np.concatenate([np.zeros((0, width), np.uint8), *parts])).view(kind).ravel()
 
 
 def per_document(doc: np.ndarray, values: np.ndarray) -> pa.Table:
@@ -163,15 +205,18 @@ def per_document(doc: np.ndarray, values: np.ndarray) -> pa.Table:
 
 
 def _in_several_documents(group: pa.Table) -> pa.Table:
-    key, doc, start, n = columns_of(group)
-    order = np.argsort(key, kind="stable")
-    key, doc = key[order], doc[order]
-    edges = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-    several = np.minimum.reduceat(doc, edges) != np.maximum.reduceat(doc, edges)
-    chosen = np.repeat(several, np.diff(np.append(edges, len(key))))
-    places = np.zeros(int(chosen.sum()), PLACE)
-    places["key"], places["start"], places["n"] = key[chosen], start[order][chosen], n[order][chosen]
-    return per_document(doc[chosen], places)
+    key, doc, start, n = columns_of(group.filter(pc.invert(group["settled"])))
+    chosen = np.zeros(0, np.int64)
+    if len(key):
+        order = np.argsort(key, kind="stable")
+        edges = np.flatnonzero(np.diff(key[order], prepend=~key[order][:1]))
+        several = np.minimum.reduceat(doc[order], edges) != np.maximum.reduceat(doc[order], edges)
+        chosen = order[np.repeat(several, np.diff(np.append(edges, len(key))))]
+    settled = columns_of(group.filter(group["settled"]))
+    key, doc, start, n = (np.concatenate([c[chosen], more]) for c, more in zip((key, doc, start, n), settled))
+    places = np.zeros(len(key), PLACE)
+    places["key"], places["start"], places["n"] = key, start, n
+    return per_document(doc, places)
 
 
 def later_copies(
