@@ -8,10 +8,11 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .shared import arrow_batches, read_documents, schema_with, stored, texts_as_bytes
+from .shared import arrow_batches, read_documents, schema_with, texts_as_bytes
 
 MIN_BYTES = 50
 GRAM = 16
@@ -42,6 +43,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     buckets = size // BUCKET_BYTES + 1
+    key_bits = np.uint64((1 << min(64, size.bit_length() + 12)) - 1)  # enough that hardly any keys agree by chance
     docs = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("doc"), F.col(id_col), F.col(text_col))
 
     def file_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,6 +51,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             found = [pieces(t, min_bytes) for t in texts_as_bytes(batch.column(1))]
             key, start, n = (np.concatenate(c) for c in zip(*found))
             doc = np.repeat(batch.column(0).to_numpy(), [len(f[0]) for f in found])
+            key &= key_bits
             yield from sent({"key": key, "doc": doc, "start": start, "n": n}, in_third_document(key, doc), buckets)
 
     packed_places = "bucket int, key binary, doc binary, start binary, n binary, settled boolean"
@@ -69,20 +72,21 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             columns = {"key": place["key"].copy(), "doc": doc, "start": place["start"].copy(), "n": place["n"].copy()}
             yield from sent(columns, after_first(texts, doc.tolist()), buckets, texts)
 
-    found = docs.select("doc", text_col).join(shared, "doc").mapInArrow(cut_pieces, packed_places + ", text binary")
+    found = docs.join(shared, "doc").select("doc", text_col, "found", id_col).mapInArrow(cut_pieces, packed_places + ", text binary")
 
     def repeated(group: pa.Table) -> pa.Table:
         _, copies, at, windows = columns_of(group.filter(group["settled"]))
         key, doc, start, n = columns_of(group.filter(pc.invert(group["settled"])))
         ends = np.cumsum(n + np.int64(min_bytes - 1))
-        text = b"".join(t for t in group.column("text").to_pylist() if t)
+        unpack = zstandard.ZstdDecompressor().decompress
+        text = b"".join(unpack(t) for t in group.column("text").to_pylist() if t)
         texts = [text[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
         doc, start, end = later_copies(key.tolist(), doc.tolist(), start.tolist(), texts, min_bytes)
         spans = np.concatenate([np.array([start, end], "<i4").T, np.array([at, at + windows + min_bytes - 1], "<i4").T])
         return per_document(np.concatenate([np.array(doc, np.int64), copies]), spans)
 
     spans = found.groupBy("bucket").applyInArrow(repeated, "doc long, found binary")
-    spans = stored(spans.groupBy("doc").agg(F.collect_list("found").alias("spans")), "spans")
+    spans = spans.groupBy("doc").agg(F.collect_list("found").alias("spans"))
 
     schema = schema_with(docs, [id_col], "n_bytes long, n_removed long, n_spans long, left binary")
 
@@ -100,6 +104,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 rows.append((len(text), len(text) - len(left), runs, left))
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, zip(*rows))], schema.names)
 
+    # Both joins take the same columns of `docs`, so Spark moves the texts once for both.
     return docs.join(spans, "doc", "left").select(id_col, text_col, "spans").mapInArrow(cut, schema)
 
 
@@ -151,20 +156,32 @@ def after_first(texts: list[bytes], docs: list[int]) -> np.ndarray:
 def sent(columns: dict[str, np.ndarray], settled: np.ndarray, buckets: int, texts: list[bytes] | None = None) -> Iterator[pa.RecordBatch]:
     """Packed places: open ones to the bucket of their key, with their texts if
     there are any, and settled ones to a bucket of their document."""
+    pack = zstandard.ZstdCompressor().compress
     for done in (False, True):
         chosen = np.flatnonzero(settled == done)
         part = {name: c[chosen] for name, c in columns.items()}
+        if done and texts is not None:
+            part = in_one_piece(part)
         target = part["doc"].view(np.uint64) if done else part["key"]
         # Rows with texts are large, so each is a batch of its own.
         groups = by_bucket(target, buckets)
         for batch in packed(target, buckets, part, 1 if texts is not None and not done else 1 << 10):
             batch = batch.append_column("settled", pa.array([done] * batch.num_rows))
             if texts is not None:
-                text = [None] * batch.num_rows if done else [b"".join([texts[i] for i in chosen[next(groups)[1]].tolist()])]
+                text = [None] * batch.num_rows if done else [pack(b"".join([texts[i] for i in chosen[next(groups)[1]].tolist()]))]
                 batch = batch.append_column("text", pa.array(text, pa.binary()))
             yield batch
 
 
+def in_one_piece(places: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Places with neighbouring ones of a document joined; their keys no longer count."""
+    order = np.lexsort((places["start"], places["doc"]))
+    doc, start, n = (places[c][order] for c in ("doc", "start", "n"))
+    first = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + n[:-1])])[: len(doc)])
+    n = np.add.reduceat(n, first, dtype=np.int32) if len(n) else n
+    return {"key": np.zeros(len(first), np.uint64), "doc": doc[first], "start": start[first], "n": n}
+
+
 def by_bucket(key: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
     """Positions of the keys of each bucket."""
     bucket = (key % np.uint64(buckets)).astype(np.int64)
