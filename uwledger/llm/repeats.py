@@ -19,7 +19,9 @@ GRAM = 16
 MOST_WINDOWS = 64  # in one piece
 BUCKET_BYTES = 4 << 20  # of text for each bucket of pieces
 NO_ID = -(1 << 63)
-PLACE = np.dtype([("key", "<u8"), ("start", "<i4"), ("n", "<i4")])
+SPAN = np.dtype([("start", "<i4"), ("n", "<u2")])  # n windows that begin at start
+LONGEST_SPAN = 1 << 15  # spans end where one of so many windows would begin
+KINDS = {"key": "<u8", "doc": "<i8", "piece": "<i4", "start": "<i4", "n": "<i4"}
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -49,40 +51,43 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def file_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrow_batches(batches):
             found = [pieces(t, min_bytes) for t in texts_as_bytes(batch.column(1))]
-            key, start, n = (np.concatenate(c) for c in zip(*found))
+            key = np.concatenate([f[0] for f in found]) & key_bits
             doc = np.repeat(batch.column(0).to_numpy(), [len(f[0]) for f in found])
-            key &= key_bits
-            yield from sent({"key": key, "doc": doc, "start": start, "n": n}, in_third_document(key, doc), buckets)
+            piece = np.concatenate([np.arange(len(f[0]), dtype=np.int32) for f in found])
+            yield from sent({"key": key, "doc": doc, "piece": piece}, in_third_document(key, doc), buckets)
 
-    packed_places = "bucket int, key binary, doc binary, start binary, n binary, settled boolean"
-    places = docs.select("doc", text_col).mapInArrow(file_pieces, packed_places)
+    places = docs.select("doc", text_col).mapInArrow(file_pieces, "bucket int, key binary, doc binary, piece binary, settled boolean")
     shared = places.groupBy("bucket").applyInArrow(_in_several_documents, "doc long, found binary")
     shared = shared.groupBy("doc").agg(F.collect_list("found").alias("found"))
 
     def cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrow_batches(batches, 4 << 20):
-            found = [np.frombuffer(b"".join(f), PLACE) for f in batch.column(2).to_pylist()]
-            doc = np.repeat(batch.column(0).to_numpy(), list(map(len, found)))
-            texts = [
-                t[s : s + n + min_bytes - 1]
-                for t, f in zip(texts_as_bytes(batch.column(1)), found)
-                for s, n in zip(f["start"].tolist(), f["n"].tolist())
-            ]
-            place = np.concatenate(found)
-            columns = {"key": place["key"].copy(), "doc": doc, "start": place["start"].copy(), "n": place["n"].copy()}
+            texts, found = [], []
+            for text, shared in zip(texts_as_bytes(batch.column(1)), batch.column(2).to_pylist()):
+                chosen = np.frombuffer(b"".join(shared), "<i4")
+                key, start, n = (c[chosen] for c in pieces(text, min_bytes))
+                texts += [text[a : a + b + min_bytes - 1] for a, b in zip(start.tolist(), n.tolist())]
+                found.append((key & key_bits, start, n))
+            doc = np.repeat(batch.column(0).to_numpy(), [len(f[0]) for f in found])
+            key, start, n = map(np.concatenate, zip(*found))
+            columns = {"key": key, "doc": doc, "start": start, "n": n}
             yield from sent(columns, after_first(texts, doc.tolist()), buckets, texts)
 
-    found = docs.join(shared, "doc").select("doc", text_col, "found", id_col).mapInArrow(cut_pieces, packed_places + ", text binary")
+    found = docs.join(shared, "doc").select("doc", text_col, "found", id_col).mapInArrow(
+        cut_pieces, "bucket int, key binary, doc binary, start binary, n binary, settled boolean, text binary"
+    )
 
     def repeated(group: pa.Table) -> pa.Table:
-        _, copies, at, windows = columns_of(group.filter(group["settled"]))
-        key, doc, start, n = columns_of(group.filter(pc.invert(group["settled"])))
+        copies, at, windows = columns_of(group.filter(group["settled"]), "doc", "start", "n")
+        key, doc, start, n = columns_of(group.filter(pc.invert(group["settled"])), "key", "doc", "start", "n")
         ends = np.cumsum(n + np.int64(min_bytes - 1))
         unpack = zstandard.ZstdDecompressor().decompress
         text = b"".join(unpack(t) for t in group.column("text").to_pylist() if t)
         texts = [text[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
         doc, start, end = later_copies(key.tolist(), doc.tolist(), start.tolist(), texts, min_bytes)
-        spans = np.concatenate([np.array([start, end], "<i4").T, np.array([at, at + windows + min_bytes - 1], "<i4").T])
+        spans = np.zeros(len(doc) + len(copies), SPAN)
+        spans["start"] = np.concatenate([np.array(start, np.int32), at])
+        spans["n"] = np.concatenate([np.array(end, np.int32) - np.array(start, np.int32) - min_bytes + 1, windows])
         return per_document(np.concatenate([np.array(doc, np.int64), copies]), spans)
 
     spans = found.groupBy("bucket").applyInArrow(repeated, "doc long, found binary")
@@ -95,7 +100,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             rows = []
             for text, found in zip(texts_as_bytes(batch.column(1)), batch.column(2).to_pylist()):
                 left, at, runs = [], 0, 0
-                for start, end in sorted(np.frombuffer(b"".join(found or ()), "<i4").reshape(-1, 2).tolist()):
+                for start, n in sorted(np.frombuffer(b"".join(found or ()), SPAN).tolist()):
+                    end = start + n + min_bytes - 1
                     if start > at or not runs:
                         left.append(text[at:start])
                         runs += 1
@@ -177,7 +183,8 @@ def in_one_piece(places: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
     """Places with neighbouring ones of a document joined; their keys no longer count."""
     order = np.lexsort((places["start"], places["doc"]))
     doc, start, n = (places[c][order] for c in ("doc", "start", "n"))
-    first = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + n[:-1])])[: len(doc)])
+    apart = (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + n[:-1]) | (np.diff(start // LONGEST_SPAN) != 0)
+    first = np.flatnonzero(np.concatenate([[True], apart])[: len(doc)])
     n = np.add.reduceat(n, first, dtype=np.int32) if len(n) else n
     return {"key": np.zeros(len(first), np.uint64), "doc": doc[first], "start": start[first], "n": n}
 
@@ -205,9 +212,10 @@ def packed(key: np.ndarray, buckets: int, columns: dict[str, np.ndarray], rows:
         yield pa.RecordBatch.from_arrays(arrays, ["bucket", *columns])
 
 
-def columns_of(group: pa.Table) -> Iterator[np.ndarray]:
-    """The columns key, doc, start and n of packed rows."""
-    for name, kind in (("key", "<u8"), ("doc", "<i8"), ("start", "<i4"), ("n", "<i4")):
+def columns_of(group: pa.Table, *names: str) -> Iterator[np.ndarray]:
+    """The given columns of packed rows."""
+    for name in names:
+        kind = KINDS[name]
         width = np.dtype(kind).itemsize
         parts = [np.frombuffer(v, np.uint8).reshape(width, -1).T for v in group.column(name).to_pylist()]
         yield np.ascontiguousarray(np.concatenate([np.zeros((0, width), np.uint8), *parts])).view(kind).ravel()
@@ -222,18 +230,15 @@ def per_document(doc: np.ndarray, values: np.ndarray) -> pa.Table:
 
 
 def _in_several_documents(group: pa.Table) -> pa.Table:
-    key, doc, start, n = columns_of(group.filter(pc.invert(group["settled"])))
+    key, doc, piece = columns_of(group.filter(pc.invert(group["settled"])), "key", "doc", "piece")
     chosen = np.zeros(0, np.int64)
     if len(key):
         order = np.argsort(key, kind="stable")
         edges = np.flatnonzero(np.diff(key[order], prepend=~key[order][:1]))
         several = np.minimum.reduceat(doc[order], edges) != np.maximum.reduceat(doc[order], edges)
         chosen = order[np.repeat(several, np.diff(np.append(edges, len(key))))]
-    settled = columns_of(group.filter(group["settled"]))
-    key, doc, start, n = (np.concatenate([c[chosen], more]) for c, more in zip((key, doc, start, n), settled))
-    places = np.zeros(len(key), PLACE)
-    places["key"], places["start"], places["n"] = key, start, n
-    return per_document(doc, places)
+    settled = columns_of(group.filter(group["settled"]), "doc", "piece")
+    return per_document(*(np.concatenate([c[chosen], more]) for c, more in zip((doc, piece), settled)))
 
 
 def later_copies(
