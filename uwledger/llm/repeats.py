@@ -64,7 +64,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         for batch in arrow_batches(batches, 4 << 20):
             texts, found = [], []
             for text, shared in zip(texts_as_bytes(batch.column(1)), batch.column(2).to_pylist()):
-                chosen = np.frombuffer(b"".join(shared), "<i4")
+                chosen = from_bytes(shared, np.dtype(KINDS["piece"]))
                 key, start, n = (c[chosen] for c in pieces(text, min_bytes))
                 texts += [text[a : a + b + min_bytes - 1] for a, b in zip(start.tolist(), n.tolist())]
                 found.append((key & key_bits, start, n))
@@ -100,7 +100,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             rows = []
             for text, found in zip(texts_as_bytes(batch.column(1)), batch.column(2).to_pylist()):
                 left, at, runs = [], 0, 0
-                for start, n in sorted(np.frombuffer(b"".join(found or ()), SPAN).tolist()):
+                for start, n in sorted(from_bytes(found or (), SPAN).tolist()):
                     end = start + n + min_bytes - 1
                     if start > at or not runs:
                         left.append(text[at:start])
@@ -197,15 +197,24 @@ def by_bucket(key: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]
     return ((int(bucket[part[0]]), part) for part in np.split(order, edges) if len(part))
 
 
-def packed(key: np.ndarray, buckets: int, columns: dict[str, np.ndarray], rows: int = 1 << 10) -> Iterator[pa.RecordBatch]:
-    """One row per bucket, `rows` to a batch, with each column's values as bytes.
+def by_byte(values: np.ndarray) -> bytes:
+    """The first bytes of all values, then the second ones and so on, which compresses better."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def from_bytes(parts: Sequence[bytes], kind: np.dtype) -> np.ndarray:
+    """The values of several `by_byte` strings."""
+    rows = [np.frombuffer(v, np.uint8).reshape(kind.itemsize, -1).T for v in parts]
+    return np.ascontiguousarray(np.concatenate([np.zeros((0, kind.itemsize), np.uint8), *rows])).view(kind).ravel()
 
-    First bytes come together, then second ones, which compresses better."""
+
+def packed(key: np.ndarray, buckets: int, columns: dict[str, np.ndarray], rows: int = 1 << 10) -> Iterator[pa.RecordBatch]:
+    """One row per bucket, `rows` to a batch, with each column's values as bytes."""
     parts = list(by_bucket(key, buckets))
     for i in range(0, len(parts), rows):
         chosen = parts[i : i + rows]
         values = (
-            [np.ascontiguousarray(c[part].view(np.uint8).reshape(len(part), -1).T).tobytes() for _, part in chosen]
+            [by_byte(c[part]) for _, part in chosen]
             for c in columns.values()
         )
         arrays = [pa.array([b for b, _ in chosen], pa.int32()), *(pa.array(v, pa.binary()) for v in values)]
@@ -215,17 +224,14 @@ def packed(key: np.ndarray, buckets: int, columns: dict[str, np.ndarray], rows:
 def columns_of(group: pa.Table, *names: str) -> Iterator[np.ndarray]:
     """The given columns of packed rows."""
     for name in names:
-        kind = KINDS[name]
-        width = np.dtype(kind).itemsize
-        parts = [np.frombuffer(v, np.uint8).reshape(width, -1).T for v in group.column(name).to_pylist()]
-        yield np.ascontiguousarray(np.concatenate([np.zeros((0, width), np.uint8), *parts])).view(kind).ravel()
+        yield from_bytes(group.column(name).to_pylist(), np.dtype(KINDS[name]))
 
 
 def per_document(doc: np.ndarray, values: np.ndarray) -> pa.Table:
     """One row per document with its values as bytes."""
     order = np.argsort(doc, kind="stable")
     edges = np.flatnonzero(np.diff(doc[order], prepend=doc[order][:1] - 1)) if len(doc) else np.zeros(0, int)
-    found = [part.tobytes() for part in np.split(values[order], edges[1:])] if len(doc) else []
+    found = [by_byte(part) for part in np.split(values[order], edges[1:])] if len(doc) else []
     return pa.table([pa.array(doc[order][edges]), pa.array(found, pa.binary())], ["doc", "found"])
 
 
