@@ -113,7 +113,7 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int
     """Each document's id and its fingerprint as a signed 64-bit number (`point`)."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrow_batches(batches):
+        for batch in arrow_batches(batches, 4 << 20):
             points = np.array([fingerprint(t, shingle_words) for t in texts_as_bytes(batch.column(1))], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(points.view(np.int64))], [id_col, "point"])
 
@@ -131,8 +131,8 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     spans = zip(starts, ends[shingle_words - 1 :]) if len(words) > shingle_words else [(0, len(joined))]
     hashes = np.array([xxhash.xxh64_intdigest(joined[s:e], HASH_SEED) for s, e in spans], ">u8")
     counts = np.zeros(64, np.int64)
-    for i in range(0, len(hashes), 1 << 16):
-        part = hashes[i : i + (1 << 16)]
+    for i in range(0, len(hashes), 1 << 13):
+        part = hashes[i : i + (1 << 13)]
         counts += np.unpackbits(part.view(np.uint8)).reshape(-1, 64).sum(0, np.int64)
     return int.from_bytes(np.packbits(2 * counts > len(hashes)).tobytes(), "big")
 
