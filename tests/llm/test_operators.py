@@ -29,7 +29,7 @@ OPERATORS = {
     "languages": lambda d: language_id.identify_languages(d, language_id.fit_languages(d)),
     "lines": line_dedup.dedupe_lines,
     "near": simhash.near_duplicates,
-    "likelihood": lambda d: lm_scoring.score_texts(d, F.lit(True), sample_texts=5),
+    "likelihood": lambda d: lm_scoring.score_texts(d, F.lit(True)),
     "exact": exact_dedup.exact_duplicates,
     "mix": lambda d: source_mix.words_taken(*source_mix.mix_sources(d)),
     "repeats": repeats.remove_repeats,
@@ -164,6 +164,26 @@ def test_likelihood_counts(docs, rows):
         assert got[i][3] == pytest.approx(base) and got[i][4] < 0
 
 
+def test_likelihood_learns_from_every_taught_text(spark):
+    """Made-up texts: one of 4000 has a sequence of its own."""
+    draw = np.random.default_rng(4)
+    common = lambda: " ".join(f"w{k}" for k in draw.integers(0, 3000, 40))
+    texts = ["p q r s t u v x " * 400 if i == 7 else common() for i in range(4000)]
+    rows = [*enumerate(texts), (-1, "p q r s t u v x " * 10), (-2, "x s q u p t r v " * 10)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(2).persist()
+    got = by_id(lm_scoring.score_texts(df, F.col("doc_id") >= 0), "score", "base_score")
+    assert got[-1][1] == pytest.approx(got[-2][1])
+    assert got[-1][0] > got[-2][0] + 20
+
+
+def test_every_partition_moves_the_model(spark):
+    start = RecurrentModel.new([9, 7, 5], 4, 2)
+    numbers = {b"": 0, b"a": 1, b"b": 2}
+    fit = lambda *texts: lm_scoring.fit_in_parts(spark.createDataFrame([(t,) for t in texts], "text string").repartitionByRange(2, "text"), start, numbers)
+    one, both = fit("a a a a"), fit("a a a a", "b b b b")
+    assert not np.allclose(one.flat(), start.flat()) and not np.allclose(one.flat(), both.flat())
+
+
 def test_recurrent_gradients():
     model = RecurrentModel.new([9, 7, 5, 3, 2], 4, 3)
     model.p = {k: v.astype(float) for k, v in model.p.items()}

@@ -3,20 +3,27 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
+from functools import partial
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .recurrent import END, RecurrentModel
-from .shared import read_documents, schema_with, stored, texts_as_bytes
+from .recurrent import END, Moments, RecurrentModel
+from .shared import arrow_batches, read_documents, schema_with, stored, texts_as_bytes
 
-VOCABULARY = 2000  # words that the recurrent model tells apart
-CLASSES = 32
+VOCABULARY = 2000  # most frequent words that the recurrent model tells apart in any case
+SEEN = 20  # times that any further word must be taught to be told apart too
+MODEL_BYTES = 8 << 20  # of parameters; bounds the vocabulary
+CLASSES = 32  # at least
 HIDDEN = 24
-SAMPLE_TEXTS = 1500  # that the recurrent model is fitted on
+ROUNDS = 3  # passes over all taught texts
 CHUNK_BYTES = 24 << 20  # of text in one group
+FIT_BYTES = 32 << 20  # of text that one model is fitted on between averages
+SLICE = 1 << 14  # parameters in one row
 END_WORD = b""  # no word is empty
 
 
@@ -24,9 +31,7 @@ def words_of(text: bytes) -> list[bytes]:
     return [*text.lower().split(), END_WORD]
 
 
-def score_texts(
-    docs: DataFrame, taught: Column, id_col: str = "doc_id", text_col: str = "text", sample_texts: int = SAMPLE_TEXTS
-) -> DataFrame:
+def score_texts(docs: DataFrame, taught: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every whole text by a model learnt from the rows where `taught` holds.
 
     Returns one row per document: id, n_tokens (words and one end), n_known
@@ -37,28 +42,27 @@ def score_texts(
     Words are counted over all taught texts. Documents are dealt into groups of
     about CHUNK_BYTES by a hash; a group asks for the counts of its own distinct
     words only, so no task or broadcast holds the whole vocabulary. The recurrent
-    model is fitted on `sample_texts` taught texts, those with the smallest
-    hashes. It knows the VOCABULARY most frequent words; the others share one
-    class, within which their counts decide. If nothing is taught, every word is
-    unknown and both scores rest on that.
+    model is fitted on all taught texts. It knows the VOCABULARY most frequent
+    words and all that are taught SEEN times, as far as its parameters fit into
+    MODEL_BYTES; the others share one class, within which their counts decide. If
+    nothing is taught, every word is unknown and both scores rest on that.
     """
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     chunk = F.pmod(F.xxhash64(id_col, text_col), F.lit(size // CHUNK_BYTES + 1)).cast("int")
     docs = docs.select(id_col, text_col, F.coalesce(taught, F.lit(False)).alias("_taught"), chunk.alias("_chunk"))
     words = stored(docs.groupBy("_chunk").applyInArrow(_count_words, "_chunk int, word binary, n long"), "words")
     counts = stored(words.where("n > 0").groupBy("word").agg(F.sum("n").alias("count")), "counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    seen = F.count_if((F.col("count") >= SEEN) & (F.col("word") != END_WORD))
+    total, distinct, often = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*"), seen).first()
 
-    frequent = counts.where(F.col("word") != END_WORD).orderBy(F.desc("count"), "word").limit(VOCABULARY).collect()
+    size_of_word = 4 * (4 * HIDDEN + 1)
+    known_words = min(max(VOCABULARY, often), MODEL_BYTES // size_of_word)
+    frequent = counts.where(F.col("word") != END_WORD).orderBy(F.desc("count"), "word").limit(known_words).collect()
     ends = counts.where(F.col("word") == END_WORD).first()
     numbers = {END_WORD: END} | {bytes(r["word"]): i + 1 for i, r in enumerate(frequent)}
     top = [ends["count"] if ends else 0, *(r["count"] for r in frequent)]
-    model = RecurrentModel.new(top, HIDDEN, CLASSES)
-    order = F.xxhash64(text_col, id_col)
-    sample = docs.where("_taught").select(order.alias("_order"), F.encode(F.coalesce(text_col, F.lit("")), "UTF-8").alias("text"))
-    texts = [bytes(r["text"]) for r in sample.orderBy("_order").limit(sample_texts).collect()]
-    if texts:
-        model.fit([np.array([numbers.get(w, len(top)) for w in words_of(t)]) for t in texts])
+    model = RecurrentModel.new(top, HIDDEN, max(CLASSES, isqrt(len(top))))
+    model = fit_in_parts(docs.where("_taught").select(text_col).coalesce(size // FIT_BYTES + 1), model, numbers)
     rare = total - sum(top) + max(0, distinct - len(top)) + 1
 
     added = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
@@ -83,6 +87,53 @@ def score_texts(
     return docs.groupBy("_chunk").cogroup(asked.groupBy("_chunk")).applyInArrow(score, schema)
 
 
+def fit_in_parts(texts: DataFrame, model: RecurrentModel, numbers: dict[bytes, int]) -> RecurrentModel:
+    """Fit `model` on every row of `texts`, which has one column.
+
+    In each of ROUNDS rounds, each partition fits a model of its own on all its
+    texts, from the same start. The next start is the mean of these models,
+    weighted by their tokens. Parameters are added up slice by slice in tasks, so
+    the driver gets one model a round, however many partitions there are."""
+    schema = "slice int, tokens long, parameters binary"
+    for k in range(ROUNDS):
+        fit = partial(_fit_partition, model=model, numbers=numbers, rate=0.01 * (1 - 0.9 * k / (ROUNDS - 1)))
+        means = texts.mapInArrow(fit, schema).repartition("slice").mapInArrow(_average, schema).collect()
+        if means:
+            means.sort(key=lambda r: r["slice"])
+            model = model.with_flat(np.concatenate([np.frombuffer(r["parameters"], np.float32) for r in means]))
+    return model
+
+
+def _fit_partition(batches: Iterator[pa.RecordBatch], model: RecurrentModel, numbers: dict[bytes, int], rate: float) -> Iterator[pa.RecordBatch]:
+    model = model.with_flat(model.flat())
+    moments, rare, n = Moments(model.p), len(numbers), 0
+    for batch in arrow_batches(batches):
+        texts = [np.array([numbers.get(w, rare) for w in words_of(t)]) for t in texts_as_bytes(batch.column(0))]
+        if texts:
+            model.fit(texts, moments, rate)
+            n += sum(map(len, texts))
+    if n:
+        row = model.flat()
+        yield _slices({i: (n, row[start : start + SLICE]) for i, start in enumerate(range(0, len(row), SLICE))})
+
+
+def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The mean of each slice, weighted by tokens."""
+    sums: dict[int, tuple[int, np.ndarray]] = {}
+    for batch in batches:
+        for i, n, row in zip(*(c.to_pylist() for c in batch.columns)):
+            tokens, added = sums.get(i, (0, 0))
+            sums[i] = tokens + n, added + n * np.frombuffer(row, np.float32).astype(float)
+    if sums:
+        yield _slices({i: (n, row / n) for i, (n, row) in sums.items()})
+
+
+def _slices(rows: dict[int, tuple[int, np.ndarray]]) -> pa.RecordBatch:
+    tokens, parameters = zip(*rows.values())
+    columns = [pa.array(rows, pa.int32()), pa.array(tokens, pa.int64()), pa.array([x.astype(np.float32).tobytes() for x in parameters], pa.binary())]
+    return pa.record_batch(columns, ["slice", "tokens", "parameters"])
+
+
 def _count_words(group: pa.Table) -> pa.Table:
     """The distinct words of a group, and how often its taught texts have them."""
     counts: Counter[bytes] = Counter()

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from math import isqrt
 
 import numpy as np
 
 END = 0  # number of the end of a text, which also starts the next one
 WINDOW = 32  # steps between updates, and between output layers when scoring
+STREAMS = 256  # texts read side by side when fitting, at most
+SCORED = 1 << 15  # tokens that go through the output layer at once
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -20,6 +23,13 @@ def log_softmax(x: np.ndarray) -> np.ndarray:
     return x - np.log(np.exp(x).sum(-1, keepdims=True))
 
 
+class Moments:
+    """Running means of the gradients of parameters `p` and of their squares."""
+
+    def __init__(self, p: dict[str, np.ndarray]):
+        self.mean, self.square, self.done = {k: np.zeros_like(v) for k, v in p.items()}, {k: np.zeros_like(v) for k, v in p.items()}, 0
+
+
 @dataclass
 class RecurrentModel:
     """Predicts the class of the next token, then the token within its class.
@@ -48,6 +58,15 @@ class RecurrentModel:
         }
         return cls(bounds, hidden, p)
 
+    def flat(self) -> np.ndarray:
+        """All parameters in one row."""
+        return np.concatenate([v.ravel() for v in self.p.values()])
+
+    def with_flat(self, row: np.ndarray) -> RecurrentModel:
+        """A model like this one with the parameters that `flat` gave."""
+        parts = np.split(row.astype(np.float32), np.cumsum([v.size for v in self.p.values()])[:-1])
+        return RecurrentModel(self.bounds, self.hidden, {k: x.reshape(v.shape) for (k, v), x in zip(self.p.items(), parts)})
+
     def step(self, h: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, tuple]:
         """The state after reading one token each; an end clears the state before it."""
         k, x = self.hidden, self.p["table"][tokens]
@@ -85,29 +104,32 @@ class RecurrentModel:
                 gradients["h"][chosen] += d @ p["words"][low:high]
         return out
 
-    def fit(self, texts: Sequence[np.ndarray], passes: int = 3, streams: int = 64, rate: float = 0.01) -> None:
-        """Truncated backpropagation through time over parallel streams of texts.
+    def fit(self, texts: Sequence[np.ndarray], moments: Moments, rate: float = 0.01) -> None:
+        """One pass of truncated backpropagation through time over parallel streams of texts.
 
         Each text ends with END. The state is carried from window to window;
-        gradients stop at a window's start. Updates follow Adam."""
+        gradients stop at a window's start. Updates follow Adam, whose `moments`
+        go on from call to call; a word's row in the table moves only in windows
+        that have the word."""
         tokens = np.concatenate([[END], *texts])
-        length = (len(tokens) - 1) // streams
-        if not length:
-            streams, length = 1, len(tokens) - 1
-        places = np.arange(streams)[:, None] * length + np.arange(length)
+        streams = min(STREAMS, isqrt(len(tokens)) // 8 or 1)
+        length = -(-(len(tokens) - 1) // streams)
+        begin = np.linspace(0, len(tokens) - 1 - length, streams).astype(int)  # neighbours may overlap by a few tokens
+        places = begin[:, None] + np.arange(length)
         inputs, targets = tokens[places].T, tokens[places + 1].T
-        mean = {k: np.zeros_like(v) for k, v in self.p.items()}
-        square, done, total = {k: np.zeros_like(v) for k, v in self.p.items()}, 0, passes * -(-length // WINDOW)
-        for _ in range(passes):
-            h = np.zeros((streams, self.hidden), np.float32)
-            for start in range(0, length, WINDOW):
-                h, gradients = self.backward(h, inputs[start : start + WINDOW], targets[start : start + WINDOW])
-                done += 1
-                now = rate * (1 - 0.9 * done / total)
-                for k, g in gradients.items():
-                    mean[k] += 0.1 * (g - mean[k])
-                    square[k] += 0.01 * (g * g - square[k])
-                    self.p[k] -= now * (mean[k] / (1 - 0.9**done)) / (np.sqrt(square[k] / (1 - 0.99**done)) + 1e-6)
+        h = np.zeros((streams, self.hidden), np.float32)
+        for start in range(0, length, WINDOW):
+            window = inputs[start : start + WINDOW]
+            h, gradients = self.backward(h, window, targets[start : start + WINDOW])
+            moments.done += 1
+            now = rate / (1 - 0.9**moments.done)
+            for k, g in gradients.items():
+                at = np.unique(window) if k == "table" else slice(None)
+                g = g[at]
+                mean = 0.9 * moments.mean[k][at] + 0.1 * g
+                square = 0.99 * moments.square[k][at] + 0.01 * g * g
+                moments.mean[k][at], moments.square[k][at] = mean, square
+                self.p[k][at] -= now * mean / (np.sqrt(square / (1 - 0.99**moments.done)) + 1e-6)
 
     def backward(self, h: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, dict]:
         k, states, kept = self.hidden, [], []
@@ -130,8 +152,11 @@ class RecurrentModel:
             g["new"] += (reset * before).T @ d_new
             g["gates"] += before.T @ d_gates
             back = (back * update + d_mixed * reset + d_gates @ self.p["gates"].T) * (inputs[t] != END)[:, None]
-        np.add.at(g["table"], inputs.ravel(), inner.reshape(-1, 3 * k))
-        return h, {name: v / inputs.size for name, v in g.items()}
+        order = np.argsort(inputs, axis=None, kind="stable")
+        words, first = np.unique(inputs.ravel()[order], return_index=True)
+        g = {name: v if name == "table" else v / inputs.size for name, v in g.items()}
+        g["table"][words] = np.add.reduceat(inner.reshape(-1, 3 * k)[order], first) / inputs.size
+        return h, g
 
     def score(self, texts: Sequence[np.ndarray]) -> np.ndarray:
         """Natural logarithm of each whole text's probability; every text ends with END.
@@ -152,7 +177,9 @@ class RecurrentModel:
                 states.append(h)
                 targets.append(last)
                 rows.append(np.arange(n))
-            logs = self.log_probabilities(np.concatenate(states), np.concatenate(targets))
+            states, targets = np.concatenate(states), np.concatenate(targets)
+            parts = [slice(k, k + SCORED) for k in range(0, len(targets), SCORED)]
+            logs = np.concatenate([self.log_probabilities(states[at], targets[at]) for at in parts])
             scores += np.bincount(np.concatenate(rows), logs, len(texts))
         result = np.empty(len(texts))
         result[order] = scores
