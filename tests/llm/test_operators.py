@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 import os
 from collections import Counter, defaultdict
@@ -79,15 +80,27 @@ def test_lines(docs, rows):
         lines = (text or "").split("\n")
         wordy = [n for n, line in enumerate(lines) if line.strip(" \t\n\v\f\r")]
         gone = set()
-        for k in range(len(wordy) - 2):
-            run = tuple(lines[n] for n in wordy[k : k + 3])
-            gone |= set(wordy[k : k + 3]) if run in seen else set()
-            seen.add(run)
+        for k, size in itertools.product(range(len(wordy)), (1, 2, 3)):
+            run = tuple(lines[n] for n in wordy[k : k + size])
+            if len(run) == size and (size == 3 or len(" ".join(run).encode().split()) > 50):
+                gone |= set(wordy[k : k + size]) if run in seen else set()
+                seen.add(run)
         want[i] = len(gone), "\n".join(line for n, line in enumerate(lines) if n not in gone)
     assert by_id(line_dedup.dedupe_lines(docs), "n_removed", "text") == want
     assert any(n for n, _ in want.values())
 
 
+def test_long_passages_on_few_lines_go(spark):
+    """Made-up lines: 60 words on one line, 52 on two, and 50 on two."""
+    line = lambda word, n: " ".join(f"{word}{k}" for k in range(n))
+    one, two, short = line("a", 60), f"{line('b', 50)}\n{line('c', 2)}", f"{line('d', 30)}\n{line('e', 20)}"
+    texts = [f"{x}\n{y}" for y in ("first", "second") for x in (one, two, short)] + [one]
+    df = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    got = by_id(line_dedup.dedupe_lines(df), "text", "n_removed")
+    assert [got[i][0] for i in range(7)] == [*texts[:3], "second", "second", texts[5], ""]
+    assert [got[i][1] for i in range(7)] == [0, 0, 0, 1, 2, 0, 1]
+
+
 def test_repeats(docs, rows):
     first, want = {}, {}
     for i, text, *_ in rows:
