@@ -15,3 +15,14 @@ def test_stages_take_effect(spark, docs, odd_docs, no_docs):
             left = {r.doc_id for r in now.collect()}
             assert not left & {0, 36, 37, 41, 43} and len(left & {1, 32}) == 1 and len(left) >= 25
         assert corpus_pipeline.STAGES[-1][1](spark, now, "").count() == now.count()
+
+
+def test_verdicts_hold_for_single_rows(spark, rows):
+    """Made-up rows: one sent twice, and good and bad texts without an id."""
+    columns = "doc_id long, text string, source string"
+    text = [r[1] for r in rows]
+    sent = [(1, text[1], "a"), (1, text[1], "a"), (None, text[2], "a"), (None, text[43], "a"), (None, text[1], "a"), (3, text[2], "a")]
+    left = lambda stage: sorted((r.doc_id or 0, text.index(r.text)) for r in stage(spark, spark.createDataFrame(sent, columns), "").collect())
+    assert left(corpus_pipeline.good_documents) == [(0, 1), (0, 2), (1, 1), (1, 1), (3, 2)]
+    assert left(corpus_pipeline.distinct_documents) == [(0, 43), (1, 1), (3, 2)]
+    assert left(corpus_pipeline.unlike_documents) == [(0, 43), (1, 1), (3, 2)]

@@ -23,7 +23,7 @@ CELLS = 4096
 def mix_sources(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
     weights: Sequence[float] = WEIGHTS, volume: float = VOLUME, most_passes: int = MOST_PASSES,
-    block_words: int = BLOCK_WORDS,
+    block_words: int = BLOCK_WORDS, shuffle_col: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Plan a mix of all documents in which each source fills its target share.
 
@@ -34,7 +34,7 @@ def mix_sources(
     The k-th point of the golden-ratio sequence, looked up among the cumulated
     targets, names the source of the k-th slot, so every stretch of the mix
     holds the sources in nearly their target shares. A source's documents,
-    shuffled by a hash of id and text, form one stream that is cut into blocks
+    shuffled by a hash of `shuffle_col` (the id by default) and text, form one stream that is cut into blocks
     of `block_words`; its r-th slot takes its r-th block, and the last one ends
     at the target. A source that needs more words than it has starts over,
     `most_passes` times at most.
@@ -46,7 +46,7 @@ def mix_sources(
     size = F.coalesce(F.regexp_count(text_col, F.lit(WORD)).cast("long"), F.lit(0).cast("long"))
     sized = docs.select(
         F.col(id_col), F.col(source_col).alias("_source"), size.alias("size"),
-        F.xxhash64(F.col(id_col), F.col(text_col)).alias("_order"),
+        F.xxhash64(F.col(shuffle_col or id_col), F.col(text_col)).alias("_order"),
     )
     sized = stored(sized, "sizes")
     sources = source_targets(sized, weights, volume, most_passes)
