@@ -4,7 +4,7 @@
 2. Of documents with equal texts, one stays.
 3. Of documents with nearly equal texts, one stays.
 4. Sources are mixed to their target weights; a document may repeat.
-5. What is left is encoded for training.
+5. What is left is encoded for training, and decoded again for comparison.
 
 Each stage takes (spark, docs, tables_dir) and reads nothing but `docs`, which
 has the columns of the documents table; all but the last return those columns.
@@ -68,10 +68,11 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def training_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of each document: little-endian unsigned 32-bit integers in one binary value."""
+    """Token ids of each document, as little-endian unsigned 32-bit integers in one
+    binary value, and the text decoded from them."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.WORD_BPE)
     encoded = bpe.encode_texts(docs, path)
-    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
+    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", "decoded")
 
 
 STAGES = [
@@ -79,7 +80,7 @@ STAGES = [
     ("exact dedup", distinct_documents),
     ("SimHash near-dedup", unlike_documents),
     ("mixing sources to target weights", mixed_documents),
-    ("BPE encoding", training_tokens),
+    ("BPE encoding and decoding", training_tokens),
 ]
 
 

@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
+from uwledger.llm import bpe
 
 
 def test_stages_take_effect(spark, docs, odd_docs, no_docs):
@@ -26,3 +32,11 @@ def test_verdicts_hold_for_single_rows(spark, rows):
     assert left(corpus_pipeline.good_documents) == [(0, 1), (0, 2), (1, 1), (1, 1), (3, 2)]
     assert left(corpus_pipeline.distinct_documents) == [(0, 43), (1, 1), (3, 2)]
     assert left(corpus_pipeline.unlike_documents) == [(0, 43), (1, 1), (3, 2)]
+
+
+def test_tokens_come_with_their_text(spark):
+    docs = spark.createDataFrame([(1, "one two")], "doc_id long, text string")
+    row = corpus_pipeline.training_tokens(spark, docs, "").first()
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], bpe.WORD_BPE))
+    ids = np.frombuffer(row.ids, "<u4").tolist()
+    assert len(ids) == row.n_tokens > 0 and row.decoded == tokenizer.decode(ids, skip_special_tokens=False)
