@@ -229,3 +229,14 @@ def test_document_lengths_across_blocks(spark, tmp_path):
     for r in document_lengths(spark, str(tmp_path), end_id=0, block_tokens=3).orderBy("file", "doc_no").collect():
         found[r.file[-1]].append((r.doc_no, r.first_token, r.n_tokens))
     assert found == {"a": [(0, 0, 2), (1, 3, 0), (2, 4, 5), (3, 10, 1)], "b": [(0, 0, 0)], "d": [(0, 0, 7)]}
+
+
+def test_document_lengths_in_a_file_of_over_2_gb(spark, tmp_path):
+    """The file is made up of zeros, which take no disk, and one end."""
+    tokens, end = (1 << 30) + 5000, (1 << 30) + 7
+    with open(tmp_path / "large file", "wb") as f:
+        f.seek(2 * end)
+        f.write(b"\1\0")
+        f.truncate(2 * tokens)
+    found = document_lengths(spark, str(tmp_path), end_id=1).orderBy("doc_no").collect()
+    assert [tuple(r)[1:] for r in found] == [(0, 0, end), (1, end + 1, tokens - end - 1)]

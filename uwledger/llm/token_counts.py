@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCK_TOKENS = 1 << 20
+MOUNTED = "file:"
+TASK_BYTES = 16 << 20  # of the files that one task reads
 
 
 def document_lengths(
@@ -25,21 +27,31 @@ def document_lengths(
 
     Each file is cut into blocks that tasks search on their own. A running
     maximum and a running count over the blocks (one row each) then tell where a
-    block's first document began and what its number is. Spark reads a file as
-    one value, so files must be below 2 GB; write large collections as many files.
+    block's first document began and what its number is.
+
+    In a mounted file system, tasks read their blocks only, and files may have any
+    size. From other stores, Spark reads a file as one value, so files must be
+    below 2 GB there.
     """
     size = block_tokens * token_bytes
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    files = files.where("length > 0").select(F.col("path").alias("file"), "length", "content")
-    starts = F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(size).cast("long"))
-    blocks = files.select("file", "length", "content", F.explode(starts).alias("start"))
-    blocks = blocks.select("file", "length", "start", F.substring("content", (F.col("start") + 1).cast("int"), F.lit(size)).alias("block"))
+    files = files.where("length > 0").withColumnRenamed("path", "file")
+    total, mounted = files.agg(F.coalesce(F.sum("length"), F.lit(0)), F.min(F.col("file").startswith(MOUNTED))).first()
+    starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(size).cast("long"))).alias("start")
+    if mounted:
+        blocks = files.select("file", "length", starts).repartition(total // TASK_BYTES + 1, "file", "start")
+        blocks = blocks.withColumn("block", F.lit(None).cast("binary"))
+    else:
+        blocks = files.select("file", "length", "content", starts)
+        block = F.substring("content", (F.col("start") + 1).cast("int"), F.lit(size))
+        blocks = blocks.select("file", "length", "start", block.alias("block"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for start, block in zip(batch.column(2).to_pylist(), batch.column(3)):
-                ids = np.frombuffer(block.as_buffer(), f"<u{token_bytes}")
+            for file, start, block in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), batch.column(3)):
+                data = block.as_buffer() if block.is_valid else read_range(file, start, size)
+                ids = np.frombuffer(data, f"<u{token_bytes}")
                 found.append(np.flatnonzero(ids == end_id) + start // token_bytes)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), batch.column(2), pa.array(found, pa.list_(pa.int64()))],
@@ -57,3 +69,10 @@ def document_lengths(
     rows = found.select("file", "first", "docs", "ends", F.posexplode("ends").alias("i", "end"))
     first = F.when(F.col("i") == 0, F.col("first")).otherwise(F.get("ends", F.col("i") - 1) + 1)
     return rows.select("file", (F.col("docs") + F.col("i")).alias("doc_no"), first.alias("first_token"), (F.col("end") - first).alias("n_tokens"))
+
+
+def read_range(file: str, start: int, size: int) -> bytes:
+    """Up to `size` bytes of a file in a mounted file system."""
+    with open("/" + file.removeprefix(MOUNTED).lstrip("/"), "rb") as f:
+        f.seek(start)
+        return f.read(size)
