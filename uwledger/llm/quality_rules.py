@@ -17,6 +17,8 @@ SPACE = b" \t\n\v\f\r"
 SYMBOLS = b"#*$%&|<>"
 CONTINUATION = bytes(range(0x80, 0xC0))  # all but the first byte of a character
 CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
+NEITHER_LETTER_NOR_SPACE = bytes(b for b in range(128) if not chr(b).isalpha() and b not in SPACE)
+MARKS = b".,;:!?"
 
 # Each rule measures a text and finds it good up to the first bound, bad from
 # the second, and abstains between them.
@@ -28,9 +30,15 @@ RULES = {
     "repeated_line_share": (0.3, 0.7),
     "commonest_word_share": (0.15, 0.3),
     "letters_off_usual_word": (3.0, 6.0),  # mean word length against 6 characters
+    "share_without_letters": (0.1, 0.3),  # words
+    "symbol_runs_per_word": (0.02, 0.15),  # the same symbol three times
+    "words_per_mark": (20.0, 30.0),  # at the end of a word
 }
-ROUNDS = 100
-FALSE_ALARMS = 0.003
+ROUNDS = 200
+# Rates of bad votes that are imagined for every rule before any vote is seen, for
+# good and for bad texts, as if from one in a hundred documents.
+USUAL_RATES = (0.02, 0.5)
+IMAGINED = 0.01
 
 
 def measures(text: bytes) -> tuple[int, int, int, int, int, list[float]]:
@@ -46,6 +54,7 @@ def measures(text: bytes) -> tuple[int, int, int, int, int, list[float]]:
     codes = np.array([numbers.setdefault(w, len(numbers)) for w in words], np.int64)
     repeated = repeated_words(codes, len(numbers))
     commonest = int(np.bincount(codes).max()) if n else 0
+    marks = sum(text.count(bytes([mark, space])) for mark in MARKS for space in b" \n") + text.endswith(tuple(bytes([m]) for m in MARKS))
     values = [
         symbols / max(n, 1),
         (text.count(b"!") + text.count(b"?")) / max(n, 1),
@@ -54,6 +63,9 @@ def measures(text: bytes) -> tuple[int, int, int, int, int, list[float]]:
         repeated_lines / max(len(lines), 1),
         commonest / n if n >= MIN_WORDS else 0.2,
         abs(letters / max(n, 1) - 6),
+        1 - len(text.translate(None, NEITHER_LETTER_NOR_SPACE).split()) / max(n, 1),
+        sum(text.count(bytes([symbol]) * 3) for symbol in SYMBOLS) / max(n, 1),
+        n / max(marks, 1) if n >= MIN_WORDS else 25,
     ]
     return n, letters, symbols, repeated_lines, repeated, values
 
@@ -107,7 +119,7 @@ def quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", thr
 
     judged = stored(docs.select(id_col, text_col).mapInArrow(judge, schema), "votes")
     counts = {v: n for v, n in judged.groupBy("votes").count().collect()}
-    learnt = probabilities(counts)
+    learnt, _ = learn_votes(counts)
     known = docs.sparkSession.createDataFrame(list(learnt.items()), "votes string, quality double")
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     return judged.join(F.broadcast(known), "votes").select(
@@ -116,27 +128,29 @@ def quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", thr
     )
 
 
-def probabilities(counts: dict[str, int]) -> dict[str, float]:
-    """The probability of a good text for each combination of votes.
+def learn_votes(counts: dict[str, int]) -> tuple[dict[str, float], np.ndarray]:
+    """The probability of a good text for each combination of votes, and each
+    rule's rate of bad votes for good texts and for bad ones.
 
-    Expectation-maximisation on two classes, in which each rule has its own rate
-    of bad votes. It starts from texts without a bad vote as good ones. Ten
-    imagined votes for each rate keep rules sensible that hardly ever vote. The
-    bounds of the rules are wide, so a good text gets a bad vote from a rule with
-    probability FALSE_ALARMS at most; else a common fault would pass for normal.
+    Expectation-maximisation on two classes. It starts from texts without a bad
+    vote as good ones and then lets the votes decide: a rule that often stands
+    alone gets a high rate for good texts, so that its vote hardly counts, while
+    rules that agree make each other reliable. IMAGINED votes at USUAL_RATES
+    keep rules sensible that hardly ever vote; they grow with the documents, so the
+    result is the same for any number of copies of them.
     """
-    votes = np.array([list(v) for v in counts]).reshape(len(counts), len(RULES))
+    votes = np.array([list(v) for v in counts]).reshape(len(counts), len(next(iter(counts), "")))
     n, bad, cast = np.array(list(counts.values()), float), votes == "b", votes != "-"
-    good = np.where(bad.any(1), 0.1, 0.95)
-    for _ in range(ROUNDS):
-        share = ((n * good).sum() + 9) / (n.sum() + 10)
+    imagined, good = IMAGINED * n.sum(), np.where(bad.any(1), 0.1, 0.95)
+    rates = np.zeros((2, votes.shape[1]))
+    for _ in range(ROUNDS if counts else 0):
+        share = ((n * good).sum() + imagined / 2) / (n.sum() + imagined)
         odds = np.log(share) - np.log1p(-share)
-        for weight, usual, sign in ((n * good, FALSE_ALARMS, 1), (n * (1 - good), 0.4, -1)):
-            rate = ((weight[:, None] * bad).sum(0) + 10 * usual) / ((weight[:, None] * cast).sum(0) + 10)
-            rate = np.minimum(rate, FALSE_ALARMS) if sign > 0 else np.clip(rate, 10 * FALSE_ALARMS, 0.95)
+        for i, (weight, usual, sign) in enumerate(zip((n * good, n * (1 - good)), USUAL_RATES, (1, -1))):
+            rate = rates[i] = (weight @ bad + imagined * usual) / (weight @ cast + imagined)
             odds = odds + sign * np.where(bad, np.log(rate), np.where(cast, np.log1p(-rate), 0)).sum(1)
         good = 1 / (1 + np.exp(-np.clip(odds, -500, 500)))
-    return dict(zip(counts, good.tolist()))
+    return dict(zip(counts, good.tolist())), rates
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
