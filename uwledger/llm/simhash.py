@@ -16,6 +16,7 @@ from .shared import arrow_batches, components, read_documents, schema_with, stor
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 HASH_SEED = 42
+POINTS_A_TASK = 10_000
 PAIRS_OF_BITS = 0x5555555555555555  # the lower bit of each two-bit segment
 
 
@@ -52,18 +53,22 @@ def close_points(points: DataFrame, max_bits: int) -> DataFrame:
     groups and meet in a grid cell of those coordinates. The cell also has the
     counts of the segments shifted by one bit, which hold still as well and keep
     apart what agrees by chance. In each cell, points
-    are first compared with its most frequent one. Only points that this
-    leaves in different components are compared with each other, so a dense
-    group of near copies costs a star and not all its pairs. Links are not
-    complete, but they connect whatever a complete list would connect.
+    are first compared with its most frequent one (any one of several). Where this
+    leaves different components in a cell, only points outside the largest of
+    them are compared, with all that belong elsewhere. So a dense group of near
+    copies costs a star, and a stranger among them one comparison with each, not
+    all pairs. Links are not complete, but they connect whatever a complete list
+    would connect.
     """
+    # Each point is in many cells, so the points are spread over more tasks first.
+    points = points.repartition(points.count() // POINTS_A_TASK + 1, "point")
     masks = F.array(*[F.struct(F.lit(m).alias("all"), F.lit(i).alias("inner")) for m, i in _cells(max_bits)])
     cells = points.select("point", "copies", F.explode(masks).alias("mask"))
     counts = _counts(F.col("point")).bitwiseAND(F.col("mask.all"))
     shifted = _counts(F.shiftrightunsigned("point", 1)).bitwiseAND(F.col("mask.inner"))
     cells = cells.select("point", "copies", F.xxhash64("mask.all", counts, shifted).alias("cell"))
-    shared = cells.groupBy("cell").agg(F.count("*").alias("n"), F.max(F.struct("copies", "point")).alias("hub"))
-    shared = shared.where("n > 1").select("cell", F.col("hub.point").alias("hub"))
+    shared = cells.groupBy("cell").agg(F.count("*").alias("n"), F.max_by("point", "copies").alias("hub"))
+    shared = shared.where("n > 1").select("cell", "hub")
     # Spark takes a table for as small as before explode(), so it is told not to broadcast this one.
     members = stored(cells.hint("merge").join(shared, "cell").select("cell", "point", "hub"), "cells")
 
@@ -71,12 +76,14 @@ def close_points(points: DataFrame, max_bits: int) -> DataFrame:
     stars = stored(stars.where(_close(F.col("a"), F.col("b"), max_bits)), "stars")
     roots = components(stars).withColumnRenamed("node", "point")
     members = members.join(roots, "point", "left").select("cell", "point", F.coalesce("root", "point").alias("part"))
-    mixed = members.groupBy("cell").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    members = stored(members.join(mixed.select("cell"), "cell"), "cells")
-    a, b = members.alias("a"), members.alias("b")
+    sizes = members.groupBy("cell", "part").agg(F.count("*").alias("n"))
+    mixed = sizes.groupBy("cell").agg(F.count("*").alias("parts"), F.max_by("part", "n").alias("main")).where("parts > 1")
+    members = stored(members.join(mixed.select("cell", "main"), "cell"), "cells")
+    a, b = members.where("part <> main").alias("a"), members.alias("b")
+    elsewhere = (F.col("b.part") == F.col("b.main")) | (F.col("a.part") < F.col("b.part"))
     across = a.join(
         b,
-        (F.col("a.cell") == F.col("b.cell")) & (F.col("a.part") < F.col("b.part"))
+        (F.col("a.cell") == F.col("b.cell")) & (F.col("a.part") != F.col("b.part")) & elsewhere
         & _close(F.col("a.point"), F.col("b.point"), max_bits),
     )
     return stars.unionByName(across.select(F.col("a.point").alias("a"), F.col("b.point").alias("b")).distinct())
