@@ -12,13 +12,12 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .shared import arrow_batches, read_documents, schema_with, texts_as_bytes
+from .shared import arrow_batches, read_documents, schema_with, stored, texts_as_bytes
 
 MIN_BYTES = 50
 GRAM = 16
 MOST_WINDOWS = 64  # in one piece
 BUCKET_BYTES = 4 << 20  # of text for each bucket of pieces
-NO_ID = -(1 << 63)
 SPAN = np.dtype([("start", "<i4"), ("n", "<u2")])  # n windows that begin at start
 LONGEST_SPAN = 1 << 15  # spans end where one of so many windows would begin
 KINDS = {"key": "<u8", "doc": "<i8", "piece": "<i4", "start": "<i4", "n": "<i4"}
@@ -28,9 +27,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """Delete passages of `min_bytes` bytes or more that a document with a smaller id has too.
 
     Returns one row per document: id, n_bytes, n_spans (maximal deleted runs),
-    n_removed (their bytes) and `left`, the remaining bytes. Ids are integers
-    and name one text each; a null id comes before all others, and rows that
-    share an id don't count as each other's copies. Null text counts as empty.
+    n_removed (their bytes) and `left`, the remaining bytes. Ids are integers. If
+    some are null or repeated, rows are taken in the order of their ids, nulls
+    first, and of a hash of their texts; each row then counts as a document of its
+    own, so of a row that was sent twice, one keeps its text. Null text counts as
+    empty.
 
     Every window of `min_bytes` bytes is filed under the smallest hash of the
     16-byte strings in it, so equal windows meet under one key wherever they
@@ -43,10 +44,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     and travels by document, not by key. So of a passage that very many documents
     have, each batch of documents sends two places, then one text, to its key.
     """
-    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    size, rows, ids = docs.agg(F.sum(F.octet_length(text_col)), F.count("*"), F.count_distinct(id_col)).first()
+    size = size or 0
     buckets = size // BUCKET_BYTES + 1
     key_bits = np.uint64((1 << min(64, size.bit_length() + 12)) - 1)  # enough that hardly any keys agree by chance
-    docs = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("doc"), F.col(id_col), F.col(text_col))
+    docs = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(id_col), F.col(text_col))
+    if ids < rows:
+        order = [F.asc_nulls_first("doc"), F.xxhash64(text_col)]
+        docs = docs.repartitionByRange(*order).sortWithinPartitions(*order)
+        docs = stored(docs.withColumn("doc", F.monotonically_increasing_id()), "numbered")
 
     def file_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrow_batches(batches):
