@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from .shared import stored
+
 BLOCK_TOKENS = 1 << 20
 MOUNTED = "file:"
 TASK_BYTES = 16 << 20  # of the files that one task reads
@@ -23,11 +25,12 @@ def document_lengths(
     `end_id`, which isn't counted; what follows the last one in a file is a
     document too, unless it is empty. Two ends in a row enclose an empty
     document. A document never continues in another file. An empty file or
-    folder has no documents.
+    folder has no documents. If a file ends inside a token, that token is left out.
 
     Each file is cut into blocks that tasks search on their own. A running
-    maximum and a running count over the blocks (one row each) then tell where a
-    block's first document began and what its number is.
+    maximum and a running count over one small row for each block then tell where
+    a block's first document began and what its number is. The ends themselves
+    stay with their block, so no task gets all those of a file.
 
     In a mounted file system, tasks read their blocks only, and files may have any
     size. From other stores, Spark reads a file as one value, so files must be
@@ -51,18 +54,23 @@ def document_lengths(
             found = []
             for file, start, block in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), batch.column(3)):
                 data = block.as_buffer() if block.is_valid else read_range(file, start, size)
-                ids = np.frombuffer(data, f"<u{token_bytes}")
+                ids = np.frombuffer(data, f"<u{token_bytes}", len(data) // token_bytes)
                 found.append(np.flatnonzero(ids == end_id) + start // token_bytes)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), batch.column(2), pa.array(found, pa.list_(pa.int64()))],
                 ["file", "length", "start", "ends"],
             )
 
-    found = blocks.mapInArrow(search, "file string, length long, start long, ends array<long>")
+    found = stored(blocks.mapInArrow(search, "file string, length long, start long, ends array<long>"), "ends")
     before = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     last = F.when(F.size("ends") > 0, F.element_at("ends", -1))
-    found = found.withColumn("first", F.coalesce(F.max(last).over(before) + 1, F.lit(0).cast("long")))
-    found = found.withColumn("docs", F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0).cast("long")))
+    summary = found.select("file", "start", last.alias("last"), F.size("ends").alias("n"))
+    summary = summary.select(
+        "file", "start",
+        F.coalesce(F.max("last").over(before) + 1, F.lit(0).cast("long")).alias("first"),
+        F.coalesce(F.sum("n").over(before), F.lit(0).cast("long")).alias("docs"),
+    )
+    found = found.join(summary, ["file", "start"])
     tokens = F.floor(F.col("length") / token_bytes)
     closing = (F.col("start") + size >= F.col("length")) & (F.coalesce(last + 1, F.col("first")) < tokens)
     found = found.withColumn("ends", F.when(closing, F.concat("ends", F.array(tokens))).otherwise(F.col("ends")))
