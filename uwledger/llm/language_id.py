@@ -77,12 +77,13 @@ def fit_languages(
     """Learn the languages of `labelled`; None if it has no labelled text.
 
     Document frequencies cover every labelled text. The classifier is fitted on
-    `sample_per_language` texts of each language, those whose ids have the
-    smallest hashes: sparse multinomial logistic regression by
+    `sample_per_language` texts of each language at most, those with the smallest
+    hashes of id and text; a repeated row counts once, and ids may repeat: sparse multinomial logistic regression by
     follow-the-regularised-leader with an elastic net. Every fifth text is held
     back to find the temperature that makes the probabilities honest.
     """
-    labelled = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
+    labelled = labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    labelled = labelled.where("lang is not null and text is not null").withColumn("hash", F.xxhash64("lang", "id", "text"))
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, n = np.zeros(FEATURES, np.int64), 0
@@ -91,19 +92,18 @@ def fit_languages(
         columns = [pa.array(range(-1, FEATURES), pa.int32()), pa.array(np.concatenate([[n], found]))]
         yield pa.RecordBatch.from_arrays(columns, ["feature", "n"])
 
-    seen = labelled.select(text_col).mapInArrow(frequencies, "feature int, n long").groupBy("feature").agg(F.sum("n")).collect()
+    seen = labelled.select("text").mapInArrow(frequencies, "feature int, n long").groupBy("feature").agg(F.sum("n")).collect()
     n_texts, *found = (n for _, n in sorted(seen)) if seen else (0,)
     if not n_texts:
         return None
     idf = np.log((1 + n_texts) / (1 + np.array(found))).astype(np.float32) + 1
 
-    # Ranked in parts first, so that one language's ids never meet in one task.
-    chosen = labelled.select(F.col(id_col).alias("_id"), F.col(lang_col).alias("_lang"))
-    chosen = chosen.withColumn("_part", F.pmod(F.xxhash64("_id"), F.lit(SAMPLE_PARTS)))
-    for keys in (["_lang", "_part"], ["_lang"]):
-        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.xxhash64("_id"), "_id"))
-        chosen = chosen.withColumn("_rank", rank).where(F.col("_rank") <= sample_per_language)
-    sample = labelled.join(chosen.select(F.col("_id").alias(id_col), "_rank").distinct(), id_col).select("_rank", lang_col, text_col)
+    # Ranked in parts first, so that one language's rows never meet in one task.
+    chosen = labelled.groupBy("lang", "hash").agg(F.pmod("hash", F.lit(SAMPLE_PARTS)).alias("part"))
+    for keys in (["lang", "part"], ["lang"]):
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy("hash"))
+        chosen = chosen.withColumn("rank", rank).where(F.col("rank") <= sample_per_language)
+    sample = labelled.join(chosen.select("hash", "rank"), "hash").dropDuplicates(["hash"]).select("rank", "lang", "text")
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, _, counts in count_batches(batches):
@@ -167,6 +167,6 @@ def identify_languages(
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document, learnt from three quarters of the labels."""
     docs = read_documents(spark, tables_dir)
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     model = fit_languages(docs.where(~held_out))
     return identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
