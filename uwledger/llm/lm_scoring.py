@@ -17,7 +17,7 @@ from .shared import arrow_batches, read_documents, schema_with, stored, texts_as
 
 VOCABULARY = 2000  # most frequent words that the recurrent model tells apart in any case
 SEEN = 20  # times that any further word must be taught to be told apart too
-MODEL_BYTES = 8 << 20  # of parameters; bounds the vocabulary
+MODEL_BYTES = 8 << 20  # of parameters, unless told otherwise; bounds the vocabulary
 CLASSES = 32  # at least
 HIDDEN = 24
 ROUNDS = 3  # passes over all taught texts
@@ -31,7 +31,10 @@ def words_of(text: bytes) -> list[bytes]:
     return [*text.lower().split(), END_WORD]
 
 
-def score_texts(docs: DataFrame, taught: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(
+    docs: DataFrame, taught: Column, id_col: str = "doc_id", text_col: str = "text",
+    model_bytes: int = MODEL_BYTES,
+) -> DataFrame:
     """Score every whole text by a model learnt from the rows where `taught` holds.
 
     Returns one row per document: id, n_tokens (words and one end), n_known
@@ -44,7 +47,7 @@ def score_texts(docs: DataFrame, taught: Column, id_col: str = "doc_id", text_co
     words only, so no task or broadcast holds the whole vocabulary. The recurrent
     model is fitted on all taught texts. It knows the VOCABULARY most frequent
     words and all that are taught SEEN times, as far as its parameters fit into
-    MODEL_BYTES; the others share one class, within which their counts decide. If
+    `model_bytes` of each task; the others share one class, within which their counts decide. If
     nothing is taught, every word is unknown and both scores rest on that.
     """
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
@@ -56,7 +59,7 @@ def score_texts(docs: DataFrame, taught: Column, id_col: str = "doc_id", text_co
     total, distinct, often = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*"), seen).first()
 
     size_of_word = 4 * (4 * HIDDEN + 1)
-    known_words = min(max(VOCABULARY, often), MODEL_BYTES // size_of_word)
+    known_words = min(max(VOCABULARY, often), model_bytes // size_of_word)
     frequent = counts.where(F.col("word") != END_WORD).orderBy(F.desc("count"), "word").limit(known_words).collect()
     ends = counts.where(F.col("word") == END_WORD).first()
     numbers = {END_WORD: END} | {bytes(r["word"]): i + 1 for i, r in enumerate(frequent)}
@@ -147,6 +150,6 @@ def _count_words(group: pa.Table) -> pa.Table:
 def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-likelihood of every document, learnt from six sevenths of them."""
     docs = read_documents(spark, tables_dir)
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     scores = score_texts(docs, ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
