@@ -74,6 +74,17 @@ def test_close_points_connect_what_all_pairs_connect(spark):
     assert {p: found.get(p, p) for p in points} == root
 
 
+def test_a_stranger_in_a_dense_group(spark):
+    """Made-up fingerprints: 3000 near one, and one that is only near some of them."""
+    draw = np.random.default_rng(8)
+    hub = 0x0123456789ABCDEF
+    near = {hub ^ sum({1 << int(k) for k in draw.choice(63, 2, replace=False)}) for _ in range(3000)}
+    bridge, stranger, apart = hub ^ 0b1111, hub ^ 0b111111, hub ^ (0xFFFF << 30)
+    points = [(p, 1) for p in {*near, bridge, stranger, apart}] + [(hub, 9)]
+    found = dict(map(tuple, components(simhash.close_points(spark.createDataFrame(points, "point long, copies long"), 4)).collect()))
+    assert len({found[p] for p, _ in points if p != apart}) == 1 and apart not in found
+
+
 def test_lines(docs, rows):
     seen, want = set(), {}
     for i, text, *_ in rows:
@@ -113,6 +124,15 @@ def test_repeats(docs, rows):
     assert by_id(repeats.remove_repeats(docs), "n_removed", "n_spans", "left") == want
 
 
+def test_repeats_with_null_and_repeated_ids(spark):
+    """Made-up rows: nulls come first, and each row counts as a document."""
+    a, b = ("".join(chr(97 + (i * k) % 23) for i in range(80)) for k in (3, 5))
+    sent = [(None, a), (None, a), (None, b), (4, a + "." + b), (4, "short"), (5, a), (5, b + "!"), (3, None)]
+    rows = repeats.remove_repeats(spark.createDataFrame(sent, "doc_id long, text string")).collect()
+    left = sorted((r.doc_id or 0, bytes(r.left).decode()) for r in rows)
+    assert left == sorted([(0, a), (0, ""), (0, b), (4, "."), (4, "short"), (5, ""), (5, "!"), (3, "")])
+
+
 def test_maximal_repeats_have_all_their_places():
     found = list(repeats.maximal_repeats([b"xabcdey", b"zabcdez", b"abcdq"], 3))
     assert (4, [(2, 0), (0, 1), (1, 1)]) in [(n, sorted(p, key=lambda x: (x[1], x[0]))) for n, p in found]
@@ -143,14 +163,45 @@ def test_mix_reaches_its_targets(docs):
 
 
 def test_quality_counts_and_verdicts(docs, rows):
-    got = by_id(quality_rules.quality(docs), "n_words", "word_chars", "n_repeat_words", "kept")
+    got = by_id(quality_rules.quality(docs), "n_words", "word_chars", "n_repeat_words", "n_symbols", "n_dup_lines", "base_failed", "kept")
     for i, text, *_ in rows:
         words = (text or "").encode().split()
         windows = list(zip(words, words[1:], words[2:]))
         count = Counter(windows)
         covered = {k + j for k, w in enumerate(windows) if count[w] > 1 for j in range(3)}
+        lines = [line for line in (text or "").split("\n") if line.encode().split()]
         assert got[i][:3] == (len(words), sum(len(w.decode()) for w in words), len(covered))
-    assert all(got[i][3] for i in range(30)) and not any(got[i][3] for i in (36, 37, 39, 41, 43))
+        assert got[i][3:5] == (sum((text or "").count(c) for c in "#*$%&|<>"), len(lines) - len(set(lines)))
+        assert got[i][5] == (len(words) < 50 or 100 * len(covered) > 50 * len(words))
+    assert all(got[i][6] for i in range(30)) and not any(got[i][6] for i in (36, 37, 39, 41, 43))
+
+
+def test_votes_settle_which_rules_are_reliable():
+    """Made-up votes: the first rule rejects a fifth of the good texts, the others hardly any."""
+    draw = np.random.default_rng(6)
+    good = draw.random(20_000) < 0.85
+    bad = draw.random((20_000, 6)) < np.where(good[:, None], [0.2, 0.01, 0.01, 0.02, 0.01, 0.01], [0.5, 0.7, 0.6, 0.8, 0.6, 0.7])
+    votes = ["".join("b" if b else "g" for b in row) for row in bad]
+    learnt, rates = quality_rules.learn_votes(Counter(votes))
+    assert rates[0] == pytest.approx([0.2, 0.01, 0.01, 0.02, 0.01, 0.01], abs=0.02)
+    assert rates[1] == pytest.approx([0.5, 0.7, 0.6, 0.8, 0.6, 0.7], abs=0.05)
+    assert learnt["bggggg"] > 0.9 and learnt["gbgbgb"] < 0.1
+    assert np.mean([(learnt[v] > 0.5) == g for v, g in zip(votes, good)]) > 0.98
+
+
+def test_language_sample_is_bounded_whatever_the_ids(spark):
+    """Made-up rows that share one id, and a column named like one of the operator's."""
+    rows = [(1, f"{'the and ' if i % 2 else 'que los '} {i % 150}", "ab"[i % 2], i) for i in range(400)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, _rank int")
+    taught = []
+    fit = language_id.fit
+    language_id.fit = lambda rows, idf: taught.extend(rows) or fit(rows, idf)
+    try:
+        model = language_id.fit_languages(df, sample_per_language=30)
+    finally:
+        language_id.fit = fit
+    assert Counter(lang for lang, *_ in taught) == {"a": 30, "b": 30}
+    assert {r.lang_pred for r in language_id.identify_languages(df.where("lang = 'a'"), model).collect()} == {"a"}
 
 
 def test_languages_of_held_out_texts(spark):
@@ -231,6 +282,14 @@ def test_document_lengths_across_blocks(spark, tmp_path):
     assert found == {"a": [(0, 0, 2), (1, 3, 0), (2, 4, 5), (3, 10, 1)], "b": [(0, 0, 0)], "d": [(0, 0, 7)]}
 
 
+def test_document_lengths_with_a_torn_last_token(spark, tmp_path):
+    """Made-up files that end after half a token, in a block of its own or not."""
+    for name, ids in {"a": [5, 0, 6, 7], "b": [5, 0, 6]}.items():
+        (tmp_path / name).write_bytes(np.array(ids, "<u2").tobytes() + b"\1")
+    found = document_lengths(spark, str(tmp_path), end_id=0, block_tokens=3).collect()
+    assert sorted((r.file[-1], *r[1:]) for r in found) == [("a", 0, 0, 1), ("a", 1, 2, 2), ("b", 0, 0, 1), ("b", 1, 2, 1)]
+
+
 def test_document_lengths_in_a_file_of_over_2_gb(spark, tmp_path):
     """The file is made up of zeros, which take no disk, and one end."""
     tokens, end = (1 << 30) + 5000, (1 << 30) + 7
