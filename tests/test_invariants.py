@@ -94,7 +94,7 @@ def test_loss_ratios_match_brute_force(facts):
     ).toPandas()
     for key, g in f.groupby(["as_of_date", "uw_year", "cob"]):
         row = got.loc[key]
-        assert row.segments == len(g)
+        assert row.fact_rows == len(g)
         ge, ne = g.gwp_earned.sum(), (g.gwp_earned - g.ri_earned).sum()
         want_gross = g.gross_claim.sum() / ge if ge != 0 else None
         want_net = g.net_claim.sum() / ne if ne != 0 else None

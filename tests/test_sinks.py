@@ -10,7 +10,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from uwledger.plans import ledger_jobs
-from uwledger.sources import export_csv, read_ledger, read_text_sheet, write_snapshots
+from uwledger.sources import export_csv, read_ledger, read_text_sheet, snapshots_of, write_snapshots
 from uwledger.sources.sinks import plain_number
 
 
@@ -46,12 +46,10 @@ def test_segment_merge_is_idempotent(spark, odd):
     from uwledger.plans import pipeline
 
     table = fresh_dir() + "/segments"
-    segs = pipeline.all_segments(spark, odd)
-    dates = sorted(r[0] for r in segs.select("as_of_date").distinct().collect())
-    for d in reversed(dates):
-        ledger_jobs.merge_segment_snapshot(segs.where(F.col("as_of_date") == d), table)
-    ledger_jobs.merge_segment_snapshot(segs.where(F.col("as_of_date") == dates[0]), table)
-    stored = spark.read.parquet(table).select(*segs.columns)
+    segs, ledger = pipeline.all_segments(spark, odd), read_ledger(spark, odd)
+    dates = snapshots_of(ledger)
+    for d in [*reversed(dates), dates[0]]:
+        stored = ledger_jobs.merge_segment_snapshots(ledger.where(F.col("as_of_date") == d), table)
     assert stored.exceptAll(segs).count() == 0 and segs.exceptAll(stored).count() == 0
 
 

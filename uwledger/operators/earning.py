@@ -18,6 +18,7 @@ from uwledger.config import DEFAULT, Settings
 from uwledger.operators.corrections import apply_date_corrections, earned_periods, usable_fixes
 from uwledger.operators.exposure import add_exposure
 from uwledger.operators.override import attach_override_ratio
+from uwledger.operators.segments import SEGMENT_AMOUNTS
 from uwledger.operators.xol import allocate_recovery, attach_mean_recovery, attach_recovery
 
 
@@ -164,6 +165,12 @@ FACT_COLUMNS = (
 )
 
 
+# Segment columns that the measures are derived from, and those that name a ratio.
+EARNED_FROM = (
+    "as_of_date", "policy_no", "insured_name", "uw_year", "cob", "lob", "is_fronting", "eff_date", "exp_date", *SEGMENT_AMOUNTS
+)
+RATIO_COLUMNS = ("sob_group", "is_group", "pckg_desc")
+
 # Columns that reports add up.
 MEASURES = (
     "premium",
@@ -228,4 +235,4 @@ def build_facts(
         times = F.col("recoveries")
         facts = facts.withColumns({m: (F.col(m) * times).cast(facts.schema[m].dataType) for m in MEASURES})
     days = [c for c in facts.columns if c.startswith("days_")]
-    return facts.select(*FACT_COLUMNS, *days)
+    return facts.select(*[c for c in FACT_COLUMNS if c in facts.columns], *days)

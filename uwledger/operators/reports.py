@@ -242,15 +242,16 @@ def crosstab(detail: DataFrame, row_key: str, value: Column, value_name: str) ->
     has no business in the class, plus the row's total. A cell whose sum is null
     (a summed value was null) stays null, and so does its row's total.
 
-    The cells of a row are gathered in an array and spread over the classes of
-    the snapshot. Those are one row per snapshot date with its few class codes,
-    so they are broadcast.
+    The sums, a few for each row key, are stored and read twice, so the facts are
+    built once. The cells of a row are gathered in an array and spread over the
+    classes of the snapshot. Those are one row per snapshot date with its few class
+    codes, so they are broadcast.
     """
-    sums = detail.groupBy("as_of_date", row_key, "cob").agg(strict_sum(value).alias("v"))
+    sums = cut_lineage(detail.groupBy("as_of_date", row_key, "cob").agg(strict_sum(value).alias("v")), "crosstab")
     rows = sums.groupBy("as_of_date", row_key).agg(
         F.collect_list(F.struct("cob", "v")).alias("cells"), strict_sum("v").cast("double").alias("total")
     )
-    classes = detail.select("as_of_date", "cob").distinct()
+    classes = sums.select("as_of_date", "cob").distinct()
     classes = classes.groupBy("as_of_date").agg(F.collect_list(F.struct("cob")).alias("classes"))
     spread = rows.join(F.broadcast(classes), "as_of_date").withColumn("class", F.explode("classes"))
     cell = F.get(F.filter("cells", lambda c: c["cob"].eqNullSafe(F.col("class.cob"))), F.lit(0))
@@ -344,14 +345,15 @@ def largest_first(df: DataFrame, measure: str, *keys: str) -> DataFrame:
 
 def loss_ratios(facts: DataFrame) -> DataFrame:
     """Earned premium, incurred claims and loss ratios per snapshot,
-    underwriting year and class.
+    underwriting year and class. Like the claims and premium, `fact_rows` counts a
+    segment once for each of its policy's recoveries and register listings.
 
     gross_loss_ratio = gross claims / earned gross premium; net_loss_ratio =
     net claims (after reinsurance and excess of loss) / earned premium net of
     reinsurance. A ratio over no earned premium is null.
     """
     t = facts.groupBy("as_of_date", "uw_year", "cob").agg(
-        F.count(F.lit(1)).alias("segments"),
+        F.count(F.lit(1)).alias("fact_rows"),
         zero_sum("gwp_earned").alias("gross_earned"),
         zero_sum(F.col("gwp_earned") - F.col("ri_earned")).alias("net_earned"),
         zero_sum(F.col("gross_claim").cast("double")).alias("gross_claim"),

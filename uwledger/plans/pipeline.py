@@ -7,10 +7,12 @@ and `xol_terms.parquet`, and builds the same segments and facts.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from uwledger.config import DEFAULT, Settings
-from uwledger.operators.earning import build_facts, restate_ri_commission, write_premium
+from uwledger.operators.earning import EARNED_FROM, RATIO_COLUMNS, build_facts, restate_ri_commission, write_premium
 from uwledger.operators.override import attach_override_ratio, override_ratios, type_prior_study
 from uwledger.operators.segments import build_corrected_segments, build_segments, rollup_segments
 from uwledger.operators.xol import xol_claims, xol_recovery
@@ -79,6 +81,7 @@ def facts(
     with_recovery: bool = True,
     segs: DataFrame | None = None,
     for_sums: bool = False,
+    group_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Policy facts: enriched, earned segments with their underwriting result.
 
@@ -87,20 +90,28 @@ def facts(
     are then not read. `segs` are in-scope segments to start from, such as the
     table that `policy_segments_build` stores; else the ledger is rolled up.
     `for_sums` keeps one row where several recoveries would repeat a segment,
-    with the sums of those rows.
+    with the sums of those rows. A report that only adds up measures by year, class
+    and the segment columns `group_by` names these, and the facts have no others.
 
-    The roll-up feeds both the facts and the recoveries, so it is stored once.
+    The roll-up feeds both the facts and the recoveries, so it is stored once, with
+    the columns that are used.
     """
-    segs = base_segments(spark, tables_dir, s, with_recovery) if segs is None else segs
+    columns = None
+    if group_by is not None:
+        columns = dict.fromkeys([*EARNED_FROM, *(RATIO_COLUMNS if with_ratios else ()), *group_by])
+    segs = base_segments(spark, tables_dir, s, with_recovery, columns) if segs is None else segs
     fixes = read_date_fixes(spark, tables_dir) if not s.correct_dates_first else None
     r = ratios(spark, tables_dir, s) if with_ratios else None
     back = recovery(segs, xol_terms(spark, tables_dir)) if with_recovery else None
     return build_facts(segs, r, fixes, back, s, with_exposure=with_exposure, for_sums=for_sums)
 
 
-def base_segments(spark: SparkSession, tables_dir: str, s: Settings, reused: bool) -> DataFrame:
-    """In-scope segments, stored if they are read more than once."""
+def base_segments(
+    spark: SparkSession, tables_dir: str, s: Settings, reused: bool, columns: Iterable[str] | None = None
+) -> DataFrame:
+    """In-scope segments with all or the given columns, stored if they are read more than once."""
     segs = segments(spark, tables_dir, s)
+    segs = segs if columns is None else segs.select(*columns)
     return cut_lineage(segs, "segments") if reused else segs
 
 

@@ -19,9 +19,12 @@ from pyspark.sql import functions as F
 from uwledger.config import DEFAULT, Settings
 from uwledger.operators import corrections, exposure, reports
 from uwledger.plans import pipeline
-from uwledger.sources import export_bundle, export_csv, read_date_fixes, read_export, write_snapshots
+from uwledger.sources import export_bundle, export_csv, read_date_fixes, read_export, replace_snapshots, snapshots_of
 from uwledger.workspace import cut_lineage, run_folder, table_folder
 
+# Columns by which the agent-channel reports select and group.
+AGENT_KEYS = ("reclass_tob", "branch", "account_name_proxy")
+
 # ------------------------------------------------------------------ facts
 
 
@@ -31,9 +34,8 @@ def policy_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def policy_facts_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the policy facts and store them per snapshot."""
-    table = table_folder(spark, "policy_facts", tables_dir)
-    write_snapshots(policy_facts(spark, tables_dir), table)
-    return spark.read.parquet(table)
+    dates = snapshots_of(pipeline.ledger(spark, tables_dir))
+    return replace_snapshots(policy_facts(spark, tables_dir), table_folder(spark, "policy_facts", tables_dir), dates)
 
 
 def net_written_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,7 +69,7 @@ def unearned_reserve_and_result(spark: SparkSession, tables_dir: str) -> DataFra
 
 def claim_control_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Claim totals per snapshot and the check gross - ceded - XOL = net."""
-    f = pipeline.facts(spark, tables_dir, with_exposure=False, with_ratios=False, for_sums=True)
+    f = pipeline.facts(spark, tables_dir, with_exposure=False, with_ratios=False, for_sums=True, group_by=())
     return reports.claim_control_totals(f)
 
 
@@ -81,15 +83,16 @@ def portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
 def portfolio_summary_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Portfolio summary, stored per snapshot and exported for spreadsheets."""
     root = table_folder(spark, "portfolio", tables_dir)
-    table = write_snapshots(portfolio(spark, tables_dir), root + "/portfolio_summary")
-    stored = spark.read.parquet(table)
-    export_csv(stored, root + "/export/portfolio_summary")
+    dates = snapshots_of(pipeline.ledger(spark, tables_dir))
+    stored = replace_snapshots(portfolio(spark, tables_dir), root + "/portfolio_summary", dates)
+    export_csv(stored, run_folder(spark, "portfolio") + "/portfolio_summary")
     return stored
 
 
 def uw_result_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Result for the KPI years: overall, non-fronting and partnership."""
-    return reports.result_kpis(pipeline.facts(spark, tables_dir, with_exposure=False, for_sums=True))
+    f = pipeline.facts(spark, tables_dir, with_exposure=False, for_sums=True, group_by=("reclass_tob",))
+    return reports.result_kpis(f)
 
 
 # ------------------------------------------------------------------ statements
@@ -97,7 +100,7 @@ def uw_result_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def uw_statement_by_class(spark: SparkSession, tables_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """Signed 13-line statement per snapshot, year and class."""
-    f = pipeline.facts(spark, tables_dir, s, with_exposure=False, for_sums=True)
+    f = pipeline.facts(spark, tables_dir, s, with_exposure=False, for_sums=True, group_by=())
     return reports.uw_statement(f, s.statement_years)
 
 
@@ -148,12 +151,12 @@ def channel_detail(spark: SparkSession, tables_dir: str, s: Settings = DEFAULT)
 
 
 def _agent_detail(spark: SparkSession, tables_dir: str, s: Settings, with_ratios: bool) -> DataFrame:
-    f = pipeline.facts(spark, tables_dir, s, with_exposure=False, with_ratios=with_ratios, for_sums=True)
+    f = pipeline.facts(spark, tables_dir, s, with_exposure=False, with_ratios=with_ratios, for_sums=True, group_by=AGENT_KEYS)
     return reports.channel_rows(f, s.report_year, s.report_year, s)
 
 
 def _agent_history(spark: SparkSession, tables_dir: str, s: Settings) -> DataFrame:
-    f = pipeline.facts(spark, tables_dir, s, with_exposure=False, with_ratios=False, for_sums=True)
+    f = pipeline.facts(spark, tables_dir, s, with_exposure=False, with_ratios=False, for_sums=True, group_by=AGENT_KEYS)
     return reports.channel_rows(f, s.trend_first_year, None, s)
 
 
@@ -242,8 +245,14 @@ def loss_ratio_by_class(spark: SparkSession, tables_dir: str, s: Settings = DEFA
 
 
 def unearned_reserve_by_class(spark: SparkSession, tables_dir: str, s: Settings = DEFAULT) -> DataFrame:
-    """Unearned premium reserve per class and expiry year."""
-    return reports.unearned_reserve_by_expiry(pipeline.facts(spark, tables_dir, s, with_exposure=False))
+    """Unearned premium reserve per class and expiry year.
+
+    Every segment counts once: recoveries, which would repeat it, are left out, and
+    a policy that the register lists with differing dates keeps its own."""
+    once = replace(s, date_fix_listings="reject")
+    return reports.unearned_reserve_by_expiry(
+        pipeline.facts(spark, tables_dir, once, with_exposure=False, with_recovery=False)
+    )
 
 
 def premium_by_calendar_year(spark: SparkSession, tables_dir: str, s: Settings = DEFAULT) -> DataFrame:

@@ -1,6 +1,14 @@
 """Input tables, spreadsheet exports and stored-table writers."""
 
-from uwledger.sources.sinks import export_bundle, export_csv, plain_text_columns, read_export, write_snapshots
+from uwledger.sources.sinks import (
+    export_bundle,
+    export_csv,
+    plain_text_columns,
+    read_export,
+    replace_snapshots,
+    snapshots_of,
+    write_snapshots,
+)
 from uwledger.sources.tables import (
     read_date_fixes,
     read_ledger,
@@ -31,5 +39,7 @@ __all__ = [
     "read_typed_sheet",
     "read_xol_terms",
     "table_path",
+    "replace_snapshots",
+    "snapshots_of",
     "write_snapshots",
 ]

@@ -1,16 +1,16 @@
 """Writers for stored tables and spreadsheet exports.
 
-Stored tables are Parquet partitioned by snapshot date. Writes use dynamic
-partition overwrite, so a rerun replaces exactly the snapshots it carries and
-leaves every other snapshot in place: a job that stops half way can simply be
-run again.
+Stored tables are Parquet partitioned by snapshot date. A rerun replaces exactly
+the snapshots of its input, also those that have no rows any more, and leaves
+every other snapshot in place: a job that stops half way can simply be run again.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,6 +31,31 @@ def write_snapshots(
     return path
 
 
+def snapshots_of(ledger: DataFrame) -> list[dt.date]:
+    """The snapshot dates of a ledger: a handful, however many lines it has."""
+    return sorted(r[0] for r in ledger.select(SNAPSHOT).distinct().collect())
+
+
+def replace_snapshots(df: DataFrame, path: str, snapshots: Sequence[dt.date]) -> DataFrame:
+    """Make the table at `path` hold exactly the rows of `df` for `snapshots`, which
+    cover them all, and return these rows as stored.
+
+    An overwrite leaves a partition as it was when there are no new rows for it, so
+    the rows of each snapshot are counted while they are written, and a snapshot
+    without any gets an empty file in place of its old ones.
+    """
+    spark, written = df.sparkSession, Observation()
+    counts = [F.count_if(F.col(SNAPSHOT) == F.lit(d)).alias(d.isoformat()) for d in snapshots]
+    write_snapshots(df.observe(written, *counts) if counts else df, path)
+    for date in snapshots:
+        if not written.get[date.isoformat()]:
+            rows = T.StructType([f for f in df.schema if f.name != SNAPSHOT])
+            write = spark.createDataFrame([], rows).write.mode("overwrite")
+            write.parquet(f"{path}/{SNAPSHOT}={date.isoformat()}")
+    stored = spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    return stored.where(F.col(SNAPSHOT).isin(*snapshots))
+
+
 def plain_number(c: Column) -> Column:
     """A double in plain notation with all its digits (3e9 becomes '3000000000').
 
