@@ -197,8 +197,8 @@ def classify_lines(ledger: DataFrame, s: Settings = DEFAULT, *others: str) -> Da
     )
 
 
-def rollup_segments(ledger: DataFrame, s: Settings = DEFAULT) -> DataFrame:
-    """Roll ledger lines up to segments.
+def rollup_segments(ledger: DataFrame, s: Settings = DEFAULT, *more: Column) -> DataFrame:
+    """Roll ledger lines up to segments, with any `more` aggregates of their lines.
 
     Amounts are summed exactly as decimals with nulls as 0 (re-sent copies
     count, as they do in the ledger). The marketing group is the one on the
@@ -211,6 +211,7 @@ def rollup_segments(ledger: DataFrame, s: Settings = DEFAULT) -> DataFrame:
         F.max_by("marketing_group", "row_seq").alias("marketing_group"),
         F.min("eff_date").alias("eff_date"),
         F.max("exp_date").alias("exp_date"),
+        *more,
     )
 
 
@@ -277,9 +278,9 @@ def classify_segments(segments: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     )
 
 
-def build_segments(ledger: DataFrame, s: Settings = DEFAULT) -> DataFrame:
+def build_segments(ledger: DataFrame, s: Settings = DEFAULT, *more: Column) -> DataFrame:
     """In-scope, classified segments: the base of every underwriting result."""
-    return classify_segments(scope_segments(rollup_segments(ledger, s), s), s)
+    return classify_segments(scope_segments(rollup_segments(ledger, s, *more), s), s)
 
 
 def build_corrected_segments(ledger: DataFrame, fixes: DataFrame, s: Settings = DEFAULT) -> DataFrame:

@@ -11,10 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uwledger.operators import analytics, corrections, development, exposure, ledger_checks, override, xol
+from uwledger.operators import (
+    analytics,
+    corrections,
+    development,
+    exposure,
+    frequency,
+    ledger_checks,
+    override,
+    parties,
+    policy_events,
+    xol,
+)
 from uwledger.operators.segments import SEGMENT_COLUMNS, build_segments, line_measures, rollup_segments, scope_counts
 from uwledger.plans import pipeline
-from uwledger.sources import read_date_fixes, read_prior_study, write_snapshots
+from uwledger.sources import read_date_fixes, read_prior_study, replace_snapshots, snapshots_of
 from uwledger.workspace import cut_lineage, table_folder
 
 # ------------------------------------------------------------------ loading
@@ -23,11 +34,7 @@ from uwledger.workspace import cut_lineage, table_folder
 def load_ledger_snapshots(ledger: DataFrame, table: str) -> DataFrame:
     """Store the ledger partitioned by snapshot date, replacing only the
     snapshots present, and summarise what the table now holds for them."""
-    spark = ledger.sparkSession
-    write_snapshots(ledger, table)
-    dates = [r[0] for r in ledger.select("as_of_date").distinct().collect()]
-    stored = spark.read.schema(ledger.schema).parquet(table).where(F.col("as_of_date").isin(*dates))
-    return ledger_checks.snapshot_load_summary(stored)
+    return ledger_checks.snapshot_load_summary(replace_snapshots(ledger, table, snapshots_of(ledger)))
 
 
 def ledger_snapshot_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,11 +55,16 @@ def ledger_line_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ledger_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Set aside lines that cannot be placed in a quarantine table, and store the
-    others unchanged in a table of valid lines. Returns the former."""
-    good, bad = ledger_checks.split_quarantine(pipeline.ledger(spark, tables_dir))
-    write_snapshots(good, table_folder(spark, "valid_ledger", tables_dir))
-    table = write_snapshots(bad, table_folder(spark, "ledger_quarantine", tables_dir))
-    return spark.read.schema(bad.schema).parquet(table).select("row_seq", "as_of_date", "policy_no", "reason")
+    others unchanged in a table of valid lines. Returns the former.
+
+    Both tables then hold the lines of this ledger only: one that was put right
+    moves from the first to the second."""
+    ledger = pipeline.ledger(spark, tables_dir)
+    good, bad = ledger_checks.split_quarantine(ledger)
+    dates = snapshots_of(ledger)
+    replace_snapshots(good, table_folder(spark, "valid_ledger", tables_dir), dates)
+    stored = replace_snapshots(bad, table_folder(spark, "ledger_quarantine", tables_dir), dates)
+    return stored.select("row_seq", "as_of_date", "policy_no", "reason")
 
 
 def resent_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,10 +120,13 @@ def ri_commission_restatement(spark: SparkSession, tables_dir: str) -> DataFrame
     return analytics.ri_commission_restatement(pipeline.segments(spark, tables_dir))
 
 
-def merge_segment_snapshot(segments: DataFrame, table: str) -> None:
-    """Merge segments of one or more snapshots into the segments table:
-    their snapshots are replaced whole, other snapshots are left untouched."""
-    write_snapshots(segments.select(*SEGMENT_COLUMNS), table)
+def merge_segment_snapshots(ledger: DataFrame, table: str) -> DataFrame:
+    """Merge the segments of the snapshots in `ledger` into the segments table:
+    their snapshots are replaced whole, other snapshots are left untouched.
+    Returns the whole table."""
+    segments = rollup_segments(ledger).select(*SEGMENT_COLUMNS)
+    replace_snapshots(segments, table, snapshots_of(ledger))
+    return ledger.sparkSession.read.schema(segments.schema).parquet(table).select(*SEGMENT_COLUMNS)
 
 
 def segment_snapshot_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,18 +138,18 @@ def segment_snapshot_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     table = table_folder(spark, "segments", tables_dir)
     ledger = pipeline.ledger(spark, tables_dir)
-    for (date,) in ledger.select("as_of_date").distinct().orderBy("as_of_date").collect():
-        merge_segment_snapshot(rollup_segments(ledger.where(F.col("as_of_date") == F.lit(date))), table)
-    return spark.read.parquet(table).select(*SEGMENT_COLUMNS)
+    # Without a snapshot, the merge of nothing leaves an empty table to read.
+    for part in [ledger.where(F.col("as_of_date") == F.lit(d)) for d in snapshots_of(ledger)] or [ledger]:
+        merged = merge_segment_snapshots(part, table)
+    return merged
 
 
 def policy_segments_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """In-scope segments with classifications and calendar exposure, stored
     per snapshot."""
     segs = exposure.add_exposure(pipeline.segments(spark, tables_dir))
-    table = table_folder(spark, "policy_segments", tables_dir)
-    write_snapshots(segs, table)
-    return spark.read.parquet(table)
+    dates = snapshots_of(pipeline.ledger(spark, tables_dir))
+    return replace_snapshots(segs, table_folder(spark, "policy_segments", tables_dir), dates)
 
 
 def snapshot_movement_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,6 +187,49 @@ def premium_quantiles_by_class(spark: SparkSession, tables_dir: str) -> DataFram
     return analytics.premium_quantiles(pipeline.ledger(spark, tables_dir))
 
 
+# ------------------------------------------------------------------ policies and parties
+
+
+def peak_cover_by_insured(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Largest premium in force on one day per insured party: where risk accumulates."""
+    return policy_events.peak_cover(pipeline.segments(spark, tables_dir))
+
+
+def insured_party_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Insured names that are probably one party, misspellings included."""
+    return parties.similar_names(pipeline.ledger(spark, tables_dir))
+
+
+def intermediary_at_claim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The intermediary that held the policy when each claim was booked."""
+    return policy_events.holder_at_claim(pipeline.ledger(spark, tables_dir))
+
+
+def policy_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When the branch, class or intermediary of a policy changed."""
+    return policy_events.change_history(pipeline.ledger(spark, tables_dir))
+
+
+def claim_frequency_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Effect of class, branch and term on the number of claims, the others held equal."""
+    return frequency.frequency_factors(frequency.claim_cells(pipeline.ledger(spark, tables_dir)))
+
+
+def aggregate_limit_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day by day, how claims use up the retention of capped excess-of-loss policies."""
+    return policy_events.limit_use(pipeline.ledger(spark, tables_dir), pipeline.xol_terms(spark, tables_dir))
+
+
+def insured_counts_any_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct insured parties for any mix of snapshot, branch, class and type.
+
+    The summaries are stored per snapshot. Those of a new snapshot are added to the
+    table from its own lines, and every level is answered from the table alone."""
+    ledger, table = pipeline.ledger(spark, tables_dir), table_folder(spark, "insured_summaries", tables_dir)
+    stored = replace_snapshots(parties.insured_summaries(ledger), table, snapshots_of(ledger))
+    return parties.insured_counts(stored)
+
+
 # ------------------------------------------------------------------ lookups
 
 
