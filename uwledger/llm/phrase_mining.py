@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -101,7 +102,7 @@ def to_count(
 
 
 def count_phrases(docs: DataFrame, proposed: Known | None = None, frequent: Known | None = None) -> DataFrame:
-    """Rows (lang, words, phrase, n) of the phrases that `to_count` chooses, and of
+    """Rows (lang, phrase, n, words) of the phrases that `to_count` chooses, and of
     all words unless they were counted before. The row with no words has the
     number of all words. `docs` has the columns lang and text."""
 
@@ -109,26 +110,27 @@ def count_phrases(docs: DataFrame, proposed: Known | None = None, frequent: Know
         for batch in arrow_batches(batches, 8 << 20):
             for lang in batch.column(0).unique().to_pylist():
                 texts = texts_as_bytes(batch.column(1).filter(pc.equal(batch.column(0), lang)))
-                for words, phrases, n in phrases_of(b"\n".join(texts), lang, proposed, frequent):
-                    columns = [pa.array([lang] * len(n), pa.string()), pa.array([words] * len(n), pa.int32()), phrases, pa.array(n, pa.int64())]
-                    yield pa.RecordBatch.from_arrays(columns, ["lang", "words", "phrase", "n"])
+                for phrases, n in phrases_of(b"\n".join(texts), lang, proposed, frequent):
+                    columns = [pa.array([lang] * len(n), pa.string()), phrases, pa.array(n, pa.int64())]
+                    yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n"])
 
-    found = docs.select("lang", "text").mapInArrow(run, "lang string, words int, phrase string, n long")
-    return found.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
+    found = docs.select("lang", "text").mapInArrow(run, "lang string, phrase string, n long")
+    words = F.when(F.col("phrase") == "", F.lit(0)).otherwise(F.size(F.split("phrase", " ")))
+    return found.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).withColumn("words", words)
 
 
-def phrases_of(text: bytes, lang: str, proposed: Known | None, frequent: Known | None) -> Iterator[tuple[int, pa.Array, Sequence[int]]]:
-    """Number of words, phrases and counts within one text of several lines."""
+def phrases_of(text: bytes, lang: str, proposed: Known | None, frequent: Known | None) -> Iterator[tuple[pa.Array, Sequence[int]]]:
+    """Phrases of each size and their counts within one text of several lines."""
     data = text.translate(LETTERS)
-    numbers: dict[bytes, int] = {}
     words = data.split()
-    code = np.fromiter((numbers.setdefault(w, len(numbers)) for w in words), np.int64, len(words))
     if not words:
         return
+    numbers = {w: i for i, w in enumerate(dict.fromkeys(words))}
+    code = np.array(array("q", list(map(numbers.__getitem__, words))), np.int64)
     names = pa.array(list(numbers), pa.string())
     if frequent is None:
-        yield 0, pa.array([""]), [len(words)]
-        yield 1, names, np.bincount(code)
+        yield pa.array([""]), [len(words)]
+        yield names, np.bincount(code)
 
     letters = np.frombuffer(data, np.uint8)
     inside = (letters != 32) & (letters != 10)
@@ -139,18 +141,17 @@ def phrases_of(text: bytes, lang: str, proposed: Known | None, frequent: Known |
     chosen = to_count(hashes[code], piece[1:] == piece[:-1], proposed, frequent)
     for size, begins in enumerate(chosen, 2):
         at = np.flatnonzero(begins)
-        key = code[at]
-        for k in range(1, size):
-            if len(names) ** (k + 1) >= 1 << 63:
-                key = np.unique(key, return_inverse=True)[1]
-            key = key * len(names) + code[at + k]
-        _, first, n = np.unique(key, return_index=True, return_counts=True)
-        parts = [names.take(pa.array(code[at[first] + k])) for k in range(size)]
-        yield size, pc.binary_join_element_wise(*parts, " "), n
+        parts = [code[at + k] for k in range(size)]
+        if len(names) ** size < 1 << 63:
+            key, n = np.unique(sum(part * len(names) ** (size - k) for k, part in enumerate(parts, 1)), return_counts=True)
+            parts = [key // len(names) ** (size - k) % len(names) for k in range(1, size + 1)]
+        else:
+            parts, n = np.unique(np.stack(parts), axis=1, return_counts=True)
+        yield pc.binary_join_element_wise(*[names.take(pa.array(part)) for part in parts], " "), n
 
 
 def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, sample_of: int = SAMPLE_OF) -> DataFrame:
-    """Exact counts (lang, words, phrase, n) of all phrases of one to three words
+    """Exact counts (lang, phrase, n, words) of all phrases of one to three words
     that stand `min_count` times or more in their language, and the number of all
     words as a phrase of none.
 
