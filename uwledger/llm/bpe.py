@@ -17,7 +17,7 @@ from .shared import arrow_batches, read_documents, schema_with, texts_as_bytes
 
 WORD_BPE = "word_bpe_49k.json"
 CHUNK_WORDS = 1
-KNOWN_CHUNKS = 1 << 20
+KNOWN_CHUNKS = 1 << 19
 SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 

@@ -6,10 +6,12 @@ import hashlib
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import accumulate, chain, pairwise
+from itertools import pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -69,6 +71,9 @@ class ByteTokenizer:
             return self.slow.encode(text, add_special_tokens=False).ids
         return self.fast.encode_ordinary(text)
 
+    def decode(self, ids: list[int]) -> bytes:
+        return self.fast.decode_bytes(ids) if self.fast else b"".join(map(self.tokens.__getitem__, ids))
+
 
 def byte_letters() -> dict[str, int]:
     """The byte for each letter of a byte-level vocabulary: printable bytes stand for
@@ -92,6 +97,9 @@ class PieceTokenizer:
     def encode(self, text: str) -> list[int]:
         return self.model.encode(text, num_threads=1)
 
+    def decode(self, ids: list[int]) -> bytes:
+        return b"".join(itemgetter(*ids, 0)(self.tokens)[:-1])
+
 
 @dataclass
 class Alignment:
@@ -109,18 +117,22 @@ class Aligner:
     Both encode the whole text. Where a token that begins with a space starts in
     both at the same byte, the tokens before it end together: there a window ends.
     Most windows are single words. The alignment of a window follows from its ids
-    alone, so it is worked out once for each pair of id tuples and kept (up to
-    `known` of them; then the store starts afresh).
+    alone, so it is worked out once for each tuple of ids and kept (up to `known`
+    of them; then the store starts afresh).
     """
 
     def __init__(self, a_path: str, b_path: str, known: int = KNOWN_WINDOWS):
         self.a, self.b, self.known = ByteTokenizer(a_path), PieceTokenizer(b_path), known
-        self.sizes = [np.array([len(t) for t in tokenizer.tokens]) for tokenizer in (self.a, self.b)]
-        self.spaced = [np.array([t[:1] == b" " for t in tokenizer.tokens]) for tokenizer in (self.a, self.b)]
+        self.first_b = len(self.a.tokens)  # ids of B follow those of A
+        tokens = [*self.a.tokens, *self.b.tokens]
+        self.sizes = np.array([len(t) for t in tokens], np.int32)
+        self.spaced = np.array([t[:1] == b" " for t in tokens])
+        ids = [*range(len(self.a.tokens)), *range(len(self.b.tokens))]
+        self.names = [f"{i}{end}" for n, i in enumerate(ids) for end in (",", "|" if n < self.first_b else ";")]
         self.forget()
 
     def forget(self) -> None:
-        self.numbers: dict[tuple[bytes, bytes], int] = {}
+        self.numbers: dict[bytes, int] = {}  # by the ids of A and then of B
         self.groups: list[str] = []  # of each window, as text
         self.links: list[bytes] = []  # pairs of ids, four bytes each
 
@@ -132,56 +144,69 @@ class Aligner:
             a, b = (self.a.encode(" " + text), self.b.encode(text)) if text else ([], [])
             if text:
                 whole = b" " + text.encode()
-                if any(b"".join(map(t.tokens.__getitem__, ids)) != whole for t, ids in ((self.a, a), (self.b, b))):
+                if self.a.decode(a) != whole or self.b.decode(b) != whole:
                     a, b = [], []
             ids_a.append(a)
             ids_b.append(b)
         n_a, n_b = list(map(len, ids_a)), list(map(len, ids_b))
-        a, b = (np.fromiter(chain.from_iterable(ids), "<u4", sum(n)) for ids, n in ((ids_a, n_a), (ids_b, n_b)))
+        a, b = (np.frombuffer(b"".join([array("I", part) for part in ids]), np.uint32) for ids in (ids_a, ids_b))
+        b = b + np.uint32(self.first_b)
         cut_a, cut_b = self.cuts(a, b)
-        data_a, data_b = a.tobytes(), b.tobytes()
-        at_a, at_b = ((4 * np.append(cut, len(ids))).tolist() for cut, ids in ((cut_a, a), (cut_b, b)))
-        windows = np.empty(len(cut_a), np.int64)
-        for k, (i, j, m, n) in enumerate(zip(at_a, at_a[1:], at_b, at_b[1:])):
-            key = data_a[i:j], data_b[m:n]
-            number = self.numbers.get(key)
-            windows[k] = self.learn(key) if number is None else number
-        return Alignment(n_a, n_b, windows, np.searchsorted(cut_a, np.cumsum(n_a)))
+        per_a, per_b = np.diff(np.append(cut_a, len(a))), np.diff(np.append(cut_b, len(b)))
+        ends = np.cumsum(per_a + per_b)
+        ids = np.empty(len(a) + len(b), "<u4")
+        ids[np.arange(len(a)) + np.repeat(ends - per_b - np.cumsum(per_a), per_a)] = a
+        ids[np.arange(len(b)) + np.repeat(ends - np.cumsum(per_b), per_b)] = b
+        data, ends = ids.tobytes(), (4 * ends).tolist()
+        windows = [data[i:j] for i, j in zip([0, *ends], ends)]
+        numbers = list(map(self.numbers.get, windows))
+        if None in numbers:
+            self.learn(list({w for w, n in zip(windows, numbers) if n is None}))
+            numbers = list(map(self.numbers.__getitem__, windows))
+        return Alignment(n_a, n_b, np.array(array("q", numbers), np.int64), np.searchsorted(cut_a, np.cumsum(n_a)))
 
     def cuts(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions in both id lists where a window begins."""
         starts, spaced = [], []
-        for ids, sizes, space in zip((a, b), self.sizes, self.spaced):
-            size = sizes[ids]
-            spaced.append(np.flatnonzero(space[ids]))
+        for ids in (a, b):
+            size = self.sizes[ids]
+            spaced.append(np.flatnonzero(self.spaced[ids]))
             starts.append((np.cumsum(size) - size)[spaced[-1]])
-        found = np.zeros((2, int(self.sizes[0][a].sum()) + 1), bool)
+        found = np.zeros((2, int(self.sizes[a].sum()) + 1), bool)
         found[0, starts[0]] = found[1, starts[1]] = True
         return spaced[0][found[1, starts[0]]], spaced[1][found[0, starts[1]]]
 
-    def learn(self, key: tuple[bytes, bytes]) -> int:
-        a, b = (np.frombuffer(ids, "<u4").tolist() for ids in key)
-        links, groups = align_ids(a, b, self.a.tokens, self.b.tokens)
-        self.links.append(np.array(links, "<u4").tobytes())
-        self.groups.append(";".join(f"{','.join(map(str, g))}|{','.join(map(str, h))}" for g, h in groups))
-        self.numbers[key] = len(self.numbers)
-        return self.numbers[key]
-
-
-def align_ids(
-    a: list[int], b: list[int], a_tokens: Sequence[bytes], b_tokens: Sequence[bytes]
-) -> tuple[list[tuple[int, int]], list[tuple[list[int], list[int]]]]:
-    """Links between tokens whose bytes overlap, and groups that end together."""
-    ends_a, ends_b = (list(accumulate(len(t[i]) for i in ids)) for t, ids in ((a_tokens, a), (b_tokens, b)))
-    links, groups, i, j, first = [], [], 0, 0, (0, 0)
-    while i < len(a):
-        links.append((a[i], b[j]))
-        end_a, end_b = ends_a[i], ends_b[j]
-        i, j = i + (end_a <= end_b), j + (end_b <= end_a)
-        if end_a == end_b:
-            groups.append((a[first[0] : i], b[first[1] : j]))
-            first = i, j
-    return links, groups
+    def learn(self, windows: list[bytes]) -> None:
+        """Align new windows, all at once.
+
+        Each byte offset where a token of either side ends closes one link, between
+        the two tokens that cover the byte before it. Where both sides end, it also
+        closes a group."""
+        ids = np.frombuffer(b"".join(windows), "<u4")
+        side = ids >= self.first_b
+        a, b = ids[~side], ids[side]
+        ends_a, ends_b = np.cumsum(self.sizes[a]), np.cumsum(self.sizes[b])
+        ending = np.zeros(ends_a[-1] + 1, np.uint8)
+        ending[ends_a] = 1
+        ending[ends_b] += 2
+        ending = ending[ending > 0]
+        of_a, of_b, closed = ending & 1 > 0, ending & 2 > 0, ending == 3
+        before = lambda x: np.cumsum(x) - x
+        in_a, in_b, group = before(of_a), before(of_b), before(closed)
+        links = np.stack([a[in_a], b[in_b] - np.uint32(self.first_b)], axis=1).tobytes()
+
+        tokens = np.array([len(w) // 4 for w in windows])
+        window = np.repeat(np.arange(len(windows)), tokens)[~side][in_a]
+        link_ends = 8 * np.cumsum(np.bincount(window, minlength=len(windows)))
+        self.links += [links[i:j] for i, j in pairwise([0, *link_ends.tolist()])]
+
+        names = []
+        for part, groups in ((a, group[of_a]), (b, group[of_b])):
+            names.append(2 * part.astype(np.int64) + (np.diff(groups, append=-1) != 0))
+        order = np.argsort(np.concatenate([2 * group[of_a], 2 * group[of_b] + 1]), kind="stable")
+        names = list(map(self.names.__getitem__, np.concatenate(names)[order].tolist()))
+        self.groups += ["".join(names[i:j])[:-1] for i, j in pairwise([0, *np.cumsum(tokens).tolist()])]
+        self.numbers.update(zip(windows, range(len(self.numbers), len(self.groups))))
 
 
 @lru_cache(maxsize=1)
