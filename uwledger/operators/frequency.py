@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -34,7 +36,11 @@ def frequency_factors(cells: DataFrame) -> DataFrame:
 
     A snapshot has one cell for each combination of a few codes, so each is fitted
     in one task. Snapshots without claims have no rows.
+
+    Python workers on this machine import this package from where it lies; a cluster
+    gets it by --py-files.
     """
+    cells.sparkSession.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).parents[2]))
     return cells.groupBy("as_of_date").applyInPandas(fit_factors, FACTORS)
 
 
