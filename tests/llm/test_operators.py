@@ -6,10 +6,12 @@ import hashlib
 import itertools
 import math
 import os
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -52,6 +54,15 @@ def test_exact_duplicates(docs, rows):
     assert by_id(exact_dedup.exact_duplicates(docs), "keep_id", "group_size", "kept", "text_sha256") == want
 
 
+def test_fingerprints(rows):
+    for text in [t or "" for _, t, *_ in rows]:
+        words = re.findall("[^\x20\x09-\x0d]+", re.sub("[A-Z]+", lambda m: m[0].lower(), text))
+        shingles = [" ".join(words[i : i + 4]) for i in range(max(len(words) - 3, min(len(words), 1)))]
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        bits = [2 * sum(h >> k & 1 for h in hashes) > len(hashes) for k in range(64)]
+        assert simhash.fingerprint(text.encode()) == sum(b << k for k, b in enumerate(bits))
+
+
 def test_near_duplicates(docs, rows):
     points = {i: simhash.fingerprint((t or "").encode()) for i, t, *_ in rows}
     root = {i: i for i in points}
@@ -153,6 +164,15 @@ def test_tokens_equal_those_of_whole_texts(rows, name, chunk_words):
         assert decoded.decode() == whole.decode(want, skip_special_tokens=False)
 
 
+def test_tokens_with_a_store_that_is_always_full(rows):
+    texts = [(t or "").encode() for _, t, *_ in rows]
+    small, large = bpe.ChunkEncoder(TOKENIZER, known_chunks=50), bpe.ChunkEncoder(TOKENIZER)
+    want = list(large.encode(texts))
+    for _ in range(2):
+        assert [next(small.encode([t])) for t in texts] == want
+    assert len(small.known) + len(small.older) < len(large.known)
+
+
 def test_mix_reaches_its_targets(docs):
     taken = source_mix.words_taken(*source_mix.mix_sources(docs, block_words=16)).toPandas()
     assert (taken.taken <= 2 * taken["size"]).all()

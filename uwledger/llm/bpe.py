@@ -17,7 +17,7 @@ from .shared import arrow_batches, read_documents, schema_with, texts_as_bytes
 
 WORD_BPE = "word_bpe_49k.json"
 CHUNK_WORDS = 1
-KNOWN_CHUNKS = 1 << 19
+KNOWN_CHUNKS = 1 << 18
 SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 
@@ -27,9 +27,9 @@ class ChunkEncoder:
     A text is cut before white space, where a rolling hash of the four bytes
     before the cut is divisible by `chunk_words`. The cuts depend on nothing but
     the text near them, so texts that share a passage share its chunks, however
-    far it has moved. Each chunk is encoded once and kept (up to `known_chunks`
-    of them; beyond that the store starts afresh). The default cuts at every
-    word, which repeats most in prose.
+    far it has moved. Each chunk is encoded once and kept. When `known_chunks` of
+    them are in store, a new store begins, and takes from the one before it what
+    comes up again. The default cuts at every word, which repeats most in prose.
 
     Joining chunks is right only if the tokenizer makes the same tokens of the
     whole. That turns on the characters at the join, so each new pair of them is
@@ -47,13 +47,17 @@ class ChunkEncoder:
         self.edges: dict[str, int] = {}
         self.joins: dict[int, bool] = {}
         self.known: dict[bytes, tuple[bytes, bytes, int, int]] = {}
+        self.older: dict[bytes, tuple[bytes, bytes, int, int]] = {}
 
     def encode(self, texts: Sequence[bytes]) -> Iterator[tuple[bytes, bytes]]:
         """Per text: its ids as little-endian unsigned 32-bit integers, and the text decoded from them."""
         cut = [self.chunks(t) for t in texts]
         if len(self.known) > self.known_chunks:
-            self.known.clear()
-        self.learn(set(chain.from_iterable(cut)) - self.known.keys())
+            self.older, self.known = self.known, {}
+        new = set(chain.from_iterable(cut)) - self.known.keys()
+        again = new & self.older.keys()
+        self.known.update(zip(again, map(self.older.__getitem__, again)))
+        self.learn(new - again)
         for chunks in cut:
             parts = [self.known[c] for c in chunks]
             if len(parts) > 1 and not self.agree(chunks, parts):
@@ -141,7 +145,7 @@ def _encoded(docs, tokenizer_path, id_col, text_col, chunk_words, added, result)
     schema = schema_with(docs, [id_col], added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrow_batches(batches, 4 << 20):
+        for batch in arrow_batches(batches, 1 << 20):
             rows = [result(*r) for r in encoder(tokenizer_path, chunk_words).encode(texts_as_bytes(batch.column(1)))]
             columns = [pa.array(c) for c in zip(*rows)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], schema.names)
