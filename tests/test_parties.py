@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from uwledger.functions import normalize_name
 from uwledger.operators.frequency import DIMENSIONS, claim_cells, fit_factors
-from uwledger.operators.parties import LEVEL_COLUMNS
+from uwledger.operators.parties import LEVEL_COLUMNS, comparison_keys, similar_names
 from uwledger.plans import ledger_jobs
 from uwledger.sources import read_ledger
 
@@ -53,3 +53,24 @@ def test_planted_factors_are_found(spark):
         most = cells.groupby(dimension).claims.sum().idxmax()
         for value, f in values.items():
             assert got[dimension, value] == pytest.approx(f / values[most])
+
+
+def test_similar_names_share_few_keys(spark):
+    """Made-up names of 3 to 110 characters from few syllables, some with a letter changed."""
+    draw = np.random.default_rng(3)
+    syllables = ["KA", "RI", "MA", "SO", "TU", "BEN", "GAN", "LI"]
+    names = [("PT " * (i % 2) + "".join(draw.choice(syllables, 2 + i % 9 + 40 * (i % 50 == 0))))[:110] for i in range(700)]
+    names += [n[: len(n) // 2] + "X" + n[len(n) // 2 + 1 :] for n in names[::3]] + ["ABC", "ABCD", "ABCDE"]
+    lines = {n: 1 + i % 3 for i, n in enumerate(dict.fromkeys(names)) if len(n) > 2}
+    pieces = {n: {n[i : i + 3] for i in range(len(n) - 2)} for n in lines}
+    ranked, expected = sorted(lines, key=lambda n: (-lines[n], n)), {}
+    for i, n in enumerate(ranked):
+        alike = [(-len(pieces[n] & pieces[m]) / len(pieces[n] | pieces[m]), k, m) for k, m in enumerate(ranked[:i])]
+        if alike and -min(alike)[0] >= 0.7:
+            expected[n] = (min(alike)[2], -min(alike)[0])
+    ledger = spark.createDataFrame([(n,) for n, k in lines.items() for _ in range(k)], "insured_name string")
+    assert {r.insured_name: (r.match, r.similarity) for r in similar_names(ledger).collect()} == expected
+
+    keys = comparison_keys(spark.createDataFrame([*lines.items()], "name string, lines long"), 0.7)
+    shared = keys.groupBy("key", F.least("size", "other"), F.greatest("size", "other")).count()
+    assert shared.agg(F.sum(F.col("count") * (F.col("count") - 1) / 2)).first()[0] < len(lines) ** 2 / 20
