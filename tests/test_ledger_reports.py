@@ -9,6 +9,7 @@ import pytest
 
 from uwledger import schemas
 from uwledger.operators import analytics, corrections, development, ledger_checks, reports, segments
+from uwledger.plans import ledger_jobs
 
 from .test_worked_example import DEFAULTS, SNAPSHOT, ledger_rows
 
@@ -155,3 +156,8 @@ def test_snapshot_movement(spark):
     )
     got = rows(analytics.snapshot_movement(segs, SNAPSHOT, EARLIER), "cob", "uw_year")
     assert got == {("FR", 2025): (120, 150, 9, 4, -30), ("MV", 2024): (0, 5, 0, 1, -5)}
+
+
+def test_change_history_moves_lines_few_times(spark, tiny):
+    plan = ledger_jobs.policy_change_history(spark, tiny)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") <= 8

@@ -87,23 +87,32 @@ def change_history(ledger: DataFrame) -> DataFrame:
     terms = F.struct("branch", "cob", "account_name")
     lines = ledger.select(*POLICY, *LINE_ORDER, day_of(), terms.alias("terms")).dropDuplicates(["row_seq"])
     within = Window.partitionBy(*POLICY, "day").orderBy(*LINE_ORDER)
-    lines = lines.withColumn("previous", F.lag("terms").over(within))
-    days = lines.groupBy(*POLICY, "day").agg(F.max_by("terms", F.struct(*LINE_ORDER)).alias("last"))
-    days = carried_over(days, POLICY, F.last("last"), "previous_day").select(*POLICY, "day", "previous_day")
-    lines = lines.join(days, [*POLICY, "day"])
-    opens = ~F.coalesce("previous", "previous_day").eqNullSafe(F.col("terms"))
-    lines = lines.withColumn("opens", opens.cast("int")).drop("previous", "previous_day")
-
-    days = carried_over(lines.groupBy(*POLICY, "day").agg(F.sum("opens").alias("opened")), POLICY, F.sum("opened"), "before")
-    lines = lines.join(days.select(*POLICY, "day", "before"), [*POLICY, "day"])
-    number = F.coalesce("before", F.lit(0)) + F.sum("opens").over(within)
-    versions = lines.withColumn("version", number.cast("int")).groupBy(*POLICY, "version", "terms").agg(
-        F.min("booked_at").alias("valid_from"), F.count(F.lit(1)).alias("lines")
+    previous = F.lag("terms").over(within)
+    lines = lines.withColumn("changes", (previous.isNotNull() & ~previous.eqNullSafe(F.col("terms"))).cast("int"))
+    lines = lines.withColumn("first_of_day", previous.isNull())
+
+    order = F.struct(*LINE_ORDER)
+    days = lines.groupBy(*POLICY, "day").agg(
+        F.min_by("terms", order).alias("first"), F.max_by("terms", order).alias("last"), F.sum("changes").alias("changes")
     )
-    following = versions.select(*POLICY, (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
-    return versions.join(following, [*POLICY, "version"], "left").select(
-        *POLICY, "version", "terms.branch", "terms.cob", "terms.account_name", "valid_from", "valid_to", "lines"
+    by_day = Window.partitionBy(*POLICY).orderBy("day")
+    days = days.withColumn("opens", (~F.lag("last").over(by_day).eqNullSafe(F.col("first"))).cast("int"))
+    # The version of the first line of each day.
+    begins = F.sum(F.col("opens") + F.col("changes")).over(by_day) - F.col("changes")
+    days = days.select(*POLICY, "day", "opens", begins.alias("begins"))
+
+    lines = lines.join(days, [*POLICY, "day"])
+    lines = lines.withColumn("version", (F.col("begins") + F.sum("changes").over(within)).cast("int"))
+    # A line that opens a version also ends the one before it.
+    opener = (F.col("changes") == 1) | (F.col("first_of_day") & (F.col("opens") == 1))
+    none = lambda c: F.lit(None).cast(lines.schema[c].dataType)
+    own = F.struct("version", "terms", F.col("booked_at").alias("valid_from"), none("booked_at").alias("valid_to"), F.lit(1).alias("lines"))
+    ended = F.struct((F.col("version") - 1).alias("version"), none("terms").alias("terms"), none("booked_at").alias("valid_from"), F.col("booked_at").alias("valid_to"), F.lit(0).alias("lines"))
+    parts = F.when(opener & (F.col("version") > 1), F.array(own, ended)).otherwise(F.array(own))
+    versions = lines.select(*POLICY, F.inline(parts)).groupBy(*POLICY, "version").agg(
+        F.max("terms").alias("terms"), F.min("valid_from").alias("valid_from"), F.min("valid_to").alias("valid_to"), F.sum("lines").alias("lines")
     )
+    return versions.select(*POLICY, "version", "terms.branch", "terms.cob", "terms.account_name", "valid_from", "valid_to", "lines")
 
 
 def limit_use(ledger: DataFrame, terms: DataFrame, s: Settings = DEFAULT) -> DataFrame:
