@@ -7,11 +7,12 @@ import glob
 import os
 import tempfile
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from uwledger.plans import ledger_jobs
 from uwledger.sources import export_csv, read_ledger, read_text_sheet, snapshots_of, write_snapshots
-from uwledger.sources.sinks import plain_number
+from uwledger.sources.sinks import OPEN_FILES, plain_number
 
 
 def fresh_dir() -> str:
@@ -66,3 +67,15 @@ def test_csv_export_plain_numbers(spark):
     assert "3000000000" in text and "0.0015" in text and "E" not in text
     back = read_text_sheet(spark, root + "/sheet/as_of_date=2025-01-31", ("big", "small", "gone")).collect()
     assert back[0].big == "3000000000" and back[0].gone is None
+
+
+def test_snapshots_are_written_without_a_sort(spark, monkeypatch):
+    """Tasks keep the files of several snapshots open instead of sorting their rows."""
+    save, seen = DataFrameWriter.save, []
+    monkeypatch.setattr(DataFrameWriter, "save", lambda *a: seen.append(int(spark.conf.get(OPEN_FILES))) or save(*a))
+    before, table = spark.conf.get(OPEN_FILES), fresh_dir() + "/table"
+    dates = [dt.date(2026, 1 + i % 6, 1) for i in range(60)]
+    df = spark.createDataFrame([(d, i) for i, d in enumerate(dates)], "as_of_date date, n long")
+    write_snapshots(df, table)
+    assert seen[0] > 1 and spark.conf.get(OPEN_FILES) == before
+    assert sorted((r.n, r.as_of_date) for r in spark.read.parquet(table).collect()) == [*enumerate(dates)]
