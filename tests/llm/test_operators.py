@@ -144,6 +144,19 @@ def test_repeats_with_null_and_repeated_ids(spark):
     assert left == sorted([(0, a), (0, ""), (0, b), (4, "."), (4, "short"), (5, ""), (5, "!"), (3, "")])
 
 
+def test_repeats_move_the_texts_once(spark, docs, tmp_path, capsys):
+    docs.select("doc_id", "text").write.parquet(f"{tmp_path}/docs")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left = repeats.remove_repeats(spark.read.parquet(f"{tmp_path}/docs"))
+        left.collect()
+        left.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "ReusedExchange" in capsys.readouterr().out
+
+
 def test_maximal_repeats_have_all_their_places():
     found = list(repeats.maximal_repeats([b"xabcdey", b"zabcdez", b"abcdq"], 3))
     assert (4, [(2, 0), (0, 1), (1, 1)]) in [(n, sorted(p, key=lambda x: (x[1], x[0]))) for n, p in found]

@@ -53,6 +53,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         order = [F.asc_nulls_first("doc"), F.xxhash64(text_col)]
         docs = docs.repartitionByRange(*order).sortWithinPartitions(*order)
         docs = stored(docs.withColumn("doc", F.monotonically_increasing_id()), "numbered")
+    # No number is null now. Where Spark knows that, both joins below read the same rows.
+    docs = docs.withColumn("doc", F.coalesce("doc", F.lit(0)))
 
     def file_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrow_batches(batches):
