@@ -6,10 +6,12 @@ import hashlib
 import itertools
 import math
 import os
+import random
 import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -261,6 +263,15 @@ def test_likelihood_counts(docs, rows):
         assert got[i][3] == pytest.approx(base) and got[i][4] < 0
 
 
+def test_words_end_at_ascii_spaces_only():
+    """Made-up texts of odd spaces and letters."""
+    draw = random.Random(3)
+    texts = [None, "", " ", *("".join(draw.choices("aBÉİ\0\x1c\x85\u2003\xa0 \t\n\v\f\r  ", k=draw.randint(0, 12))) for _ in range(2000))]
+    want = [[*(t or "").encode().lower().split(), b""] for t in texts]
+    words, lengths = lm_scoring.words_of(pa.array(texts))
+    assert lengths.tolist() == [len(w) for w in want] and words.to_pylist() == [w for text in want for w in text]
+
+
 def test_likelihood_learns_from_every_taught_text(spark):
     """Made-up texts: one of 4000 has a sequence of its own."""
     draw = np.random.default_rng(4)
@@ -305,6 +316,14 @@ def test_recurrent_gradients():
         assert gradients[name][at] == pytest.approx((up - down) / 2e-5, rel=1e-3), name
 
 
+def test_recurrent_probabilities_add_up_with_large_weights():
+    model = RecurrentModel.new([9, 7, 5, 3, 2], 4, 3)
+    model.p["classes"] *= 5000
+    model.p["words"] *= 5000
+    state = np.full((6, 4), 0.5, np.float32)
+    assert np.exp(model.log_probabilities(state, np.arange(6))).sum() == pytest.approx(1)
+
+
 def test_document_lengths_across_blocks(spark, tmp_path):
     files = {"a": [5, 6, 0, 0, 7, 8, 9, 1, 2, 0, 3], "b": [0], "c": [], "d": [4, 4, 4, 4, 4, 4, 4]}
     for name, ids in files.items():

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 from math import isqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .recurrent import END, Moments, RecurrentModel
-from .shared import arrow_batches, read_documents, schema_with, stored, texts_as_bytes
+from .shared import arrow_batches, read_documents, schema_with, stored
 
 VOCABULARY = 2000  # most frequent words that the recurrent model tells apart in any case
 SEEN = 20  # times that any further word must be taught to be told apart too
@@ -27,8 +27,19 @@ SLICE = 1 << 14  # parameters in one row
 END_WORD = b""  # no word is empty
 
 
-def words_of(text: bytes) -> list[bytes]:
-    return [*text.lower().split(), END_WORD]
+def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts in a row, each text with its end, and how many each has."""
+    texts = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    # What follows the last space is no word, so it stands for the end.
+    texts = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(texts, "", " "))
+    words = pc.ascii_split_whitespace(texts)
+    return words.flatten().cast(pa.binary()), pc.list_value_length(words).to_numpy(zero_copy_only=False)
+
+
+def numbers_of(words: pa.Array, numbers: dict[bytes, int]) -> np.ndarray:
+    """The number of each word; those that have none share the one after the last."""
+    place = pc.fill_null(pc.index_in(words, pa.array(numbers, pa.binary())), len(numbers))
+    return np.array([*numbers.values(), len(numbers)], np.int32)[place.to_numpy(zero_copy_only=False)]
 
 
 def score_texts(
@@ -72,17 +83,17 @@ def score_texts(
     schema = schema_with(docs, [id_col], added)
 
     def score(group: pa.Table, asked: pa.Table) -> pa.Table:
-        known = dict(zip(asked.column("word").to_pylist(), zip(range(len(asked)), asked.column("count").to_pylist())))
-        count = np.array([c for _, c in known.values()], np.int64)
-        number = np.array([numbers.get(w, len(top)) for w in known])
-        texts = [t for part in group.column(text_col).chunks for t in texts_as_bytes(part)]
-        places = [np.array([known[w][0] for w in words_of(t)]) for t in texts]
+        known = asked.column("word").combine_chunks()
+        count = asked.column("count").to_numpy()
+        number = numbers_of(known, numbers)
+        words, lengths = words_of(group.column(text_col).combine_chunks())
+        place, begin = pc.index_in(words, known).to_numpy(), np.cumsum(lengths) - lengths
         base = np.log10(count + 1) - np.log10(total + distinct + 1)
         within = np.where(number == len(top), np.log10(count + 1) - np.log10(rare), 0)
-        scores = model.score([number[p] for p in places]) / np.log(10) + [within[p].sum() for p in places]
+        scores = model.score(np.split(number[place], begin[1:])) / np.log(10) + np.add.reduceat(within[place], begin)
         columns = [
-            group.column(id_col), pa.array(list(map(len, places)), pa.int64()), pa.array([int((count[p] > 0).sum()) for p in places], pa.int64()),
-            pa.array([total] * len(places), pa.int64()), pa.array([float(base[p].sum()) for p in places]), pa.array(scores),
+            group.column(id_col), pa.array(lengths, pa.int64()), pa.array(np.add.reduceat(count[place] > 0, begin, dtype=np.int64)),
+            pa.array([total] * len(lengths), pa.int64()), pa.array(np.add.reduceat(base[place], begin)), pa.array(scores),
         ]
         return pa.table(columns, schema.names)
 
@@ -109,12 +120,12 @@ def fit_in_parts(texts: DataFrame, model: RecurrentModel, numbers: dict[bytes, i
 
 def _fit_partition(batches: Iterator[pa.RecordBatch], model: RecurrentModel, numbers: dict[bytes, int], rate: float) -> Iterator[pa.RecordBatch]:
     model = model.with_flat(model.flat())
-    moments, rare, n = Moments(model.p), len(numbers), 0
+    moments, n = Moments(model.p), 0
     for batch in arrow_batches(batches):
-        texts = [np.array([numbers.get(w, rare) for w in words_of(t)]) for t in texts_as_bytes(batch.column(0))]
-        if texts:
-            model.fit(texts, moments, rate)
-            n += sum(map(len, texts))
+        if batch.num_rows:
+            words, lengths = words_of(batch.column(0))
+            model.fit([numbers_of(words, numbers)], moments, rate)
+            n += len(words)
     if n:
         row = model.flat()
         yield _slices({i: (n, row[start : start + SLICE]) for i, start in enumerate(range(0, len(row), SLICE))})
@@ -139,11 +150,11 @@ def _slices(rows: dict[int, tuple[int, np.ndarray]]) -> pa.RecordBatch:
 
 def _count_words(group: pa.Table) -> pa.Table:
     """The distinct words of a group, and how often its taught texts have them."""
-    counts: Counter[bytes] = Counter()
-    for batch in group.to_batches():
-        for text, taught in zip(texts_as_bytes(batch.column(1)), batch.column(2).to_pylist()):
-            counts.update(words_of(text) if taught else dict.fromkeys(words_of(text), 0))
-    columns = [pa.array([group.column(3)[0].as_py()] * len(counts), pa.int32()), pa.array(counts, pa.binary()), pa.array(counts.values(), pa.int64())]
+    words, lengths = words_of(group.column(1).combine_chunks())
+    words, taught = words.dictionary_encode(), np.repeat(group.column(2).to_numpy(), lengths)
+    distinct = words.dictionary
+    counts = np.bincount(words.indices.to_numpy()[taught], minlength=len(distinct))
+    columns = [pa.array([group.column(3)[0].as_py()] * len(distinct), pa.int32()), distinct, pa.array(counts, pa.int64())]
     return pa.table(columns, ["_chunk", "word", "n"])
 
 

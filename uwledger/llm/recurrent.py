@@ -8,19 +8,32 @@ from math import isqrt
 
 import numpy as np
 
+TABLES = ("word_update", "word_reset", "word_new")  # a row for each token that is read
 END = 0  # number of the end of a text, which also starts the next one
 WINDOW = 32  # steps between updates, and between output layers when scoring
 STREAMS = 256  # texts read side by side when fitting, at most
 SCORED = 1 << 15  # tokens that go through the output layer at once
+LARGE = 60  # up to here, sums of exponentials fit into 32 bits
+BLOCK = 512  # tokens or rows worked on at once, so that they stay in the processor's cache
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+    """Overwrites `x`."""
+    x *= 0.5
+    np.tanh(x, out=x)
+    x += 1
+    x *= 0.5
+    return x
 
 
-def log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(-1, keepdims=True)
-    return x - np.log(np.exp(x).sum(-1, keepdims=True))
+def softmax(x: np.ndarray, chosen: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Replace `x` by its exponentials, up to a factor for each column; return the
+    values at `chosen`, one a column, from before and the sum of each column."""
+    if x.max() > LARGE or x.min() < -LARGE:
+        x -= x.max(0)
+    picked = x[chosen]
+    np.exp(x, out=x)
+    return picked, np.ones(len(x), x.dtype) @ x
 
 
 class Moments:
@@ -29,6 +42,26 @@ class Moments:
     def __init__(self, p: dict[str, np.ndarray]):
         self.mean, self.square, self.done = {k: np.zeros_like(v) for k, v in p.items()}, {k: np.zeros_like(v) for k, v in p.items()}, 0
 
+    def descend(self, p: dict[str, np.ndarray], gradients: dict[str, np.ndarray], words: np.ndarray, rate: float) -> None:
+        """One update of `p` by Adam; of the tables, only the rows of `words` move."""
+        self.done += 1
+        rate, scale = rate / (1 - 0.9**self.done), 1 / (1 - 0.99**self.done)
+        for name, g in gradients.items():
+            parts = [words] if name in TABLES else [slice(i, i + BLOCK) for i in range(0, len(g), BLOCK)]
+            for at in parts:
+                change, mean, square = g[at], self.mean[name][at], self.square[name][at]
+                mean *= 0.9
+                mean += 0.1 * change
+                square *= 0.99
+                square += 0.01 * change * change
+                if name in TABLES:  # rows picked by number are copies
+                    self.mean[name][at], self.square[name][at] = mean, square
+                step = np.sqrt(square * scale)
+                step += 1e-6
+                np.divide(mean, step, out=step)
+                step *= rate
+                p[name][at] -= step
+
 
 @dataclass
 class RecurrentModel:
@@ -37,7 +70,7 @@ class RecurrentModel:
     Tokens are numbered by falling frequency and cut into classes of about equal
     weight (`bounds`), so the output costs a class and its members, not the
     vocabulary. The number after the last one stands for all rarer words, a class
-    of its own without members.
+    of its own without members. The last column of "classes" and "words" is a bias.
     """
 
     bounds: list[int]
@@ -51,11 +84,11 @@ class RecurrentModel:
         bounds = sorted({0, *edges.tolist(), len(counts)})
         random, n = np.random.default_rng(1), len(counts)
         draw = lambda *shape: (random.standard_normal(shape) * 0.1).astype(np.float32)
-        p = {
-            "table": draw(n + 1, 3 * hidden), "gates": draw(hidden, 2 * hidden), "new": draw(hidden, hidden),
-            "classes": draw(hidden, len(bounds)), "class_bias": np.zeros(len(bounds), np.float32),
-            "words": draw(n, hidden), "word_bias": np.log(np.array(counts, np.float32) + 1),
-        }
+        p = {name: np.ascontiguousarray(x) for name, x in zip(TABLES, np.hsplit(draw(n + 1, 3 * hidden), 3))}
+        p["update"], p["reset"] = map(np.ascontiguousarray, np.hsplit(draw(hidden, 2 * hidden), 2))
+        p["new"] = draw(hidden, hidden)
+        p["classes"] = np.column_stack([draw(hidden, len(bounds)).T, np.zeros(len(bounds), np.float32)])
+        p["words"] = np.column_stack([draw(n, hidden), np.log(np.array(counts, np.float32) + 1)])
         return cls(bounds, hidden, p)
 
     def flat(self) -> np.ndarray:
@@ -69,40 +102,62 @@ class RecurrentModel:
 
     def step(self, h: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, tuple]:
         """The state after reading one token each; an end clears the state before it."""
-        k, x = self.hidden, self.p["table"][tokens]
-        h = h * (tokens != END)[:, None]
-        gates = sigmoid(x[:, : 2 * k] + h @ self.p["gates"])
-        update, reset = gates[:, :k], gates[:, k:]
-        new = np.tanh(x[:, 2 * k :] + (reset * h) @ self.p["new"])
-        return new + update * (h - new), (h, gates, new)
+        p, ends = self.p, np.flatnonzero(tokens == END)
+        if len(ends):
+            h = h.copy()
+            h[ends] = 0
+        update, reset, new = (p[name].take(tokens, 0) for name in TABLES)
+        update += h @ p["update"]
+        reset += h @ p["reset"]
+        mixed = sigmoid(reset) * h
+        new += mixed @ p["new"]
+        np.tanh(new, out=new)
+        sigmoid(update)
+        after = h - new
+        after *= update
+        after += new
+        return after, (h, update, reset, mixed, new)
 
     def log_probabilities(self, h: np.ndarray, targets: np.ndarray, gradients: dict | None = None) -> np.ndarray:
         """Natural logarithm of each target's probability (for rare words, of their
         class). With `gradients`, adds those of the loss, and that of h as "h"."""
-        p = self.p
-        kind = np.searchsorted(self.bounds, targets, side="right") - 1
-        logs = log_softmax(h @ p["classes"] + p["class_bias"])
-        rows = np.arange(len(h))
-        out = logs[rows, kind]
+        classes, words = self.p["classes"], self.p["words"]
+        order = np.argsort(targets)
+        targets, h = targets[order], np.column_stack([h, np.ones(len(h), h.dtype)]).take(order, 0)
+        edges = np.searchsorted(targets, [*self.bounds, len(words) + 1])
+        kind, out = np.repeat(np.arange(len(classes)), np.diff(edges)), np.empty(len(h), h.dtype)
         if gradients is not None:
-            d = np.exp(logs)
-            d[rows, kind] -= 1
-            gradients["classes"], gradients["class_bias"], gradients["h"] = h.T @ d, d.sum(0), d @ p["classes"].T
-        order = np.argsort(kind, kind="stable")
-        edges = np.searchsorted(kind[order], np.arange(len(self.bounds)))
-        for low, high, a, b in zip(self.bounds, self.bounds[1:], edges, edges[1:]):
+            back, gradients["classes"], gradients["words"] = np.empty_like(h), np.zeros_like(classes), np.zeros_like(words)
+        for a in range(0, len(h), BLOCK):
+            at = slice(a, a + BLOCK)
+            x = classes @ h[at].T
+            chosen = kind[at], np.arange(x.shape[1])
+            picked, total = softmax(x, chosen)
+            out[at] = picked - np.log(total)
+            if gradients is not None:
+                x[chosen] -= total
+                gradients["classes"] += x @ (h[at] / total[:, None])
+                back[at] = x.T @ classes / total[:, None]
+        picked, totals, inner = np.zeros_like(out), np.ones_like(out), np.zeros_like(h) if gradients is not None else None
+        for low, high, a, b in zip(self.bounds, self.bounds[1:], edges.tolist(), edges[1:].tolist()):
             if a == b or high - low == 1:
                 continue
-            chosen = order[a:b]
-            logs = log_softmax(h[chosen] @ p["words"][low:high].T + p["word_bias"][low:high])
-            here = np.arange(b - a), targets[chosen] - low
-            out[chosen] += logs[here]
+            x, members = words[low:high] @ h[a:b].T, (targets[a:b] - low, np.arange(b - a))
+            picked[a:b], total = softmax(x, members)
+            totals[a:b] = total
             if gradients is not None:
-                d = np.exp(logs)
-                d[here] -= 1
-                gradients["words"][low:high], gradients["word_bias"][low:high] = d.T @ h[chosen], d.sum(0)
-                gradients["h"][chosen] += d @ p["words"][low:high]
-        return out
+                x[members] -= total
+                np.matmul(x, h[a:b] / total[:, None], out=gradients["words"][low:high])
+                np.matmul(x.T, words[low:high], out=inner[a:b])
+        out += picked - np.log(totals)
+        if gradients is not None:
+            back += inner / totals[:, None]
+        logs = np.empty_like(out)
+        logs[order] = out
+        if gradients is not None:
+            gradients["h"] = np.empty((len(h), self.hidden), h.dtype)
+            gradients["h"][order] = back[:, :-1]
+        return logs
 
     def fit(self, texts: Sequence[np.ndarray], moments: Moments, rate: float = 0.01) -> None:
         """One pass of truncated backpropagation through time over parallel streams of texts.
@@ -111,25 +166,15 @@ class RecurrentModel:
         gradients stop at a window's start. Updates follow Adam, whose `moments`
         go on from call to call; a word's row in the table moves only in windows
         that have the word."""
-        tokens = np.concatenate([[END], *texts])
+        tokens = np.concatenate([np.array([END], np.int32), *texts])
         streams = min(STREAMS, isqrt(len(tokens)) // 8 or 1)
         length = -(-(len(tokens) - 1) // streams)
         begin = np.linspace(0, len(tokens) - 1 - length, streams).astype(int)  # neighbours may overlap by a few tokens
-        places = begin[:, None] + np.arange(length)
-        inputs, targets = tokens[places].T, tokens[places + 1].T
         h = np.zeros((streams, self.hidden), np.float32)
         for start in range(0, length, WINDOW):
-            window = inputs[start : start + WINDOW]
-            h, gradients = self.backward(h, window, targets[start : start + WINDOW])
-            moments.done += 1
-            now = rate / (1 - 0.9**moments.done)
-            for k, g in gradients.items():
-                at = np.unique(window) if k == "table" else slice(None)
-                g = g[at]
-                mean = 0.9 * moments.mean[k][at] + 0.1 * g
-                square = 0.99 * moments.square[k][at] + 0.01 * g * g
-                moments.mean[k][at], moments.square[k][at] = mean, square
-                self.p[k][at] -= now * mean / (np.sqrt(square / (1 - 0.99**moments.done)) + 1e-6)
+            places = begin + np.arange(start, min(start + WINDOW, length))[:, None]
+            h, gradients = self.backward(h, tokens[places], tokens[places + 1])
+            moments.descend(self.p, gradients, np.unique(tokens[places]), rate)
 
     def backward(self, h: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, dict]:
         k, states, kept = self.hidden, [], []
@@ -137,25 +182,30 @@ class RecurrentModel:
             h, parts = self.step(h, tokens)
             states.append(h)
             kept.append(parts)
-        g = {name: np.zeros_like(v) for name, v in self.p.items()}
+        g: dict[str, np.ndarray] = {}
         self.log_probabilities(np.concatenate(states), targets.ravel(), g)
-        outer, back = g.pop("h").reshape(len(inputs), -1, k), np.zeros_like(h)
-        inner = np.zeros((*inputs.shape, 3 * k), np.float32)
+        outer, back = g.pop("h").reshape(*inputs.shape, k), np.zeros_like(h)
+        before, update, reset, mixed, new = map(np.stack, zip(*kept))
+        by_new, by_update, by_reset = (1 - update) * (1 - new * new), (before - new) * update * (1 - update), before * reset * (1 - reset)
+        d_update, d_reset, d_new = (np.empty_like(outer) for _ in TABLES)
         for t in range(len(inputs) - 1, -1, -1):
-            before, gates, new = kept[t]
-            back = back + outer[t]
-            update, reset = gates[:, :k], gates[:, k:]
-            d_new = back * (1 - update) * (1 - new * new)
-            d_mixed = d_new @ self.p["new"].T
-            d_gates = np.hstack([back * (before - new), d_mixed * before]) * gates * (1 - gates)
-            inner[t] = np.hstack([d_gates, d_new])
-            g["new"] += (reset * before).T @ d_new
-            g["gates"] += before.T @ d_gates
-            back = (back * update + d_mixed * reset + d_gates @ self.p["gates"].T) * (inputs[t] != END)[:, None]
-        order = np.argsort(inputs, axis=None, kind="stable")
-        words, first = np.unique(inputs.ravel()[order], return_index=True)
-        g = {name: v if name == "table" else v / inputs.size for name, v in g.items()}
-        g["table"][words] = np.add.reduceat(inner.reshape(-1, 3 * k)[order], first) / inputs.size
+            back += outer[t]
+            np.multiply(back, by_new[t], out=d_new[t])
+            d_mixed = d_new[t] @ self.p["new"].T
+            np.multiply(back, by_update[t], out=d_update[t])
+            np.multiply(d_mixed, by_reset[t], out=d_reset[t])
+            back *= update[t]
+            back += d_mixed * reset[t]
+            back += d_update[t] @ self.p["update"].T
+            back += d_reset[t] @ self.p["reset"].T
+            back[inputs[t] == END] = 0
+        words, place = np.unique(inputs, return_inverse=True)
+        for name, table, read, d in zip(("update", "reset", "new"), TABLES, (before, before, mixed), (d_update, d_reset, d_new)):
+            d = d.reshape(-1, k)
+            g[name], g[table] = read.reshape(-1, k).T @ d, np.zeros_like(self.p[table])
+            g[table][words] = np.stack([np.bincount(place.ravel(), column) for column in d.T], 1) / inputs.size
+        for name in g.keys() - set(TABLES):
+            g[name] /= inputs.size
         return h, g
 
     def score(self, texts: Sequence[np.ndarray]) -> np.ndarray:
