@@ -63,7 +63,7 @@ def upsert(
     parts = (partition, BUCKET)
     current = _existing(spark, table)
     if current is None:
-        write_snapshots(new, table, parts)
+        write_snapshots(new.repartition(*parts), table, parts)
         return
     # The partitions a batch touches number at most snapshots x buckets, so
     # they are listed and turned into a filter on the partition columns: only
@@ -78,8 +78,9 @@ def upsert(
         .select(*new.columns)
     )
     # Materialise before overwriting: the merged rows are read from the very
-    # partitions the write replaces.
-    kept.unionByName(new).write.mode("overwrite").parquet(staging)
+    # partitions the write replaces. Rows of one partition meet in one task, so
+    # that it gets one file and not one from every task.
+    kept.unionByName(new).repartition(*parts).write.mode("overwrite").parquet(staging)
     write_snapshots(spark.read.parquet(staging), table, parts)
 
 
