@@ -58,6 +58,12 @@ def test_csv_export_plain_numbers(spark):
     root = fresh_dir()
     ratio = spark.createDataFrame([(0.005480972606119549,), (1.25e-5,), (0.0,), (-2.5e25,)], "x double").select(plain_number(F.col("x")))
     assert [r[0] for r in ratio.collect()] == ["0.005480972606119549", "0.0000125", "0", "-25000000000000000000000000"]
+    texts = {
+        -0.0: "0", 0.001: "0.001", 9999999.5: "9999999.5", 1e7: "10000000", 12345678.123456789: "12345678.12345679",
+        -12345678901234.5: "-12345678901234.5", 1e17: "100000000000000000", float("nan"): None, float("inf"): None,
+    }
+    numbers = spark.createDataFrame([(x,) for x in texts], "x double").select(plain_number(F.col("x")))
+    assert [r[0] for r in numbers.collect()] == [*texts.values()]
     df = spark.createDataFrame(
         [(dt.date(2025, 1, 31), 3e9, 1.5e-3, None)], "as_of_date date, big double, small double, gone double"
     )
