@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tracemalloc
 from collections import Counter
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -71,6 +73,19 @@ def test_rows_without_texts(no_docs, odd_docs):
     assert token_alignment.link_statistics(odd_docs.where("text is null"), A, B).first()[1:] == (0,) * 6 + ("",)
 
 
+def test_a_share_takes_little_memory_beyond_its_rows():
+    known = token_alignment.Aligner(A, B)
+    texts = [(pa.array([i]), known.align(["one two three " * 10_000]), [""]) for i in range(20)]
+    n = sum(len(found.windows) for _, found, _ in texts)
+    assert n >= 600_000
+    tracemalloc.start()
+    try:
+        rows = sum(batch.num_rows for batch in token_alignment.share_rows(known, texts, 0, "doc_id"))
+        assert rows == 21 and tracemalloc.get_traced_memory()[1] < 4 * n
+    finally:
+        tracemalloc.stop()
+
+
 def test_both_encoders_agree():
     tokenizer = ByteTokenizer(A)
     assert tokenizer.fast is not None

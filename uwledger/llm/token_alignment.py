@@ -146,10 +146,10 @@ class Aligner:
                 whole = b" " + text.encode()
                 if self.a.decode(a) != whole or self.b.decode(b) != whole:
                     a, b = [], []
-            ids_a.append(a)
-            ids_b.append(b)
+            ids_a.append(array("I", a))  # a list takes ten times the memory
+            ids_b.append(array("I", b))
         n_a, n_b = list(map(len, ids_a)), list(map(len, ids_b))
-        a, b = (np.frombuffer(b"".join([array("I", part) for part in ids]), np.uint32) for ids in (ids_a, ids_b))
+        a, b = (np.frombuffer(b"".join(ids), np.uint32) for ids in (ids_a, ids_b))
         b = b + np.uint32(self.first_b)
         cut_a, cut_b = self.cuts(a, b)
         per_a, per_b = np.diff(np.append(cut_a, len(a))), np.diff(np.append(cut_b, len(b)))
@@ -163,7 +163,7 @@ class Aligner:
         if None in numbers:
             self.learn(list({w for w, n in zip(windows, numbers) if n is None}))
             numbers = list(map(self.numbers.__getitem__, windows))
-        return Alignment(n_a, n_b, np.array(array("q", numbers), np.int64), np.searchsorted(cut_a, np.cumsum(n_a)))
+        return Alignment(n_a, n_b, np.array(array("I", numbers), np.uint32), np.searchsorted(cut_a, np.cumsum(n_a)))
 
     def cuts(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions in both id lists where a window begins."""
@@ -237,8 +237,8 @@ def align_texts(docs: DataFrame, a_path: str, b_path: str, id_col: str = "doc_id
 
 
 def group_texts(known: Aligner, found: Alignment) -> Iterator[str]:
-    groups = list(map(known.groups.__getitem__, found.windows.tolist()))
-    return (";".join(groups[i:j]) for i, j in pairwise([0, *found.ends.tolist()]))
+    ends = pairwise([0, *found.ends.tolist()])
+    return (";".join(map(known.groups.__getitem__, found.windows[i:j].tolist())) for i, j in ends)
 
 
 def link_statistics(docs: DataFrame, a_path: str, b_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -263,7 +263,8 @@ def link_statistics(docs: DataFrame, a_path: str, b_path: str, id_col: str = "do
         for batch in arrow_batches(batches, 4 << 20):
             found = known.align(batch.column(1).to_pylist())
             digests = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in group_texts(known, found)]
-            texts.append((batch.column(0), found, digests))
+            ids = batch.column(0).take(pa.array(range(batch.num_rows)))  # a copy, as a column keeps the texts beside it
+            texts.append((ids, found, digests))
             size += batch.nbytes
             full = len(known.numbers) > known.known
             if full or size >= SHARE_BYTES:
@@ -304,7 +305,9 @@ def link_statistics(docs: DataFrame, a_path: str, b_path: str, id_col: str = "do
 def share_rows(known: Aligner, texts: list[tuple[pa.Array, Alignment, list[str]]], share: int, id_col: str) -> Iterator[pa.RecordBatch]:
     """A row for each text, with its windows numbered within the share, then one row
     with the links of those windows and the number of links between each pair of ids."""
-    windows, number, times = np.unique(np.concatenate([f.windows for _, f, _ in texts]), return_inverse=True, return_counts=True)
+    times = sum(np.bincount(found.windows, minlength=len(known.groups)) for _, found, _ in texts)
+    windows, number = np.flatnonzero(times), (np.cumsum(times > 0) - 1).astype("<u4")
+    times = times[windows]
     links = [known.links[w] for w in windows.tolist()]
     sizes = np.array([len(x) // 8 for x in links], np.int64)
     groups = np.array([known.groups[w].count("|") for w in windows.tolist()], np.int64)
@@ -317,12 +320,10 @@ def share_rows(known: Aligner, texts: list[tuple[pa.Array, Alignment, list[str]]
         arrays = [pa.array(columns.get(name, [None] * len(ids)), kind) for name, kind in ROW_TYPES.items()]
         return pa.RecordBatch.from_arrays([ids, *arrays], [id_col, *ROW_TYPES])
 
-    done = 0
     for id_column, found, digests in texts:
-        mine = number[done : done + len(found.windows)]
-        done += len(mine)
+        mine = number[found.windows]
         n_groups, n_links = sums(np.stack([groups[mine], sizes[mine]]), np.diff(found.ends, prepend=0))
-        packed = [mine[i:j].astype("<u4").tobytes() for i, j in pairwise([0, *found.ends.tolist()])]
+        packed = [mine[i:j].tobytes() for i, j in pairwise([0, *found.ends.tolist()])]
         counts = {"n_a": found.n_a, "n_b": found.n_b, "n_groups": n_groups, "n_links": n_links}
         yield batch(id_column, **counts, groups_sha256=digests, windows=packed)
     parts = [pa.array((pairs & 0xFFFFFFFF).astype(np.int32)), pa.array((pairs >> 32).astype(np.int32)), pa.array(n)]
