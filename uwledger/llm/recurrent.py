@@ -26,12 +26,13 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def softmax(x: np.ndarray, chosen: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def softmax(x: np.ndarray, chosen: np.ndarray, small: bool) -> tuple[np.ndarray, np.ndarray]:
     """Replace `x` by its exponentials, up to a factor for each column; return the
-    values at `chosen`, one a column, from before and the sum of each column."""
-    if x.max() > LARGE or x.min() < -LARGE:
+    values at `chosen`, one a column, from before and the sum of each column.
+    `chosen` counts row by row; `small` tells that no value is beyond LARGE."""
+    if not small and (x.max() > LARGE or x.min() < -LARGE):
         x -= x.max(0)
-    picked = x[chosen]
+    picked = x.take(chosen)
     np.exp(x, out=x)
     return picked, np.ones(len(x), x.dtype) @ x
 
@@ -126,27 +127,30 @@ class RecurrentModel:
         targets, h = targets[order], np.column_stack([h, np.ones(len(h), h.dtype)]).take(order, 0)
         edges = np.searchsorted(targets, [*self.bounds, len(words) + 1])
         kind, out = np.repeat(np.arange(len(classes)), np.diff(edges)), np.empty(len(h), h.dtype)
+        reach = np.abs(h).max(initial=0)
+        small_classes, small_words = (np.abs(w).sum(1).max() * reach < LARGE - 1 for w in (classes, words))
         if gradients is not None:
             back, gradients["classes"], gradients["words"] = np.empty_like(h), np.zeros_like(classes), np.zeros_like(words)
         for a in range(0, len(h), BLOCK):
             at = slice(a, a + BLOCK)
             x = classes @ h[at].T
-            chosen = kind[at], np.arange(x.shape[1])
-            picked, total = softmax(x, chosen)
+            chosen = kind[at] * x.shape[1] + np.arange(x.shape[1])
+            picked, total = softmax(x, chosen, small_classes)
             out[at] = picked - np.log(total)
             if gradients is not None:
-                x[chosen] -= total
+                x.reshape(-1)[chosen] -= total
                 gradients["classes"] += x @ (h[at] / total[:, None])
                 back[at] = x.T @ classes / total[:, None]
         picked, totals, inner = np.zeros_like(out), np.ones_like(out), np.zeros_like(h) if gradients is not None else None
+        members = (targets - np.array(self.bounds)[kind]) * np.diff(edges)[kind] + np.arange(len(h)) - edges[kind]
         for low, high, a, b in zip(self.bounds, self.bounds[1:], edges.tolist(), edges[1:].tolist()):
             if a == b or high - low == 1:
                 continue
-            x, members = words[low:high] @ h[a:b].T, (targets[a:b] - low, np.arange(b - a))
-            picked[a:b], total = softmax(x, members)
+            x = words[low:high] @ h[a:b].T
+            picked[a:b], total = softmax(x, members[a:b], small_words)
             totals[a:b] = total
             if gradients is not None:
-                x[members] -= total
+                x.reshape(-1)[members[a:b]] -= total
                 np.matmul(x, h[a:b] / total[:, None], out=gradients["words"][low:high])
                 np.matmul(x.T, words[low:high], out=inner[a:b])
         out += picked - np.log(totals)
@@ -203,7 +207,7 @@ class RecurrentModel:
         for name, table, read, d in zip(("update", "reset", "new"), TABLES, (before, before, mixed), (d_update, d_reset, d_new)):
             d = d.reshape(-1, k)
             g[name], g[table] = read.reshape(-1, k).T @ d, np.zeros_like(self.p[table])
-            g[table][words] = np.stack([np.bincount(place.ravel(), column) for column in d.T], 1) / inputs.size
+            g[table][words] = np.stack([np.bincount(place.ravel(), column) for column in np.ascontiguousarray(d.T)], 1) / inputs.size
         for name in g.keys() - set(TABLES):
             g[name] /= inputs.size
         return h, g
